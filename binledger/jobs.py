@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from binledger.plans import commands, ingest, insights, integrity, ledger, reports
+from binledger.sources import csv_files
 from binledger.sources.tables import load_inventory, read_table
 
 # Defaults for parameterised jobs.
@@ -335,3 +336,18 @@ def new_upload_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 def new_upload_events(spark: SparkSession, folder: str) -> DataFrame:
     return _import_all(spark, folder).new_events
+
+
+# Received CSV files
+
+
+def read_bin_csv(spark: SparkSession, folder: str) -> DataFrame:
+    records, _ = csv_files.read_upload_files(read_table(spark, folder, "upload_files"))
+    return records
+
+
+def import_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    files = read_table(spark, folder, "upload_files")
+    records, _ = csv_files.read_upload_files(files)
+    result = ingest.import_uploads(_inv(spark, folder), ingest.file_records(records, files))
+    return result.outcomes.withColumnRenamed("upload_id", "file_id")

@@ -78,6 +78,14 @@ def upload_records(upload_rows: DataFrame) -> DataFrame:
     )
 
 
+def file_records(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Records parsed from received files, as uploads ordered by arrival time."""
+    times = files.select(F.col("file_id").alias("upload_id"), F.col("received_at").alias("upload_time"))
+    return records.withColumnRenamed("file_id", "upload_id").join(times, "upload_id").select(
+        "upload_id", "upload_time", "row_number", *FIELDS
+    )
+
+
 def normalize_records(records: DataFrame) -> DataFrame:
     """NULL as '', Unicode white space stripped, bin numbers padded, zones upper-cased."""
     return records.withColumns(
