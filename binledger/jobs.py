@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from binledger.plans import commands, ingest, insights, integrity, ledger, reports
-from binledger.sources import csv_files
+from binledger.plans import approx, commands, ingest, insights, integrity, ledger, predict, reports
+from binledger.session import scratch_path
+from binledger.sources import csv_files, sinks
+from binledger.streaming import jobs as streaming
 from binledger.sources.tables import load_inventory, read_table
 
 # Defaults for parameterised jobs.
@@ -351,3 +353,87 @@ def import_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     records, _ = csv_files.read_upload_files(files)
     result = ingest.import_uploads(_inv(spark, folder), ingest.file_records(records, files))
     return result.outcomes.withColumnRenamed("upload_id", "file_id")
+
+
+# Streams: each runs until the available input is consumed, then returns the
+# current state read back from the state folder below the checkpoint folder.
+
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    return scratch_path(spark, f"{name}-state"), scratch_path(spark, f"{name}-checkpoint")
+
+
+def _bin_command_stream(spark: SparkSession, folder: str) -> tuple[str, object]:
+    inv = _inv(spark, folder)
+    state, checkpoint = _stream_folders(spark, "bin-commands")
+    query = streaming.stream_bin_commands(
+        spark, streaming.table_glob(folder, "bin_commands"), inv, state, checkpoint
+    )
+    query.awaitTermination()
+    return state, inv
+
+
+def stream_bin_commands(spark: SparkSession, folder: str) -> DataFrame:
+    state, inv = _bin_command_stream(spark, folder)
+    return streaming.current_table(spark, state, "inventory_lots", inv.lots)
+
+
+def stream_category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    state, inv = _bin_command_stream(spark, folder)
+    return streaming.current_table(
+        spark, state, "category_counts", reports.inventory_by_category(inv)
+    )
+
+
+def stream_ledger_activity(spark: SparkSession, folder: str) -> DataFrame:
+    state, checkpoint = _stream_folders(spark, "ledger-activity")
+    query = streaming.stream_ledger_activity(
+        spark, streaming.table_glob(folder, "inventory_transactions"), state, checkpoint
+    )
+    query.awaitTermination()
+    empty = spark.createDataFrame([], "activity_date date, transaction_type string, transactions long, lots long")
+    return streaming.current_table(spark, state, "activity", empty)
+
+
+def stream_import(spark: SparkSession, folder: str) -> DataFrame:
+    inv = _inv(spark, folder)
+    state, checkpoint = _stream_folders(spark, "csv-import")
+    query = streaming.stream_import(spark, streaming.table_glob(folder, "upload_files"), inv, state, checkpoint)
+    query.awaitTermination()
+    if streaming.latest_batch(spark, state) is None:
+        return spark.createDataFrame(
+            [], "file_id long, row_number long, bin_number string, outcome string, message string"
+        )
+    return streaming.outcomes_table(spark, state).select(
+        "file_id", "row_number", "bin_number", "outcome", "message"
+    )
+
+
+# Estimates, exports and the depletion model
+
+
+def approx_lots_touched_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_lots_touched_by_location(read_table(spark, folder, "inventory_transactions"))
+
+
+def approx_dwell_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_dwell_quantiles(read_table(spark, folder, "inventory_transactions"))
+
+
+def approx_top_upload_categories(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    return approx.approx_top_upload_categories(read_table(spark, folder, "upload_rows"), k)
+
+
+def export_report(
+    spark: SparkSession, folder: str, report_type: str = "inventory_by_category", fmt: str = "csv"
+) -> DataFrame:
+    """Write the report below a new folder of the checkpoint folder and read its cells back."""
+    out = scratch_path(spark, "report-export")
+    rows_path, _ = sinks.export_report(_inv(spark, folder), report_type, out, fmt)
+    if fmt == "csv":
+        return spark.read.option("header", "true").csv(rows_path)
+    return spark.read.format(fmt).load(rows_path)
+
+
+def predict_bin_depletion(spark: SparkSession, folder: str) -> DataFrame:
+    return predict.predict_bin_depletion(_inv(spark, folder))

@@ -118,41 +118,29 @@ def apply_actions(inv: Inventory, commands: DataFrame, ledger_start: int | None
     Every applied (request, lot) appends one ledger row.
     """
     classified = classify_commands(commands, inv.lots, inv.locations)
-    applied = classified.where(F.col("outcome") == "applied").drop("outcome", "message")
-    action = F.col("action")
-    rid = F.col("request_id")
-
-    state = applied.groupBy(F.col("inventory_lot_id").alias("_lot")).agg(
-        F.max_by(action, F.when(action.isin("deplete", "delete"), rid)).alias("_end"),
-        F.max_by(
-            F.struct(F.col("to_location_id").alias("loc"), F.col("new_zone").alias("zone")),
-            F.when(action == "move", rid),
-        ).alias("_move"),
-        F.max_by(F.col("ts"), rid).alias("_ts"),
-    )
-    lots = inv.lots
-    j = lots.join(state, lots["inventory_lot_id"] == state["_lot"], "left")
-    moved = F.col("_move").isNotNull()
-    new_lots = j.select(
-        *[
-            (
-                F.when(moved, F.col("_move.loc")).otherwise(F.col("current_location_id")).alias(c)
-                if c == "current_location_id"
-                else F.when(moved, F.col("_move.zone")).otherwise(F.col("warehouse_zone")).alias(c)
-                if c == "warehouse_zone"
-                else F.when(F.col("_end") == "deplete", F.lit("depleted"))
-                .when(F.col("_end") == "delete", F.lit("deleted"))
-                .otherwise(F.col("status"))
-                .alias(c)
-                if c == "status"
-                else F.coalesce(F.col("_ts"), F.col("updated_at")).alias(c)
-                if c == "updated_at"
-                else F.col(c)
-            )
-            for c in LOT_COLUMNS
-        ]
+    applied = applied_commands(classified)
+    new_lots = overlay_effects(inv.lots, lot_effects(applied))
+    start = max_id(inv.ledger, "transaction_id") if ledger_start is None else ledger_start
+    ledger_rows = action_ledger_rows(applied, inv.lots, start)
+    outcomes = classified.select("request_id", "inventory_lot_id", "outcome", "message")
+    return Change(
+        inventory=inv.replace(lots=new_lots, ledger=inv.ledger.unionByName(ledger_rows)),
+        new_ledger_rows=ledger_rows,
+        outcomes=outcomes,
     )
 
+
+def applied_commands(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("outcome") == "applied").drop("outcome", "message")
+
+
+def action_ledger_rows(applied: DataFrame, lots: DataFrame, start: int) -> DataFrame:
+    """One ledger row per applied (request, lot), ids above ``start`` in request then lot order.
+
+    A row's ``from_location_id`` is the destination of the lot's latest
+    earlier move, else its location in ``lots``.
+    """
+    action = F.col("action")
     start_info = lots.select(
         F.col("inventory_lot_id").alias("_lot"),
         F.col("bin_number"),
@@ -172,18 +160,63 @@ def apply_actions(inv: Inventory, commands: DataFrame, ledger_start: int | None
         action_note(action, F.col("bin_number")).alias("reason_note"),
         F.col("ts").alias("transaction_datetime"),
     )
-    start = max_id(inv.ledger, "transaction_id") if ledger_start is None else ledger_start
-    ledger_rows = assign_dense_ids(
+    return assign_dense_ids(
         ledger_rows, ["request_id", "inventory_lot_id"], "transaction_id", start
     ).select(*LEDGER_COLUMNS)
-    outcomes = classified.select("request_id", "inventory_lot_id", "outcome", "message")
-    return Change(
-        inventory=inv.replace(lots=new_lots, ledger=inv.ledger.unionByName(ledger_rows)),
-        new_ledger_rows=ledger_rows,
-        outcomes=outcomes,
+
+
+def lot_effects(applied: DataFrame) -> DataFrame:
+    """Per lot: the last deplete/delete, the last move and the last request, by request id.
+
+    Each part keeps the request id it came from, so effects computed from
+    separate batches of requests merge exactly (:func:`merge_effects`).
+    """
+    action = F.col("action")
+    rid = F.col("request_id")
+    is_end = action.isin("deplete", "delete")
+    is_move = action == "move"
+    return applied.groupBy(F.col("inventory_lot_id").alias("_lot")).agg(
+        F.max(F.when(is_end, rid)).alias("end_rid"),
+        F.max_by(action, F.when(is_end, rid)).alias("end_action"),
+        F.max(F.when(is_move, rid)).alias("move_rid"),
+        F.max_by(
+            F.struct(F.col("to_location_id").alias("loc"), F.col("new_zone").alias("zone")),
+            F.when(is_move, rid),
+        ).alias("move"),
+        F.max(rid).alias("last_rid"),
+        F.max_by(F.col("ts"), rid).alias("last_ts"),
     )
 
 
+def merge_effects(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """Combine two effect tables; the part with the larger request id wins."""
+    both = older.unionByName(newer)
+    return both.groupBy("_lot").agg(
+        F.max("end_rid").alias("end_rid"),
+        F.max_by("end_action", "end_rid").alias("end_action"),
+        F.max("move_rid").alias("move_rid"),
+        F.max_by("move", "move_rid").alias("move"),
+        F.max("last_rid").alias("last_rid"),
+        F.max_by("last_ts", "last_rid").alias("last_ts"),
+    )
+
+
+def overlay_effects(lots: DataFrame, effects: DataFrame) -> DataFrame:
+    """Lots after the effects: status from the last deplete/delete, location and
+    zone from the last move, ``updated_at`` from the last request."""
+    j = lots.join(effects, lots["inventory_lot_id"] == effects["_lot"], "left")
+    moved = F.col("move_rid").isNotNull()
+    replaced = {
+        "current_location_id": F.when(moved, F.col("move.loc")).otherwise(F.col("current_location_id")),
+        "warehouse_zone": F.when(moved, F.col("move.zone")).otherwise(F.col("warehouse_zone")),
+        "status": F.when(F.col("end_action") == "deplete", F.lit("depleted"))
+        .when(F.col("end_action") == "delete", F.lit("deleted"))
+        .otherwise(F.col("status")),
+        "updated_at": F.coalesce(F.col("last_ts"), F.col("updated_at")),
+    }
+    return j.select(*[replaced.get(c, F.col(c)).alias(c) for c in LOT_COLUMNS])
+
+
 def search_commands(
     selected: DataFrame,
     action: str,

@@ -169,11 +169,17 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def import_uploads(inv: Inventory, records: DataFrame, materialize: bool = True) -> ImportResult:
+def import_uploads(
+    inv: Inventory,
+    records: DataFrame,
+    materialize: bool = True,
+    ledger_start: int | None = None,
+) -> ImportResult:
     """Import every upload of ``records`` in arrival order.
 
     ``records`` has ``upload_id``, ``upload_time``, ``row_number`` and the six
-    raw fields, one row per (upload_id, row_number).
+    raw fields, one row per (upload_id, row_number). New transaction ids
+    continue above ``ledger_start`` (default: the stored maximum).
     """
     validated = validate_records(records, inv.purposes, inv.locations)
 
@@ -258,9 +264,9 @@ def import_uploads(inv: Inventory, records: DataFrame, materialize: bool = True)
     created = assign_dense_ids(
         created, ["upload_seq", "row_number"], "inventory_lot_id", max_id(inv.lots, "inventory_lot_id")
     )
-    created = assign_dense_ids(
-        created, ["upload_seq", "row_number"], "transaction_id", max_id(inv.ledger, "transaction_id")
-    )
+    if ledger_start is None:
+        ledger_start = max_id(inv.ledger, "transaction_id")
+    created = assign_dense_ids(created, ["upload_seq", "row_number"], "transaction_id", ledger_start)
     zone = F.when(F.col("location_name") == WAREHOUSE, F.col("warehouse_zone"))
     new_lots = created.select(
         "inventory_lot_id",
