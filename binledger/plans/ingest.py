@@ -44,8 +44,8 @@ from binledger.functions.text import (
     pad_bin_number,
 )
 from binledger.operators.ordered import assign_dense_ids, exclusive_prefix
-from binledger.plans.commands import max_id
 from binledger.plans.reports import next_bin_text
+from binledger.session import materialize
 from binledger.sources.tables import Inventory
 
 FIELDS = ("bin_number", "category", "storage_purpose", "location", "warehouse_zone", "event")
@@ -164,9 +164,9 @@ def _message(outcome: F.Column) -> F.Column:
     )
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
+def _checkpoint(df: DataFrame, name: str) -> DataFrame:
     """Materialize once in the cluster's checkpoint folder and cut the lineage."""
-    return df.checkpoint(eager=True)
+    return materialize(df, f"import-{name}")
 
 
 def import_uploads(
@@ -182,6 +182,9 @@ def import_uploads(
     continue above ``ledger_start`` (default: the stored maximum).
     """
     validated = validate_records(records, inv.purposes, inv.locations)
+    if materialize:
+        validated = _checkpoint(validated, "validated")
+    maxima = stored_maxima(inv)
 
     # Upload order: (arrival time, upload id) -> dense sequence number.
     uploads = validated.groupBy("upload_id").agg(F.min("upload_time").alias("upload_time"))
@@ -199,9 +202,6 @@ def import_uploads(
         )
         .drop("_stored")
     )
-    if materialize:
-        r = _checkpoint(r)
-
     # Largest numeric explicit number each upload creates, ignoring blanks.
     explicit = r.where(F.col("_valid") & (F.col("bin_number") != "") & ~F.col("_is_stored"))
     explicit_winners = explicit.groupBy("bin_number").agg(F.min("_order").alias("_first"))
@@ -214,13 +214,15 @@ def import_uploads(
         .distinct()
         .withColumn("_b", F.lit(1))
     )
-    stored_max = inv.lots.agg(F.max(numeric_bin_value("bin_number")).alias("m")).first()["m"] or 0
+    stored_max = maxima["bin"]
     per_upload = (
         uploads.select("upload_id", "upload_seq")
         .join(x_per_upload, "upload_seq", "left")
         .join(blank_per_upload, "upload_seq", "left")
         .withColumn("_b", F.coalesce(F.col("_b"), F.lit(0)).cast("long"))
     )
+    if materialize:
+        per_upload = _checkpoint(per_upload, "uploads")
     per_upload = exclusive_prefix(per_upload, ["upload_seq"], "_b", "_c_before", "sum")
     per_upload = per_upload.withColumn("_y", F.col("_x") - (F.col("_c_before") + F.col("_b")))
     per_upload = exclusive_prefix(per_upload, ["upload_seq"], "_y", "_y_before", "max")
@@ -251,22 +253,25 @@ def import_uploads(
     )
     decided = r.withColumn("outcome", outcome).withColumn("message", _message(F.col("outcome")))
     if materialize:
-        decided = _checkpoint(decided)
+        decided = _checkpoint(decided, "decided")
 
-    new_categories, category_ids = _new_categories(inv, decided)
-    new_events, event_ids = _new_events(inv, decided)
+    new_categories, category_ids = _new_categories(inv, decided, maxima["category"])
+    new_events, event_ids = _new_events(inv, decided, maxima["event"])
 
     created = (
         decided.where(F.col("outcome") == "created")
         .join(category_ids, fold("category") == F.col("_ckey"), "left")
         .join(event_ids, F.col("event") == F.col("_ename"), "left")
     )
-    created = assign_dense_ids(
-        created, ["upload_seq", "row_number"], "inventory_lot_id", max_id(inv.lots, "inventory_lot_id")
-    )
     if ledger_start is None:
-        ledger_start = max_id(inv.ledger, "transaction_id")
-    created = assign_dense_ids(created, ["upload_seq", "row_number"], "transaction_id", ledger_start)
+        ledger_start = maxima["transaction"]
+    # Lots and their 'add' rows take ids in the same order, so one rank serves both.
+    created = assign_dense_ids(created, ["upload_seq", "row_number"], "_rank", 0).withColumns(
+        {
+            "inventory_lot_id": F.lit(maxima["lot"]).cast("long") + F.col("_rank"),
+            "transaction_id": F.lit(ledger_start).cast("long") + F.col("_rank"),
+        }
+    )
     zone = F.when(F.col("location_name") == WAREHOUSE, F.col("warehouse_zone"))
     new_lots = created.select(
         "inventory_lot_id",
@@ -327,7 +332,22 @@ def import_uploads(
     )
 
 
-def _new_categories(inv: Inventory, decided: DataFrame) -> tuple[DataFrame, DataFrame]:
+def stored_maxima(inv: Inventory) -> dict[str, int]:
+    """Largest stored ids and numeric bin number, fetched in one job (0 when empty)."""
+    parts = [
+        inv.lots.agg(F.max("inventory_lot_id").alias("v")).select(F.lit("lot").alias("k"), "v"),
+        inv.lots.agg(F.max(numeric_bin_value("bin_number")).alias("v")).select(F.lit("bin").alias("k"), "v"),
+        inv.ledger.agg(F.max("transaction_id").alias("v")).select(F.lit("transaction").alias("k"), "v"),
+        inv.categories.agg(F.max("category_id").alias("v")).select(F.lit("category").alias("k"), "v"),
+        inv.events.agg(F.max("event_id").alias("v")).select(F.lit("event").alias("k"), "v"),
+    ]
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    return {r["k"]: int(r["v"] or 0) for r in stacked.collect()}
+
+
+def _new_categories(inv: Inventory, decided: DataFrame, start: int) -> tuple[DataFrame, DataFrame]:
     """Categories created by records passing missing and exists, and the id of every folded name."""
     stored = folded_lookup(inv.categories, "category_id", "category_name", "_s")
     named = decided.where(~F.col("outcome").isin("missing", "exists")).withColumn("_key", fold("category"))
@@ -346,7 +366,7 @@ def _new_categories(inv: Inventory, decided: DataFrame) -> tuple[DataFrame, Data
         F.col("_f.row_number").alias("first_row_number"),
         F.col("_f.upload_time").alias("created_at"),
     )
-    fresh = assign_dense_ids(fresh, ["_seq", "_row"], "category_id", max_id(inv.categories, "category_id"))
+    fresh = assign_dense_ids(fresh, ["_seq", "_row"], "category_id", start)
     new_rows = fresh.select("category_id", "category_name", "first_upload_id", "first_row_number", "created_at")
     ids = stored.select(F.col("_s_key").alias("_ckey"), F.col("_s_hit.id").alias("_cid")).unionByName(
         fresh.select(F.col("_key").alias("_ckey"), F.col("category_id").alias("_cid"))
@@ -354,7 +374,7 @@ def _new_categories(inv: Inventory, decided: DataFrame) -> tuple[DataFrame, Data
     return new_rows, ids
 
 
-def _new_events(inv: Inventory, decided: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _new_events(inv: Inventory, decided: DataFrame, start: int) -> tuple[DataFrame, DataFrame]:
     """Events created by created records naming an unknown event (case-sensitive)."""
     stored = inv.events.groupBy(F.col("event_name").alias("_sname")).agg(F.min("event_id").alias("_sid"))
     named = decided.where((F.col("outcome") == "created") & (F.col("event") != ""))
@@ -370,7 +390,7 @@ def _new_events(inv: Inventory, decided: DataFrame) -> tuple[DataFrame, DataFram
         F.col("_f.row_number").alias("first_row_number"),
         F.col("_f.upload_time").alias("created_at"),
     )
-    fresh = assign_dense_ids(fresh, ["_seq", "_row"], "event_id", max_id(inv.events, "event_id"))
+    fresh = assign_dense_ids(fresh, ["_seq", "_row"], "event_id", start)
     new_rows = fresh.select("event_id", "event_name", "first_upload_id", "first_row_number", "created_at")
     ids = stored.select(F.col("_sname").alias("_ename"), F.col("_sid").alias("_eid")).unionByName(
         fresh.select(F.col("event_name").alias("_ename"), F.col("event_id").alias("_eid"))

@@ -9,7 +9,7 @@ the scan).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -125,52 +125,96 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Files whose schema already passed the check: (path, modification time, size).
+_VERIFIED: set[tuple[str, int, int]] = set()
+
+
+def _file_stamp(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
+    """(path, modification time, total size) of a file or folder, via the Hadoop file system."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        status = fs.getFileStatus(hpath)
+        size = fs.getContentSummary(hpath).getLength()
+        return (path, int(status.getModificationTime()), int(size))
+    except Exception:
+        return None
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table with its declared columns; fails on a missing or mistyped column."""
-    return check_schema(spark.read.parquet(table_path(folder, name)), name)
+    """Read one table with its declared columns; fails on a missing or mistyped column.
+
+    The first read of a file infers its schema from the Parquet footers and
+    checks it; later reads of the unchanged file use the declared schema
+    directly, which skips the footer-reading job.
+    """
+    path = table_path(folder, name)
+    stamp = _file_stamp(spark, path)
+    if stamp is not None and stamp in _VERIFIED:
+        return spark.read.schema(table_schema(name)).parquet(path)
+    df = check_schema(spark.read.parquet(path), name)
+    if stamp is not None:
+        _VERIFIED.add(stamp)
+    return df
+
+
+_FIELDS = ("categories", "purposes", "locations", "events", "lots", "ledger")
+_STORED_NAME = {
+    "categories": "categories",
+    "purposes": "storage_purposes",
+    "locations": "locations",
+    "events": "store_events",
+    "lots": "inventory_lots",
+    "ledger": "inventory_transactions",
+}
 
 
-@dataclass(frozen=True)
 class Inventory:
     """The six stored tables as lazy DataFrames.
 
-    Operators that change state return a new ``Inventory``; nothing is
-    updated in place.
+    A table given as a zero-argument function is read on first use, so a
+    job only reads the tables it touches. Operators that change state return
+    a new ``Inventory``; nothing is updated in place.
     """
 
-    categories: DataFrame
-    purposes: DataFrame
-    locations: DataFrame
-    events: DataFrame
-    lots: DataFrame
-    ledger: DataFrame
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]):
+        unknown = set(tables) - set(_FIELDS)
+        if unknown or set(tables) != set(_FIELDS):
+            raise TypeError(f"Inventory needs exactly {_FIELDS}, got {sorted(tables)}")
+        self._tables = dict(tables)
+
+    def _get(self, field: str) -> DataFrame:
+        value = self._tables[field]
+        if not isinstance(value, DataFrame):
+            value = value()
+            self._tables[field] = value
+        return value
+
+    categories = property(lambda self: self._get("categories"))
+    purposes = property(lambda self: self._get("purposes"))
+    locations = property(lambda self: self._get("locations"))
+    events = property(lambda self: self._get("events"))
+    lots = property(lambda self: self._get("lots"))
+    ledger = property(lambda self: self._get("ledger"))
 
     def replace(self, **changes: DataFrame) -> "Inventory":
-        values = {k: getattr(self, k) for k in self.__dataclass_fields__}
+        values = dict(self._tables)
         values.update(changes)
         return Inventory(**values)
 
     def named(self) -> dict[str, DataFrame]:
         """The tables under their stored names."""
-        return {
-            "categories": self.categories,
-            "storage_purposes": self.purposes,
-            "locations": self.locations,
-            "store_events": self.events,
-            "inventory_lots": self.lots,
-            "inventory_transactions": self.ledger,
-        }
+        return {_STORED_NAME[f]: self._get(f) for f in _FIELDS}
 
 
 def load_inventory(spark: SparkSession, folder: str) -> Inventory:
-    """Read the six stored tables of ``folder`` with their declared schemas."""
+    """The six stored tables of ``folder``, each read with its declared schema on first use."""
     return Inventory(
-        categories=read_table(spark, folder, "categories"),
-        purposes=read_table(spark, folder, "storage_purposes"),
-        locations=read_table(spark, folder, "locations"),
-        events=read_table(spark, folder, "store_events"),
-        lots=read_table(spark, folder, "inventory_lots"),
-        ledger=read_table(spark, folder, "inventory_transactions"),
+        **{
+            field: (lambda name=name: read_table(spark, folder, name))
+            for field, name in _STORED_NAME.items()
+        }
     )
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from binledger.plans import commands, ingest, ledger, reports
+from binledger.session import materialize
 from binledger.sources import csv_files
 from binledger.sources.tables import Inventory, table_schema
 
@@ -122,7 +123,7 @@ def stream_bin_commands(
         fresh = batch.dropDuplicates(["request_id", "inventory_lot_id"]).join(
             seen, ["request_id", "inventory_lot_id"], "left_anti"
         )
-        fresh = fresh.checkpoint(eager=True)
+        fresh = materialize(fresh, "stream-commands")
         if batch_id == 0:
             effects_prev = None
             lots_prev = inv.lots
@@ -130,7 +131,7 @@ def stream_bin_commands(
             effects_prev = _read_batch_table(s, state, batch_id - 1, "effects")
             lots_prev = _read_batch_table(s, state, batch_id - 1, "inventory_lots")
         classified = commands.classify_commands(fresh, inv.lots, inv.locations)
-        applied = commands.applied_commands(classified).checkpoint(eager=True)
+        applied = materialize(commands.applied_commands(classified), "stream-applied")
         effects = commands.lot_effects(applied)
         if effects_prev is not None:
             effects = commands.merge_effects(effects_prev, effects)
@@ -269,7 +270,7 @@ def stream_import(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        files = batch.dropDuplicates(["file_id"]).checkpoint(eager=True)
+        files = materialize(batch.dropDuplicates(["file_id"]), "stream-files")
         if batch_id == 0:
             current = inv
         else:
