@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from binledger.functions.text import ZONES
-from binledger.sources.tables import NULLABLE_COLUMNS, STORED_TABLES, Inventory
+from binledger.sources.tables import NULLABLE_COLUMNS, STORED_TABLES, Inventory, table_schema
 
 # Columns whose values must be unique, case-sensitively, in each table.
 UNIQUE_COLUMNS = {
@@ -47,7 +47,7 @@ def _hashed(df: DataFrame) -> DataFrame:
 
 
 def _violations(df: DataFrame, table: str, rule: F.Column) -> DataFrame:
-    first = df.columns[0]
+    first = table_schema(table).fields[0].name
     return df.select(
         F.lit(table).alias("table_name"),
         rule.alias("rule"),
