@@ -46,21 +46,43 @@ def default_buckets(df: DataFrame) -> int:
     return max(4, 4 * parts)
 
 
-def bucket_column(df: DataFrame, first_order_col: str, buckets: int | None = None) -> Column:
-    """Bucket index (0-based) of each row's ordering key, by approximate quantiles.
+def _range_index(bounds: list[int], key: Column) -> tuple[Column, Column]:
+    """(ranges below, is a bound) of ``key`` against sorted distinct ``bounds``."""
+    arr = F.array(*[F.lit(b).cast("long") for b in bounds])
+    below = F.coalesce(F.size(F.filter(arr, lambda x: x < key)), F.lit(0))
+    exact = F.coalesce(F.array_contains(arr, key), F.lit(False)).cast("int")
+    return below, exact
+
 
-    The bucket is a non-decreasing function of the key, so every row of
-    bucket ``b`` orders before every row of bucket ``b + 1``.
+def bucket_column(df: DataFrame, order_cols: Sequence[str] | str, buckets: int | None = None) -> Column:
+    """Bucket index of each row's ordering key, from approximate quantiles.
+
+    The bucket never decreases along the order of ``order_cols``, so every row
+    of a bucket orders before every row of a later bucket. Values of the first
+    column that are quantile bounds get a bucket of their own (a value holding
+    more than 1/n of the rows is always such a bound), and rows of such a
+    bucket are split again by quantiles of the second column. So one upload,
+    request or bin holding a third of all rows is still spread over many
+    buckets. Both sets of bounds come from one ``approxQuantile`` job.
     """
+    cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
     n = buckets or default_buckets(df)
-    probe = df.select(order_value(df, first_order_col).alias("_k")).where(F.col("_k").isNotNull())
     probs = [i / n for i in range(1, n)]
-    bounds = sorted({int(b) for b in probe.approxQuantile("_k", probs, 1.0 / (4 * n))})
-    key = order_value(df, first_order_col)
-    if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(b).cast("long") for b in bounds])
-    return F.coalesce(F.size(F.filter(arr, lambda x: x <= key)), F.lit(0))
+    keys = [order_value(df, c) for c in cols[:2]]
+    probe = df.select(*[k.alias(f"_k{i}") for i, k in enumerate(keys)])
+    found = probe.approxQuantile([f"_k{i}" for i in range(len(keys))], probs, 1.0 / (4 * n))
+    bounds1 = sorted({int(b) for b in found[0]})
+    if not bounds1:
+        return F.lit(0).cast("long")
+    below1, exact1 = _range_index(bounds1, keys[0])
+    first = (below1 * 2 + exact1).cast("long")
+    bounds2 = sorted({int(b) for b in found[1]}) if len(found) > 1 else []
+    if not bounds2:
+        return first
+    below2, exact2 = _range_index(bounds2, keys[1])
+    width = 2 * len(bounds2) + 2
+    second = F.when(exact1 == 1, below2 * 2 + exact2).otherwise(F.lit(0))
+    return first * width + second.cast("long")
 
 
 def _offsets(counts: list[tuple[int, int]]) -> dict[int, int]:
@@ -72,12 +94,12 @@ def _offsets(counts: list[tuple[int, int]]) -> dict[int, int]:
 
 
 def _lookup(values: dict[int, int | None], b: Column, default: int | None) -> Column:
-    """Map a bucket index to a value from a small driver-side table."""
+    """Map a bucket index to a value from a small driver-side table (one entry per bucket)."""
     if not values:
         return F.lit(default).cast("long")
-    size = max(values) + 1
-    arr = F.array(*[F.lit(values.get(i, default)).cast("long") for i in range(size)])
-    return F.when(b < size, F.element_at(arr, (b + 1).cast("int"))).otherwise(F.lit(default).cast("long"))
+    keys = sorted(values)
+    m = F.create_map(*[x for k in keys for x in (F.lit(k).cast("long"), F.lit(values[k]).cast("long"))])
+    return F.coalesce(F.try_element_at(m, b), F.lit(default).cast("long"))
 
 
 def assign_dense_ids(
@@ -92,7 +114,7 @@ def assign_dense_ids(
     ``order_cols`` must order rows totally so that ids are reproducible when
     a lost task is recomputed.
     """
-    b = bucket_column(df, order_cols[0], buckets)
+    b = bucket_column(df, order_cols, buckets)
     tagged = df.withColumn("_bucket", b)
     counts = [(r["_bucket"], r["count"]) for r in tagged.groupBy("_bucket").count().collect()]
     offsets = _offsets(counts)
@@ -119,7 +141,7 @@ def exclusive_prefix(
     if how not in ("sum", "max"):
         raise ValueError(how)
     agg = F.sum if how == "sum" else F.max
-    b = bucket_column(df, order_cols[0], buckets)
+    b = bucket_column(df, order_cols, buckets)
     tagged = df.withColumn("_bucket", b)
     totals = {
         r["_bucket"]: r["_v"]
@@ -163,7 +185,7 @@ def last_before(
     over many tasks; only one summary row per key and bucket crosses buckets.
     ``order_cols`` must order the rows of a key totally.
     """
-    b = bucket_column(df, order_cols[0], buckets)
+    b = bucket_column(df, order_cols, buckets)
     tagged = df.withColumn("_bucket", b)
     order_struct = F.struct(*[F.col(c) for c in order_cols])
     local_w = (

@@ -64,3 +64,18 @@ def test_no_unpartitioned_window_in_hot_paths(spark, sf001):
         # A window or exchange with a single partition would put the whole table in one task.
         assert "SinglePartition" not in plan
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_a_hot_first_column_value_is_split_over_buckets(spark):
+    from binledger.operators.ordered import bucket_column
+
+    rnd = random.Random(11)
+    # One request holds a third of all rows; ids within it are unique.
+    rows = [(i, 7 if rnd.random() < 0.34 else rnd.randint(1, 500), rnd.randint(1, 10**6)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "id long, request long, lot long")
+    tagged = df.withColumn("b", bucket_column(df, ["request", "lot"], buckets=16))
+    hot_buckets = tagged.where("request = 7").select("b").distinct().count()
+    assert hot_buckets >= 8
+    got = {r.id: r.rid for r in assign_dense_ids(df, ["request", "lot", "id"], "rid", 0, buckets=16).collect()}
+    want = {row[0]: i + 1 for i, row in enumerate(sorted(rows, key=lambda r: (r[1], r[2], r[0])))}
+    assert got == want
