@@ -56,80 +56,97 @@ def _violations(df: DataFrame, table: str, rule: F.Column) -> DataFrame:
     )
 
 
-def not_null_violations(inv: Inventory) -> DataFrame:
+def _row_rules(table: str, df: DataFrame) -> list[F.Column]:
+    """Rules a single row can break: required columns and value checks."""
+    required = [c for c in df.columns if c not in NULLABLE_COLUMNS[table]]
+    rules = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in required]
+    if table == "inventory_lots":
+        rules.append(F.when(F.col("quantity_on_hand") < 0, F.lit("check:quantity_on_hand")))
+        rules.append(
+            F.when(
+                F.col("warehouse_zone").isNotNull() & ~F.col("warehouse_zone").isin(*ZONES),
+                F.lit("check:warehouse_zone"),
+            )
+        )
+    if table == "inventory_transactions":
+        rules.append(F.when(F.col("quantity") <= 0, F.lit("check:quantity")))
+    return rules
+
+
+def row_rule_violations(inv: Inventory) -> DataFrame:
+    """Not-null and value-rule violations: one scan per table."""
     parts = []
     for table, df in inv.named().items():
-        required = [c for c in df.columns if c not in NULLABLE_COLUMNS[table]]
-        rules = F.array_compact(
-            F.array(*[F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in required])
-        )
-        h = _hashed(df)
-        parts.append(
-            _violations(h.withColumn("_rules", rules).where(F.size("_rules") > 0), table, F.explode("_rules"))
-        )
+        rules = F.array_compact(F.array(*_row_rules(table, df)))
+        hit = _hashed(df).withColumn("_rules", rules).where(F.size("_rules") > 0)
+        parts.append(_violations(hit, table, F.explode("_rules")))
     return reduce(DataFrame.unionByName, parts)
 
 
+def not_null_violations(inv: Inventory) -> DataFrame:
+    return row_rule_violations(inv).where(F.col("rule").startswith("not_null:"))
+
+
+def domain_violations(inv: Inventory) -> DataFrame:
+    return row_rule_violations(inv).where(F.col("rule").startswith("check:"))
+
+
 def unique_violations(inv: Inventory) -> DataFrame:
     """Rows whose checked value also occurs in another, different row.
 
-    Values are grouped with a partial aggregate (``count_distinct`` of row
-    hashes), so a value shared by very many rows is combined on every task
-    before the shuffle; the repeated values are then joined back.
+    All checked columns of a table are unpivoted into one (rule, value)
+    stream, grouped with a partial aggregate (``count_distinct`` of row
+    hashes, so a value shared by very many rows is combined on every task
+    before the shuffle), and the repeated (rule, value) pairs are joined
+    back: two passes over each table however many columns are checked.
     """
     parts = []
     tables = inv.named()
     for table, cols in UNIQUE_COLUMNS.items():
         h = _hashed(tables[table])
-        for c in cols:
-            repeated = (
-                h.where(F.col(c).isNotNull())
-                .groupBy(c)
-                .agg(F.count_distinct("_row_hash").alias("_n"))
-                .where(F.col("_n") > 1)
-                .select(c)
+        first = table_schema(table).fields[0].name
+        pairs = F.array(
+            *[F.struct(F.lit(f"unique:{c}").alias("rule"), F.col(c).cast("string").alias("value")) for c in cols]
+        )
+        values = h.select(
+            F.col(first).cast("long").alias("row_id"), "_row_hash", F.explode(pairs).alias("p")
+        ).select("row_id", "_row_hash", "p.rule", "p.value").where(F.col("value").isNotNull())
+        repeated = (
+            values.groupBy("rule", "value")
+            .agg(F.count_distinct("_row_hash").alias("_n"))
+            .where(F.col("_n") > 1)
+            .drop("_n")
+        )
+        hit = values.join(repeated, ["rule", "value"], "left_semi")
+        parts.append(
+            hit.select(
+                F.lit(table).alias("table_name"),
+                "rule",
+                "row_id",
+                F.col("_row_hash").alias("row_hash"),
             )
-            hit = h.join(repeated, c, "left_semi")
-            parts.append(_violations(hit, table, F.lit(f"unique:{c}")))
+        )
     return reduce(DataFrame.unionByName, parts)
 
 
 def foreign_key_violations(inv: Inventory) -> DataFrame:
-    parts = []
+    """Orphan references: each child table is scanned once and left-joined to
+    all its parents' key sets, so small parents are broadcast and only a large
+    parent (lots, for the ledger) is shuffled."""
     tables = inv.named()
-    for child, col, parent, key in FOREIGN_KEYS:
+    parts = []
+    for child in dict.fromkeys(fk[0] for fk in FOREIGN_KEYS):
         h = _hashed(tables[child])
-        keys = tables[parent].select(F.col(key).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-        orphans = h.where(F.col(col).isNotNull()).join(keys, F.col(col) == F.col("_pk"), "left_anti")
-        parts.append(_violations(orphans, child, F.lit(f"fk:{col}")))
+        rules = []
+        for i, (c, col, parent, key) in enumerate(fk for fk in FOREIGN_KEYS if fk[0] == child):
+            keys = tables[parent].select(F.col(key).alias(f"_pk{i}")).where(F.col(f"_pk{i}").isNotNull()).distinct()
+            h = h.join(keys, F.col(col) == F.col(f"_pk{i}"), "left")
+            rules.append(F.when(F.col(col).isNotNull() & F.col(f"_pk{i}").isNull(), F.lit(f"fk:{col}")))
+        hit = h.withColumn("_rules", F.array_compact(F.array(*rules))).where(F.size("_rules") > 0)
+        parts.append(_violations(hit, child, F.explode("_rules")))
     return reduce(DataFrame.unionByName, parts)
 
 
-def domain_violations(inv: Inventory) -> DataFrame:
-    lots = _hashed(inv.lots)
-    ledger = _hashed(inv.ledger)
-    return reduce(
-        DataFrame.unionByName,
-        [
-            _violations(
-                lots.where(F.col("quantity_on_hand") < 0),
-                "inventory_lots",
-                F.lit("check:quantity_on_hand"),
-            ),
-            _violations(
-                ledger.where(F.col("quantity") <= 0),
-                "inventory_transactions",
-                F.lit("check:quantity"),
-            ),
-            _violations(
-                lots.where(F.col("warehouse_zone").isNotNull() & ~F.col("warehouse_zone").isin(*ZONES)),
-                "inventory_lots",
-                F.lit("check:warehouse_zone"),
-            ),
-        ],
-    )
-
-
 def _distinct_ids(v: DataFrame) -> DataFrame:
     return v.select("table_name", "rule", "row_id").distinct()
 
@@ -153,12 +170,7 @@ def check_domains(inv: Inventory) -> DataFrame:
 def all_violations(inv: Inventory) -> DataFrame:
     return reduce(
         DataFrame.unionByName,
-        [
-            not_null_violations(inv),
-            unique_violations(inv),
-            foreign_key_violations(inv),
-            domain_violations(inv),
-        ],
+        [row_rule_violations(inv), unique_violations(inv), foreign_key_violations(inv)],
     )
 
 
