@@ -28,6 +28,8 @@ from binledger.sources.tables import Inventory
 ZONE_CAPACITY = 35
 # Rows kept by the transaction history report.
 HISTORY_LIMIT = 100
+# Most candidate ledger rows fetched for the history before it resolves the whole ledger.
+MAX_HISTORY_CANDIDATES = 100_000
 
 
 def active_lots(lots: DataFrame) -> DataFrame:
@@ -340,7 +342,11 @@ def inventory_list(inv: Inventory, term: str = "") -> DataFrame:
 
 def ledger_details(inv: Inventory) -> DataFrame:
     """Ledger rows (exact repeats once) with bin number, category and location names."""
-    ledger = inv.ledger.dropDuplicates(["transaction_id"])
+    return _resolve_ledger_rows(inv, inv.ledger.dropDuplicates(["transaction_id"]))
+
+
+def _resolve_ledger_rows(inv: Inventory, ledger: DataFrame) -> DataFrame:
+    """Ledger rows joined to their lot and category (inner) and location names (left)."""
     lots = inv.lots.select(F.col("inventory_lot_id").alias("_lot"), "bin_number", F.col("category_id").alias("_cat"))
     cat = inv.categories.select(F.col("category_id").alias("_cid"), "category_name")
     src = inv.locations.select(F.col("location_id").alias("_src"), F.col("location_name").alias("from_location"))
@@ -367,15 +373,34 @@ def ledger_details(inv: Inventory) -> DataFrame:
 def transaction_history(inv: Inventory, limit: int = HISTORY_LIMIT) -> DataFrame:
     """The newest ``limit`` resolved ledger rows, newest first, NULL text shown as ''.
 
-    The sort and limit plan as a per-task top-k merged on one task, so at
-    most ``limit`` rows per task cross the network.
+    Only ledger rows whose lot and category exist are shown, so the newest
+    rows cannot simply be cut before resolving them. The newest ``k`` ledger
+    rows are taken first (a per-task top-k, never a sort of the ledger), and
+    only those are resolved; their lot ids, at most ``k``, are pushed into the
+    lots scan as a filter. If fewer than ``limit`` resolve, ``k`` grows
+    fourfold and the step repeats, until the ledger is exhausted; past
+    ``MAX_HISTORY_CANDIDATES`` the whole ledger is resolved with shuffle joins.
     """
-    top = (
-        ledger_details(inv)
-        .orderBy(F.col("transaction_datetime").desc(), F.col("transaction_id").desc())
-        .limit(limit)
-    )
-    w = Window.orderBy(F.col("transaction_datetime").desc(), F.col("transaction_id").desc())
+    order = [F.col("transaction_datetime").desc(), F.col("transaction_id").desc()]
+    k = max(2 * limit, 64)
+    while True:
+        if k > MAX_HISTORY_CANDIDATES:
+            # Too few of the newest rows resolve: resolve the whole ledger instead.
+            resolved = ledger_details(inv)
+            break
+        candidates = inv.ledger.orderBy(*order).limit(k)
+        rows = candidates.collect()
+        ids = sorted({r["inventory_lot_id"] for r in rows if r["inventory_lot_id"] is not None})
+        spark = inv.lots.sparkSession
+        cand_df = spark.createDataFrame(rows, inv.ledger.schema).dropDuplicates(["transaction_id"])
+        narrowed = inv.replace(lots=inv.lots.where(F.col("inventory_lot_id").isin(ids)))
+        resolved = _resolve_ledger_rows(narrowed, cand_df)
+        exhausted = len(rows) < k
+        if exhausted or resolved.count() >= limit:
+            break
+        k *= 4
+    top = resolved.orderBy(*order).limit(limit)
+    w = Window.orderBy(*order)
     return top.select(
         F.row_number().over(w).cast("int").alias("position"),
         "transaction_id",
