@@ -7,14 +7,15 @@ from pathlib import Path
 _SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """Plain SQL stating what query ``name`` returns, for checking it on another engine.
 
-    The statements read the stored tables under their own names and are used
-    by the test suite to compare each Spark plan with an independent answer.
+    The statements read the stored tables under their own names. The test
+    suite runs them on DuckDB and compares each Spark plan with that
+    independent answer.
     """
     return (_SQL_DIR / f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def expected_sql_names() -> list[str]:
     return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))

@@ -1,29 +1,29 @@
-"""Every query that has reference SQL returns the same rows as DuckDB running it."""
+"""Every query that has an expected-result SQL statement returns the same rows as DuckDB running it."""
 
 from __future__ import annotations
 
 import pytest
 
 from binledger import jobs
-from binledger.plans import reference_sql, reference_sql_names
+from binledger.plans import expected_sql, expected_sql_names
 from tests.conftest import as_bag, data_dir
 
-NAMES = reference_sql_names()
+NAMES = expected_sql_names()
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, duck, name, folder_name):
+def test_matches_expected_sql(spark, duck, name, folder_name):
     folder = data_dir(folder_name)
     df = getattr(jobs, name)(spark, folder)
     got = df.collect()
-    rel = duck(folder).sql(reference_sql(name))
+    rel = duck(folder).sql(expected_sql(name))
     assert [c.lower() for c in rel.columns] == [c.lower() for c in df.columns]
     want = rel.fetchall()
     assert as_bag(got) == as_bag(want)
 
 
-def test_every_reference_sql_names_a_job():
+def test_every_expected_sql_names_a_job():
     assert all(hasattr(jobs, n) for n in NAMES)
 
 
