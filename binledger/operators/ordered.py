@@ -46,6 +46,14 @@ def default_buckets(df: DataFrame) -> int:
     return max(4, 4 * parts)
 
 
+_LONG_MIN, _LONG_MAX = -(2**63), 2**63 - 1
+
+
+def _clamped(bounds: list[float]) -> list[int]:
+    """Sorted distinct bounds as longs; doubles near the ends of the long range are clamped."""
+    return sorted({min(max(int(b), _LONG_MIN), _LONG_MAX) for b in bounds})
+
+
 def _range_index(bounds: list[int], key: Column) -> tuple[Column, Column]:
     """(ranges below, is a bound) of ``key`` against sorted distinct ``bounds``."""
     arr = F.array(*[F.lit(b).cast("long") for b in bounds])
@@ -71,12 +79,12 @@ def bucket_column(df: DataFrame, order_cols: Sequence[str] | str, buckets: int |
     keys = [order_value(df, c) for c in cols[:2]]
     probe = df.select(*[k.alias(f"_k{i}") for i, k in enumerate(keys)])
     found = probe.approxQuantile([f"_k{i}" for i in range(len(keys))], probs, 1.0 / (4 * n))
-    bounds1 = sorted({int(b) for b in found[0]})
+    bounds1 = _clamped(found[0])
     if not bounds1:
         return F.lit(0).cast("long")
     below1, exact1 = _range_index(bounds1, keys[0])
     first = (below1 * 2 + exact1).cast("long")
-    bounds2 = sorted({int(b) for b in found[1]}) if len(found) > 1 else []
+    bounds2 = _clamped(found[1]) if len(found) > 1 else []
     if not bounds2:
         return first
     below2, exact2 = _range_index(bounds2, keys[1])

@@ -79,3 +79,12 @@ def test_a_hot_first_column_value_is_split_over_buckets(spark):
     got = {r.id: r.rid for r in assign_dense_ids(df, ["request", "lot", "id"], "rid", 0, buckets=16).collect()}
     want = {row[0]: i + 1 for i, row in enumerate(sorted(rows, key=lambda r: (r[1], r[2], r[0])))}
     assert got == want
+
+
+def test_keys_at_the_ends_of_the_long_range(spark):
+    big = 2**63 - 1
+    rows = [(i, big if i % 3 == 0 else i) for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, k long")
+    got = {r.id: r.rid for r in assign_dense_ids(df, ["k", "id"], "rid", 0, buckets=8).collect()}
+    want = {row[0]: i + 1 for i, row in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
+    assert got == want
