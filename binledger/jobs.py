@@ -437,3 +437,11 @@ def export_report(
 
 def predict_bin_depletion(spark: SparkSession, folder: str) -> DataFrame:
     return predict.predict_bin_depletion(_inv(spark, folder))
+
+
+def stale_active_bins(spark: SparkSession, folder: str, days: int = 180) -> DataFrame:
+    return insights.stale_active_bins(_inv(spark, folder), days)
+
+
+def event_bins_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.event_bins_by_location(_inv(spark, folder))

@@ -119,3 +119,54 @@ def numeric_bin_collisions(inv: Inventory) -> DataFrame:
     return lots.join(shared, "numeric_value", "left_semi").select(
         "numeric_value", "inventory_lot_id", "bin_number", "status"
     )
+
+
+def stale_active_bins(inv: Inventory, days: int = 180) -> DataFrame:
+    """Active lots whose latest ledger row is more than ``days`` days older than
+    the ledger's last transaction: candidates for a shelf check.
+
+    Lots without any ledger row count from their ``date_added``.
+    ``days_idle`` is measured in whole calendar days.
+    """
+    last = (
+        inv.ledger.groupBy(F.col("inventory_lot_id").alias("_lot"))
+        .agg(F.max("transaction_datetime").alias("last_activity"))
+    )
+    end = inv.ledger.agg(F.max(F.to_date("transaction_datetime")).alias("d")).first()["d"]
+    if end is None:
+        return inv.lots.select("inventory_lot_id").where(F.lit(False))
+    active = inv.lots.where(F.col("status") == ACTIVE)
+    j = active.join(last, active["inventory_lot_id"] == last["_lot"], "left")
+    seen = F.coalesce(F.col("last_activity"), F.col("date_added"))
+    idle = F.datediff(F.lit(end), F.to_date(seen))
+    return j.select(
+        "inventory_lot_id",
+        "bin_number",
+        "current_location_id",
+        "warehouse_zone",
+        seen.alias("last_activity"),
+        idle.cast("long").alias("days_idle"),
+    ).where(F.col("days_idle") > days)
+
+
+def event_bins_by_location(inv: Inventory) -> DataFrame:
+    """Active lots of each event per location and stored zone (NULL zone as ''),
+    for getting an event's bins ready; events without active lots give no row."""
+    counts = (
+        inv.lots.where((F.col("status") == ACTIVE) & F.col("event_id").isNotNull())
+        .groupBy("event_id", "current_location_id", "warehouse_zone")
+        .agg(F.count(F.lit(1)).alias("bins"))
+    )
+    ev = inv.events.select(F.col("event_id").alias("_eid"), "event_name")
+    loc = inv.locations.select(F.col("location_id").alias("_lid"), "location_name")
+    j = counts.join(ev, counts["event_id"] == ev["_eid"]).join(
+        loc, counts["current_location_id"] == loc["_lid"], "left"
+    )
+    return j.select(
+        "event_id",
+        "event_name",
+        F.col("current_location_id").alias("location_id"),
+        "location_name",
+        F.coalesce(F.col("warehouse_zone"), F.lit("")).alias("warehouse_zone"),
+        F.col("bins").cast("long").alias("bins"),
+    )
