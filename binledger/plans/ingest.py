@@ -66,6 +66,8 @@ class ImportResult:
     new_events: DataFrame
     new_lots: DataFrame
     new_ledger_rows: DataFrame
+    added_categories: DataFrame
+    added_events: DataFrame
 
 
 def upload_records(upload_rows: DataFrame) -> DataFrame:
@@ -298,27 +300,25 @@ def import_uploads(
         F.col("upload_time").alias("transaction_datetime"),
     )
     outcomes = decided.select("upload_id", "row_number", "bin_number", "outcome", "message")
+    added_categories = new_categories.select(
+        "category_id",
+        "category_name",
+        F.lit(None).cast("string").alias("department"),
+        F.lit(True).alias("is_active"),
+        F.col("created_at"),
+    )
+    added_events = new_events.select(
+        "event_id",
+        "event_name",
+        F.lit(None).cast("date").alias("start_date"),
+        F.lit(None).cast("date").alias("end_date"),
+        F.lit(None).cast("string").alias("notes"),
+        F.lit(True).alias("is_active"),
+        F.col("created_at"),
+    )
     new_inv = inv.replace(
-        categories=inv.categories.unionByName(
-            new_categories.select(
-                "category_id",
-                "category_name",
-                F.lit(None).cast("string").alias("department"),
-                F.lit(True).alias("is_active"),
-                F.col("created_at"),
-            )
-        ),
-        events=inv.events.unionByName(
-            new_events.select(
-                "event_id",
-                "event_name",
-                F.lit(None).cast("date").alias("start_date"),
-                F.lit(None).cast("date").alias("end_date"),
-                F.lit(None).cast("string").alias("notes"),
-                F.lit(True).alias("is_active"),
-                F.col("created_at"),
-            )
-        ),
+        categories=inv.categories.unionByName(added_categories),
+        events=inv.events.unionByName(added_events),
         lots=inv.lots.unionByName(new_lots),
         ledger=inv.ledger.unionByName(new_ledger),
     )
@@ -329,6 +329,8 @@ def import_uploads(
         new_events=new_events.drop("created_at"),
         new_lots=new_lots,
         new_ledger_rows=new_ledger,
+        added_categories=added_categories,
+        added_events=added_events,
     )
 
 

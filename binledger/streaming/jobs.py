@@ -164,10 +164,10 @@ def _schema(spark: SparkSession, ddl: str):
     return T.StructType(fields)
 
 
-def latest_batch(spark: SparkSession, state: str) -> int | None:
-    """The highest batch id that wrote its tables below ``state``."""
+def latest_batch(spark: SparkSession, state: str, sub: str = "") -> int | None:
+    """The highest batch id that wrote below ``state`` (or ``state/sub``)."""
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(state)
+    path = jvm.org.apache.hadoop.fs.Path(f"{state}/{sub}" if sub else state)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return None
@@ -256,10 +256,12 @@ def stream_import(
 ) -> StreamingQuery:
     """Import received CSV files as they arrive, one upload per file.
 
-    Each batch parses its files, imports them in (received_at, file_id)
-    order against the tables left by the previous batch, appends its lots,
-    ledger rows, categories and events, and writes one outcome row per
-    record plus the files rejected for a missing header.
+    Each batch parses its files and imports them in (received_at, file_id)
+    order against the tables as left by earlier batches. Import only appends,
+    so a batch writes just its new lots, ledger rows, categories and events
+    (``<table>/batch=<n>``), one outcome row per record, and the files
+    rejected for a missing header; the current tables are the starting
+    tables plus the increments of earlier batches.
     """
     schema = table_schema("upload_files")
     reader = spark.readStream.schema(schema)
@@ -271,22 +273,15 @@ def stream_import(
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         files = materialize(batch.dropDuplicates(["file_id"]), "stream-files")
-        if batch_id == 0:
-            current = inv
-        else:
-            current = inv.replace(
-                categories=_read_batch_table(s, state, batch_id - 1, "categories"),
-                events=_read_batch_table(s, state, batch_id - 1, "store_events"),
-                lots=_read_batch_table(s, state, batch_id - 1, "inventory_lots"),
-            )
+        current = current_import_tables(s, state, inv, batch_id)
         records, rejected = csv_files.read_upload_files(files, f"{state}/staged/batch={batch_id}")
         start = _progress(s, state, batch_id, start_max)
         result = ingest.import_uploads(current, ingest.file_records(records, files), ledger_start=start)
         _write(result.new_ledger_rows, f"{state}/ledger/batch={batch_id}")
         top = s.read.parquet(f"{state}/ledger/batch={batch_id}").agg(F.max("transaction_id").alias("m")).first()["m"]
-        _write(result.inventory.categories, _batch_path(state, batch_id, "categories"))
-        _write(result.inventory.events, _batch_path(state, batch_id, "store_events"))
-        _write(result.inventory.lots, _batch_path(state, batch_id, "inventory_lots"))
+        _write(result.added_categories, f"{state}/categories/batch={batch_id}")
+        _write(result.added_events, f"{state}/store_events/batch={batch_id}")
+        _write(result.new_lots, f"{state}/inventory_lots/batch={batch_id}")
         _write(result.outcomes.withColumnRenamed("upload_id", "file_id"), f"{state}/outcomes/batch={batch_id}")
         _write(rejected, f"{state}/rejected/batch={batch_id}")
         _write_progress(s, state, batch_id, start if top is None else int(top))
@@ -294,6 +289,23 @@ def stream_import(
     return _run(stream, handle, checkpoint, available_now)
 
 
+def current_import_tables(spark: SparkSession, state: str, inv: Inventory, batch_id: int) -> Inventory:
+    """The starting tables plus the rows appended by batches before ``batch_id``."""
+
+    folders = {"inventory_transactions": "ledger"}
+
+    def with_increments(initial: DataFrame, table: str) -> DataFrame:
+        path = f"{state}/{folders.get(table, table)}"
+        return initial.unionByName(_earlier(spark, path, batch_id, table_schema(table)))
+
+    return inv.replace(
+        categories=with_increments(inv.categories, "categories"),
+        events=with_increments(inv.events, "store_events"),
+        lots=with_increments(inv.lots, "inventory_lots"),
+        ledger=with_increments(inv.ledger, "inventory_transactions"),
+    )
+
+
 def outcomes_table(spark: SparkSession, state: str) -> DataFrame:
     """All outcome rows written by the batches so far."""
     return spark.read.parquet(f"{state}/outcomes").drop("batch")

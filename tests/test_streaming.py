@@ -109,3 +109,13 @@ def test_import_stream_equals_file_import(spark, sf0001):
     )
     want = jobs.import_csv_files(spark, sf0001)
     assert as_bag(got.collect()) == as_bag(want.collect())
+    # The appended rows equal what the batch import adds to each table.
+    from binledger.plans import ingest
+    from binledger.sources import csv_files
+
+    files = read_table(spark, sf0001, "upload_files")
+    records, _ = csv_files.read_upload_files(files)
+    batch = ingest.import_uploads(inv, ingest.file_records(records, files))
+    final = streaming.current_import_tables(spark, f"{root}/state", inv, streaming.latest_batch(spark, f"{root}/state", "outcomes") + 1)
+    for name in ("lots", "categories", "events", "ledger"):
+        assert as_bag(getattr(final, name).collect()) == as_bag(getattr(batch.inventory, name).collect()), name
