@@ -62,6 +62,27 @@ def _range_index(bounds: list[int], key: Column) -> tuple[Column, Column]:
     return below, exact
 
 
+# Inputs up to this many rows are ordered in one bucket (one task): the probe
+# that counts them is needed anyway, and a second counting job would cost more
+# than it saves. Larger inputs are split into ranges.
+SMALL_INPUT_ROWS = 100_000
+
+
+def _probe(df: DataFrame, cols: list[str], n: int) -> tuple[int, list[int], list[int]]:
+    """Row count and approximate quantile bounds of the first two ordering columns, in one job."""
+    probs = [i / n for i in range(1, n)]
+    keys = [order_value(df, c) for c in cols[:2]]
+    accuracy = 4 * n * 100
+    aggs = [F.count(F.lit(1)).alias("n")] + [
+        F.percentile_approx(k, probs, accuracy).alias(f"q{i}") for i, k in enumerate(keys)
+    ]
+    row = df.agg(*aggs).first()
+    bounds = [_clamped(row[f"q{i}"] or []) for i in range(len(keys))]
+    while len(bounds) < 2:
+        bounds.append([])
+    return int(row["n"]), bounds[0], bounds[1]
+
+
 def bucket_column(df: DataFrame, order_cols: Sequence[str] | str, buckets: int | None = None) -> Column:
     """Bucket index of each row's ordering key, from approximate quantiles.
 
@@ -71,26 +92,29 @@ def bucket_column(df: DataFrame, order_cols: Sequence[str] | str, buckets: int |
     more than 1/n of the rows is always such a bound), and rows of such a
     bucket are split again by quantiles of the second column. So one upload,
     request or bin holding a third of all rows is still spread over many
-    buckets. Both sets of bounds come from one ``approxQuantile`` job.
+    buckets. Inputs of at most ``SMALL_INPUT_ROWS`` rows get one bucket.
     """
+    return _bucketing(df, order_cols, buckets)[0]
+
+
+def _bucketing(df: DataFrame, order_cols: Sequence[str] | str, buckets: int | None) -> tuple[Column, bool]:
+    """(bucket column, whether the input is small enough for a single bucket)."""
     cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
     n = buckets or default_buckets(df)
-    probs = [i / n for i in range(1, n)]
-    keys = [order_value(df, c) for c in cols[:2]]
-    probe = df.select(*[k.alias(f"_k{i}") for i, k in enumerate(keys)])
-    found = probe.approxQuantile([f"_k{i}" for i in range(len(keys))], probs, 1.0 / (4 * n))
-    bounds1 = _clamped(found[0])
+    count, bounds1, bounds2 = _probe(df, cols, n)
+    if buckets is None and count <= SMALL_INPUT_ROWS:
+        return F.lit(0).cast("long"), True
     if not bounds1:
-        return F.lit(0).cast("long")
+        return F.lit(0).cast("long"), count <= SMALL_INPUT_ROWS
+    keys = [order_value(df, c) for c in cols[:2]]
     below1, exact1 = _range_index(bounds1, keys[0])
     first = (below1 * 2 + exact1).cast("long")
-    bounds2 = _clamped(found[1]) if len(found) > 1 else []
     if not bounds2:
-        return first
+        return first, False
     below2, exact2 = _range_index(bounds2, keys[1])
     width = 2 * len(bounds2) + 2
     second = F.when(exact1 == 1, below2 * 2 + exact2).otherwise(F.lit(0))
-    return first * width + second.cast("long")
+    return first * width + second.cast("long"), False
 
 
 def _offsets(counts: list[tuple[int, int]]) -> dict[int, int]:
@@ -122,10 +146,13 @@ def assign_dense_ids(
     ``order_cols`` must order rows totally so that ids are reproducible when
     a lost task is recomputed.
     """
-    b = bucket_column(df, order_cols, buckets)
+    b, single = _bucketing(df, order_cols, buckets)
     tagged = df.withColumn("_bucket", b)
-    counts = [(r["_bucket"], r["count"]) for r in tagged.groupBy("_bucket").count().collect()]
-    offsets = _offsets(counts)
+    if single:
+        offsets = {0: 0}
+    else:
+        counts = [(r["_bucket"], r["count"]) for r in tagged.groupBy("_bucket").count().collect()]
+        offsets = _offsets(counts)
     w = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
     return tagged.withColumn(
         id_col,
@@ -149,12 +176,15 @@ def exclusive_prefix(
     if how not in ("sum", "max"):
         raise ValueError(how)
     agg = F.sum if how == "sum" else F.max
-    b = bucket_column(df, order_cols, buckets)
+    b, single = _bucketing(df, order_cols, buckets)
     tagged = df.withColumn("_bucket", b)
-    totals = {
-        r["_bucket"]: r["_v"]
-        for r in tagged.groupBy("_bucket").agg(agg(value_col).alias("_v")).collect()
-    }
+    if single:
+        totals = {0: None}
+    else:
+        totals = {
+            r["_bucket"]: r["_v"]
+            for r in tagged.groupBy("_bucket").agg(agg(value_col).alias("_v")).collect()
+        }
     carry: dict[int, int | None] = {}
     running: int | None = 0 if how == "sum" else None
     for bucket in sorted(totals):

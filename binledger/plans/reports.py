@@ -380,26 +380,40 @@ def transaction_history(inv: Inventory, limit: int = HISTORY_LIMIT) -> DataFrame
     lots scan as a filter. If fewer than ``limit`` resolve, ``k`` grows
     fourfold and the step repeats, until the ledger is exhausted; past
     ``MAX_HISTORY_CANDIDATES`` the whole ledger is resolved with shuffle joins.
+    At most ``k`` candidate rows and ``limit`` result rows pass through the
+    driver.
     """
     order = [F.col("transaction_datetime").desc(), F.col("transaction_id").desc()]
+    spark = inv.lots.sparkSession
     k = max(2 * limit, 64)
-    while True:
-        if k > MAX_HISTORY_CANDIDATES:
-            # Too few of the newest rows resolve: resolve the whole ledger instead.
-            resolved = ledger_details(inv)
-            break
-        candidates = inv.ledger.orderBy(*order).limit(k)
-        rows = candidates.collect()
+    while k <= MAX_HISTORY_CANDIDATES:
+        rows = inv.ledger.orderBy(*order).limit(k).collect()
         ids = sorted({r["inventory_lot_id"] for r in rows if r["inventory_lot_id"] is not None})
-        spark = inv.lots.sparkSession
-        cand_df = spark.createDataFrame(rows, inv.ledger.schema).dropDuplicates(["transaction_id"])
+        cand = spark.createDataFrame(rows, inv.ledger.schema).dropDuplicates(["transaction_id"])
         narrowed = inv.replace(lots=inv.lots.where(F.col("inventory_lot_id").isin(ids)))
-        resolved = _resolve_ledger_rows(narrowed, cand_df)
-        exhausted = len(rows) < k
-        if exhausted or resolved.count() >= limit:
-            break
+        resolved = _resolve_ledger_rows(narrowed, cand).collect()
+        if len(rows) < k or len(resolved) >= limit:
+            newest = sorted(
+                resolved, key=lambda r: (r["transaction_datetime"], r["transaction_id"]), reverse=True
+            )[:limit]
+            out = [
+                (
+                    i + 1,
+                    r["transaction_id"],
+                    r["transaction_datetime"],
+                    r["transaction_type"],
+                    r["bin_number"],
+                    r["category_name"],
+                    r["from_location"] or "",
+                    r["to_location"] or "",
+                    r["reason_note"] or "",
+                )
+                for i, r in enumerate(newest)
+            ]
+            return spark.createDataFrame(out, _HISTORY_SCHEMA)
         k *= 4
-    top = resolved.orderBy(*order).limit(limit)
+    # Too few of the newest rows resolve: resolve the whole ledger with shuffle joins.
+    top = ledger_details(inv).orderBy(*order).limit(limit)
     w = Window.orderBy(*order)
     return top.select(
         F.row_number().over(w).cast("int").alias("position"),
@@ -414,6 +428,12 @@ def transaction_history(inv: Inventory, limit: int = HISTORY_LIMIT) -> DataFrame
     )
 
 
+_HISTORY_SCHEMA = (
+    "position int, transaction_id bigint, transaction_datetime timestamp_ntz, transaction_type string, "
+    "bin_number string, category_name string, from_location string, to_location string, reason_note string"
+)
+
+
 # Reports offered on the reports page, with their titles.
 REPORT_TITLES = {
     "inventory_by_category": "Active Bins by Category",

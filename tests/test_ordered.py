@@ -56,9 +56,12 @@ def test_last_before_per_key(spark):
     assert got == want
 
 
-def test_no_unpartitioned_window_in_hot_paths(spark, sf001):
+def test_no_unpartitioned_window_in_hot_paths(spark, sf001, monkeypatch):
     from binledger import jobs
+    from binledger.operators import ordered
 
+    # Plan as for inputs above the single-bucket bound.
+    monkeypatch.setattr(ordered, "SMALL_INPUT_ROWS", 0)
     for name in ("apply_bin_commands", "bin_location_dwell", "inventory_list"):
         plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         # A window or exchange with a single partition would put the whole table in one task.
@@ -88,3 +91,20 @@ def test_keys_at_the_ends_of_the_long_range(spark):
     got = {r.id: r.rid for r in assign_dense_ids(df, ["k", "id"], "rid", 0, buckets=8).collect()}
     want = {row[0]: i + 1 for i, row in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
     assert got == want
+
+
+def test_small_and_large_input_paths_agree(spark, monkeypatch):
+    from binledger.operators import ordered
+
+    rows = _rows(2000, seed=3)
+    df = spark.createDataFrame(rows, "id long, k long, o long, v long")
+
+    def run():
+        out = assign_dense_ids(df, ["o", "id"], "rid", 0)
+        out = exclusive_prefix(out, ["o", "id"], "v", "s", "sum")
+        out = last_before(out, ["k"], ["o", "id"], "v", "prev")
+        return sorted(tuple(r) for r in out.collect())
+
+    small = run()
+    monkeypatch.setattr(ordered, "SMALL_INPUT_ROWS", 0)
+    assert run() == small
