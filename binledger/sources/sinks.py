@@ -74,9 +74,19 @@ def write_tables(tables: dict[str, DataFrame], folder: str, mode: str = "errorif
         df.write.mode(mode).parquet(table_path(folder, name))
 
 
-def write_inventory(inv: Inventory, folder: str) -> None:
-    """Write all six tables to a new folder (never over the tables they were read from)."""
-    write_tables(inv.named(), folder)
+def write_inventory(inv: Inventory, folder: str, partition_lots_by_status: bool = False) -> None:
+    """Write all six tables to a new folder (never over the tables they were read from).
+
+    With ``partition_lots_by_status`` the lots table is written as one folder
+    per status value, so reports on active bins read only that partition.
+    """
+    tables = inv.named()
+    lots = tables.pop("inventory_lots")
+    write_tables(tables, folder)
+    writer = lots.write.mode("errorifexists")
+    if partition_lots_by_status:
+        writer = writer.partitionBy("status")
+    writer.parquet(table_path(folder, "inventory_lots"))
 
 
 def append_new_rows(table: str, rows: DataFrame, key: str) -> int:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Declared columns of the six stored tables and of the request tables.
@@ -159,6 +160,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df
 
 
+def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict[str, str] | None = None) -> DataFrame:
+    """Read one table from a database over JDBC with the same column check as Parquet.
+
+    Integer keys stored as 32-bit columns are widened to the declared 64-bit
+    type before the check.
+    """
+    df = spark.read.jdbc(url, name, properties=properties or {})
+    declared = {f.name: f.dataType for f in table_schema(name).fields}
+    widened = [
+        F.col(c).cast(declared[c]).alias(c)
+        if c in declared and isinstance(df.schema[c].dataType, (T.IntegerType, T.ShortType))
+        and isinstance(declared[c], T.LongType)
+        else F.col(c)
+        for c in df.columns
+    ]
+    return check_schema(df.select(*widened), name)
+
+
 _FIELDS = ("categories", "purposes", "locations", "events", "lots", "ledger")
 _STORED_NAME = {
     "categories": "categories",

@@ -23,6 +23,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from binledger.plans import commands, ingest, ledger, reports
@@ -154,13 +155,15 @@ def stream_bin_commands(
     return _run(stream, handle, checkpoint, available_now)
 
 
-def _schema(spark: SparkSession, ddl: str):
-    from pyspark.sql import types as T
+_SIMPLE_TYPES = {"long": T.LongType(), "string": T.StringType(), "date": T.DateType()}
 
+
+def _schema(spark: SparkSession, ddl: str) -> T.StructType:
+    """A StructType from 'name type, ...' with long, string and date columns."""
     fields = []
     for part in ddl.split(","):
         name, typ = part.split()
-        fields.append(T.StructField(name, {"long": T.LongType(), "string": T.StringType(), "date": T.DateType()}[typ]))
+        fields.append(T.StructField(name, _SIMPLE_TYPES[typ]))
     return T.StructType(fields)
 
 

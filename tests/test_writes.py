@@ -62,3 +62,18 @@ def test_merge_and_dedupe_jobs(spark, sf0001):
     m = read_table(spark, f"{root}/merged", "inventory_transactions")
     m2 = read_table(spark, f"{root}/merged_again", "inventory_transactions")
     assert as_bag(d.collect()) == as_bag(m.collect()) == as_bag(m2.collect())
+
+
+def test_lots_partitioned_by_status_read_back_and_prune(spark, sf0001):
+    from binledger.plans import reports
+
+    target = tempfile.mkdtemp(prefix="binledger-out-") + "/v1"
+    inv = load_inventory(spark, sf0001)
+    sinks.write_inventory(inv, target, partition_lots_by_status=True)
+    out = load_inventory(spark, target)
+    assert as_bag(out.lots.collect()) == as_bag(inv.lots.collect())
+    assert out.lots.columns == inv.lots.columns
+    active = reports.active_lots(out.lots)
+    plan = active._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(status" in plan
+    assert as_bag(reports.inventory_by_category(out).collect()) == as_bag(reports.inventory_by_category(inv).collect())
