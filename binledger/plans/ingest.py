@@ -176,12 +176,21 @@ def import_uploads(
     records: DataFrame,
     materialize: bool = True,
     ledger_start: int | None = None,
+    blank_bins: str = "single",
 ) -> ImportResult:
     """Import every upload of ``records`` in arrival order.
 
     ``records`` has ``upload_id``, ``upload_time``, ``row_number`` and the six
     raw fields, one row per (upload_id, row_number). New transaction ids
     continue above ``ledger_start`` (default: the stored maximum).
+
+    ``blank_bins`` decides the numbers of records with a blank bin number:
+    "single" gives every blank record of an upload the same number (the
+    largest numeric number known before the upload, plus one), so at most one
+    of them is created; "sequence" numbers the valid blank records of an upload
+    one after another above both that maximum and the file's own largest
+    number, so each is created, and leaves invalid blank records without a
+    number.
     """
     validated = validate_records(records, inv.purposes, inv.locations)
     if materialize:
@@ -210,34 +219,68 @@ def import_uploads(
     x_per_upload = explicit_winners.groupBy(F.col("_first.upload_seq").alias("upload_seq")).agg(
         F.max(numeric_bin_value("bin_number")).alias("_x")
     )
-    blank_per_upload = (
-        r.where(F.col("_valid") & (F.col("bin_number") == ""))
-        .select("upload_seq")
-        .distinct()
-        .withColumn("_b", F.lit(1))
+    valid_blank = F.col("_valid") & (F.col("bin_number") == "")
+    blanks_per_upload = r.groupBy("upload_seq").agg(
+        F.count_if(valid_blank).alias("_nb"),
+        F.max(F.when(F.col("bin_number") != "", numeric_bin_value("bin_number"))).alias("_f"),
     )
     stored_max = maxima["bin"]
     per_upload = (
         uploads.select("upload_id", "upload_seq")
         .join(x_per_upload, "upload_seq", "left")
-        .join(blank_per_upload, "upload_seq", "left")
-        .withColumn("_b", F.coalesce(F.col("_b"), F.lit(0)).cast("long"))
+        .join(blanks_per_upload, "upload_seq", "left")
+        .withColumn("_nb", F.coalesce(F.col("_nb"), F.lit(0)).cast("long"))
     )
+    # The maximum after upload u is max(M_u + a_u, c_u): in "single" mode a valid
+    # blank record creates M_u + 1; in "sequence" mode the valid blanks take
+    # max(M_u, F_u) + 1 .. + n_u, F_u being the file's largest explicit number.
+    if blank_bins == "single":
+        per_upload = per_upload.withColumns(
+            {"_a": (F.col("_nb") > 0).cast("long"), "_c": F.col("_x")}
+        )
+    elif blank_bins == "sequence":
+        per_upload = per_upload.withColumns(
+            {
+                "_a": F.col("_nb"),
+                "_c": F.when(
+                    F.col("_nb") > 0, F.greatest(F.col("_f") + F.col("_nb"), F.col("_x"))
+                ).otherwise(F.col("_x")),
+            }
+        )
+    else:
+        raise ValueError(f"blank_bins must be 'single' or 'sequence', not {blank_bins!r}")
     if materialize:
         per_upload = _checkpoint(per_upload, "uploads")
-    per_upload = exclusive_prefix(per_upload, ["upload_seq"], "_b", "_c_before", "sum")
-    per_upload = per_upload.withColumn("_y", F.col("_x") - (F.col("_c_before") + F.col("_b")))
+    per_upload = exclusive_prefix(per_upload, ["upload_seq"], "_a", "_c_before", "sum")
+    per_upload = per_upload.withColumn("_y", F.col("_c") - (F.col("_c_before") + F.col("_a")))
     per_upload = exclusive_prefix(per_upload, ["upload_seq"], "_y", "_y_before", "max")
-    max_before = F.col("_c_before").cast("decimal(20,0)") + F.greatest(
-        F.lit(stored_max).cast("decimal(20,0)"),
-        F.coalesce(F.col("_y_before").cast("decimal(20,0)"), F.lit(stored_max).cast("decimal(20,0)")),
+    dec = "decimal(20,0)"
+    max_before = F.col("_c_before").cast(dec) + F.greatest(
+        F.lit(stored_max).cast(dec),
+        F.coalesce(F.col("_y_before").cast(dec), F.lit(stored_max).cast(dec)),
     )
-    blank_numbers = per_upload.select("upload_seq", next_bin_text(max_before).alias("_blank_bin"))
-
-    r = r.join(blank_numbers, "upload_seq").withColumn(
-        "bin_number",
-        F.when(F.col("bin_number") == "", F.col("_blank_bin")).otherwise(F.col("bin_number")),
-    ).drop("_blank_bin")
+    if blank_bins == "single":
+        blank_numbers = per_upload.select("upload_seq", next_bin_text(max_before).alias("_blank_bin"))
+        r = r.join(blank_numbers, "upload_seq").withColumn(
+            "bin_number",
+            F.when(F.col("bin_number") == "", F.col("_blank_bin")).otherwise(F.col("bin_number")),
+        ).drop("_blank_bin")
+    else:
+        base = F.greatest(max_before, F.coalesce(F.col("_f").cast(dec), max_before))
+        bases = per_upload.select("upload_seq", base.alias("_base"), F.col("_c_before").alias("_skip"))
+        # The k-th valid blank of an upload (k = global rank among valid blanks
+        # minus those of earlier uploads) gets base + k; next_bin_text adds the 1.
+        ranked = assign_dense_ids(
+            r.where(valid_blank).select("upload_seq", "row_number"), ["upload_seq", "row_number"], "_g", 0
+        )
+        numbered = ranked.join(bases, "upload_seq").select(
+            "upload_seq",
+            "row_number",
+            next_bin_text(F.col("_base") + (F.col("_g") - F.col("_skip") - 1).cast(dec)).alias("_blank_bin"),
+        )
+        r = r.join(numbered, ["upload_seq", "row_number"], "left").withColumn(
+            "bin_number", F.coalesce(F.col("_blank_bin"), F.col("bin_number"))
+        ).drop("_blank_bin")
 
     # First valid record per final number creates it.
     winners = (

@@ -22,7 +22,7 @@ def next_number(values):
     return f"{m + 1:06d}"
 
 
-def import_sequential(uploads, lots, categories, events, purposes, locations):
+def import_sequential(uploads, lots, categories, events, purposes, locations, blank_bins="single"):
     """Import uploads one record at a time.
 
     ``uploads``: list of (upload_id, upload_time, [(row_number, fields dict)]),
@@ -49,11 +49,29 @@ def import_sequential(uploads, lots, categories, events, purposes, locations):
     next_ev = max(events["event_id"], default=0) + 1
     next_lot = max(lots["inventory_lot_id"], default=0) + 1
     outcomes, new_cats, new_evs, new_lots = {}, [], [], []
+    def locally_valid(f):
+        cat, p, l = strip(f["category"]), strip(f["storage_purpose"]), strip(f["location"])
+        if not cat or not p or not l or p.lower() not in pur or l.lower() not in loc:
+            return False
+        zone = strip(f["warehouse_zone"]).upper()
+        return not (loc[l.lower()][1] == "Warehouse" and zone not in ("A", "B", "C", "D", "E"))
+
     for upload_id, _, records in sorted(uploads, key=lambda u: (u[1], u[0])):
         blank_number = next_number(numeric_values)
+        explicit = [strip(f["bin_number"]).zfill(6) for _, f in records if strip(f["bin_number"])]
+        file_max = max((int(b) for b in explicit if is_numeric(b)), default=0)
+        sequence_next = max(max(numeric_values, default=0), file_max) + 1
         for row_number, f in sorted(records, key=lambda r: r[0]):
             raw = strip(f["bin_number"])
-            bin_number = raw.zfill(6) if raw else blank_number
+            if raw:
+                bin_number = raw.zfill(6)
+            elif blank_bins == "single":
+                bin_number = blank_number
+            elif locally_valid(f):
+                bin_number = f"{sequence_next:06d}"
+                sequence_next += 1
+            else:
+                bin_number = ""
             cat, p, l = strip(f["category"]), strip(f["storage_purpose"]), strip(f["location"])
             zone, ev = strip(f["warehouse_zone"]).upper(), strip(f["event"])
             prefix = f"Row {row_number}: "

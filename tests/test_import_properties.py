@@ -56,8 +56,9 @@ def _uploads(rnd: random.Random, stored_max: int):
     return uploads
 
 
-@pytest.mark.parametrize("seed", range(6))
-def test_random_uploads_match_sequential_model(spark, seed):
+@pytest.mark.parametrize("blank_bins", ["single", "sequence"])
+@pytest.mark.parametrize("seed", range(5))
+def test_random_uploads_match_sequential_model(spark, seed, blank_bins):
     rnd = random.Random(seed)
     stored_max = rnd.choice([0, 5, 120])
     lots = [
@@ -80,7 +81,7 @@ def test_random_uploads_match_sequential_model(spark, seed):
         for r, f in recs
     ]
     df = spark.createDataFrame(rows, table_schema("upload_rows"))
-    result = ingest.import_uploads(inv, ingest.upload_records(df))
+    result = ingest.import_uploads(inv, ingest.upload_records(df), blank_bins=blank_bins)
     got = {(r.upload_id, r.row_number): (r.bin_number, r.outcome, r.message) for r in result.outcomes.collect()}
 
     def pdf(items, name):
@@ -93,6 +94,7 @@ def test_random_uploads_match_sequential_model(spark, seed):
         pdf(EVENTS, "store_events"),
         pdf(PURPOSES, "storage_purposes"),
         pdf(LOCATIONS, "locations"),
+        blank_bins=blank_bins,
     )
     assert got == want
     assert sorted(tuple(r) for r in result.new_categories.collect()) == sorted(cats)
