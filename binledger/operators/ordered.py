@@ -68,10 +68,27 @@ def _range_index(bounds: list[int], key: Column) -> tuple[Column, Column]:
 SMALL_INPUT_ROWS = 100_000
 
 
+def _rangeable(df: DataFrame, c: str) -> bool:
+    """Whether column ``c`` maps to a long for range bucketing (strings do not)."""
+    return isinstance(
+        df.schema[c].dataType,
+        (T.IntegralType, T.DateType, T.TimestampType, T.TimestampNTZType, T.FractionalType),
+    )
+
+
 def _probe(df: DataFrame, cols: list[str], n: int) -> tuple[int, list[int], list[int]]:
-    """Row count and approximate quantile bounds of the first two ordering columns, in one job."""
+    """Row count and approximate quantile bounds of the leading ordering columns, in one job.
+
+    Only leading columns that map to a long are probed; a string column ends
+    the probed prefix (its rows still sort correctly inside their bucket).
+    """
     probs = [i / n for i in range(1, n)]
-    keys = [order_value(df, c) for c in cols[:2]]
+    usable = []
+    for c in cols[:2]:
+        if not _rangeable(df, c):
+            break
+        usable.append(c)
+    keys = [order_value(df, c) for c in usable]
     accuracy = 4 * n * 100
     aggs = [F.count(F.lit(1)).alias("n")] + [
         F.percentile_approx(k, probs, accuracy).alias(f"q{i}") for i, k in enumerate(keys)
@@ -106,7 +123,7 @@ def _bucketing(df: DataFrame, order_cols: Sequence[str] | str, buckets: int | No
         return F.lit(0).cast("long"), True
     if not bounds1:
         return F.lit(0).cast("long"), count <= SMALL_INPUT_ROWS
-    keys = [order_value(df, c) for c in cols[:2]]
+    keys = [order_value(df, c) for c in cols[:2] if _rangeable(df, c)]
     below1, exact1 = _range_index(bounds1, keys[0])
     first = (below1 * 2 + exact1).cast("long")
     if not bounds2:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from binledger.operators.ordered import assign_dense_ids
 from binledger.plans import commands, ingest, ledger, reports
 from binledger.session import materialize
 from binledger.sources import csv_files
@@ -274,20 +275,82 @@ def stream_import(
     start_max = commands.max_id(inv.ledger, "transaction_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
         files = materialize(batch.dropDuplicates(["file_id"]), "stream-files")
-        current = current_import_tables(s, state, inv, batch_id)
-        records, rejected = csv_files.read_upload_files(files, f"{state}/staged/batch={batch_id}")
-        start = _progress(s, state, batch_id, start_max)
-        result = ingest.import_uploads(current, ingest.file_records(records, files), ledger_start=start)
-        _write(result.new_ledger_rows, f"{state}/ledger/batch={batch_id}")
-        top = s.read.parquet(f"{state}/ledger/batch={batch_id}").agg(F.max("transaction_id").alias("m")).first()["m"]
-        _write(result.added_categories, f"{state}/categories/batch={batch_id}")
-        _write(result.added_events, f"{state}/store_events/batch={batch_id}")
-        _write(result.new_lots, f"{state}/inventory_lots/batch={batch_id}")
-        _write(result.outcomes.withColumnRenamed("upload_id", "file_id"), f"{state}/outcomes/batch={batch_id}")
-        _write(rejected, f"{state}/rejected/batch={batch_id}")
-        _write_progress(s, state, batch_id, start if top is None else int(top))
+        _import_files_batch(files, batch_id, inv, state, start_max)
+
+    return _run(stream, handle, checkpoint, available_now)
+
+
+def _import_files_batch(files: DataFrame, batch_id: int, inv: Inventory, state: str, start_max: int) -> None:
+    """Import one batch of received files against the tables left by earlier batches."""
+    s = files.sparkSession
+    current = current_import_tables(s, state, inv, batch_id)
+    records, rejected = csv_files.read_upload_files(files, f"{state}/staged/batch={batch_id}")
+    start = _progress(s, state, batch_id, start_max)
+    result = ingest.import_uploads(current, ingest.file_records(records, files), ledger_start=start)
+    _write(result.new_ledger_rows, f"{state}/ledger/batch={batch_id}")
+    top = s.read.parquet(f"{state}/ledger/batch={batch_id}").agg(F.max("transaction_id").alias("m")).first()["m"]
+    _write(result.added_categories, f"{state}/categories/batch={batch_id}")
+    _write(result.added_events, f"{state}/store_events/batch={batch_id}")
+    _write(result.new_lots, f"{state}/inventory_lots/batch={batch_id}")
+    _write(result.outcomes.withColumnRenamed("upload_id", "file_id"), f"{state}/outcomes/batch={batch_id}")
+    _write(rejected, f"{state}/rejected/batch={batch_id}")
+    _write(files.select("file_id", "file_name", "received_at"), f"{state}/files/batch={batch_id}")
+    _write_progress(s, state, batch_id, start if top is None else int(top))
+
+
+# The fixed columns of Spark's binaryFile source.
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+
+def stream_csv_inbox(
+    spark: SparkSession,
+    inbox: str,
+    inv: Inventory,
+    state: str,
+    checkpoint: str,
+    max_files_per_trigger: int = 1,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Import CSV files dropped into the folder ``inbox`` as they arrive.
+
+    Each file is one upload. Files get ids in order of modification time,
+    then path, continuing above the ids of earlier batches; their
+    modification time is the upload's arrival time. The rest is exactly the
+    received-files import (see :func:`stream_import`); ``<state>/files``
+    maps ids back to file names.
+    """
+    stream = (
+        spark.readStream.format("binaryFile")
+        .schema(_BINARY_FILE_SCHEMA)
+        .option("pathGlobFilter", "*.[cC][sS][vV]")
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .load(inbox)
+        .select("path", "modificationTime", "content")
+    )
+    start_max = commands.max_id(inv.ledger, "transaction_id")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        first_id = 0
+        if batch_id > 0:
+            first_id = int(_read_batch_table(s, state, batch_id - 1, "file_progress").first()["max_file_id"])
+        received = batch.select(
+            F.col("path"),
+            F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"),
+            F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+            F.col("content").cast("string").alias("content"),
+        )
+        files = assign_dense_ids(received, ["received_at", "path"], "file_id", first_id).select(
+            "file_id", "file_name", "received_at", "content"
+        )
+        files = materialize(files, "inbox-files")
+        top = files.agg(F.max("file_id").alias("m")).first()["m"]
+        _import_files_batch(files, batch_id, inv, state, start_max)
+        _write(
+            s.createDataFrame([(first_id if top is None else int(top),)], "max_file_id long"),
+            _batch_path(state, batch_id, "file_progress"),
+        )
 
     return _run(stream, handle, checkpoint, available_now)
 

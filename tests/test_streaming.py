@@ -119,3 +119,27 @@ def test_import_stream_equals_file_import(spark, sf0001):
     final = streaming.current_import_tables(spark, f"{root}/state", inv, streaming.latest_batch(spark, f"{root}/state", "outcomes") + 1)
     for name in ("lots", "categories", "events", "ledger"):
         assert as_bag(getattr(final, name).collect()) == as_bag(getattr(batch.inventory, name).collect()), name
+
+
+def test_inbox_of_csv_files_imports_like_the_files_table(spark, sf001):
+    inv = load_inventory(spark, sf001)
+    pdf = pd.read_parquet(f"{sf001}/upload_files.parquet").sort_values(["received_at", "file_id"])
+    root = tempfile.mkdtemp(prefix="binledger-inbox-")
+    os.makedirs(f"{root}/inbox")
+    for i, r in enumerate(pdf.itertuples()):
+        path = f"{root}/inbox/{r.file_id:04d}-{r.file_name}"
+        with open(path, "wb") as fh:
+            fh.write(r.content.encode("utf-8"))
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    q = streaming.stream_csv_inbox(spark, f"{root}/inbox", inv, f"{root}/state", f"{root}/ck")
+    q.awaitTermination()
+    names = {r.file_id: r.file_name for r in spark.read.parquet(f"{root}/state/files").collect()}
+    got = {
+        (names[r.file_id].split("-", 1)[0], r.row_number): (r.bin_number, r.outcome, r.message)
+        for r in streaming.outcomes_table(spark, f"{root}/state").collect()
+    }
+    want = {
+        (f"{r.file_id:04d}", r.row_number): (r.bin_number, r.outcome, r.message)
+        for r in jobs.import_csv_files(spark, sf001).collect()
+    }
+    assert got == want
