@@ -174,7 +174,7 @@ def _checkpoint(df: DataFrame, name: str) -> DataFrame:
 def import_uploads(
     inv: Inventory,
     records: DataFrame,
-    materialize: bool = True,
+    materialize_stages: bool = True,
     ledger_start: int | None = None,
     blank_bins: str = "single",
 ) -> ImportResult:
@@ -192,15 +192,14 @@ def import_uploads(
     number, so each is created, and leaves invalid blank records without a
     number.
     """
-    validated = validate_records(records, inv.purposes, inv.locations)
-    if materialize:
-        validated = _checkpoint(validated, "validated")
     maxima = stored_maxima(inv)
 
-    # Upload order: (arrival time, upload id) -> dense sequence number.
-    uploads = validated.groupBy("upload_id").agg(F.min("upload_time").alias("upload_time"))
+    # Upload order: (arrival time, upload id) -> dense sequence number. Only two
+    # columns of the records are read for it.
+    uploads = records.groupBy("upload_id").agg(F.min("upload_time").alias("upload_time"))
     uploads = assign_dense_ids(uploads, ["upload_time", "upload_id"], "upload_seq", 0)
     stored_bins = inv.lots.select(F.col("bin_number").alias("_stored")).distinct()
+    validated = validate_records(records, inv.purposes, inv.locations)
     r = (
         validated.join(uploads.select("upload_id", "upload_seq"), "upload_id")
         .join(stored_bins, F.col("bin_number") == F.col("_stored"), "left")
@@ -213,6 +212,9 @@ def import_uploads(
         )
         .drop("_stored")
     )
+    # The classified records feed several aggregates below: materialize them once.
+    if materialize_stages:
+        r = _checkpoint(r, "records")
     # Largest numeric explicit number each upload creates, ignoring blanks.
     explicit = r.where(F.col("_valid") & (F.col("bin_number") != "") & ~F.col("_is_stored"))
     explicit_winners = explicit.groupBy("bin_number").agg(F.min("_order").alias("_first"))
@@ -249,7 +251,7 @@ def import_uploads(
         )
     else:
         raise ValueError(f"blank_bins must be 'single' or 'sequence', not {blank_bins!r}")
-    if materialize:
+    if materialize_stages:
         per_upload = _checkpoint(per_upload, "uploads")
     per_upload = exclusive_prefix(per_upload, ["upload_seq"], "_a", "_c_before", "sum")
     per_upload = per_upload.withColumn("_y", F.col("_c") - (F.col("_c_before") + F.col("_a")))
@@ -297,7 +299,7 @@ def import_uploads(
         .otherwise(F.lit("created"))
     )
     decided = r.withColumn("outcome", outcome).withColumn("message", _message(F.col("outcome")))
-    if materialize:
+    if materialize_stages:
         decided = _checkpoint(decided, "decided")
 
     new_categories, category_ids = _new_categories(inv, decided, maxima["category"])
