@@ -56,6 +56,18 @@ def max_id(df: DataFrame, col: str) -> int:
     return int(v) if v is not None else 0
 
 
+def maxima(columns: dict[str, tuple[DataFrame, F.Column | str]]) -> dict[str, int]:
+    """Several largest values (0 when empty) fetched in one job: name -> (table, column)."""
+    parts = [
+        df.agg(F.max(c).alias("v")).select(F.lit(name).alias("k"), F.col("v").cast("long").alias("v"))
+        for name, (df, c) in columns.items()
+    ]
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    return {r["k"]: int(r["v"] or 0) for r in stacked.collect()}
+
+
 def _location_names(locations: DataFrame) -> DataFrame:
     return locations.groupBy(F.col("location_id").alias("_loc_id")).agg(
         F.min("location_name").alias("_loc_name")
@@ -291,11 +303,13 @@ def create_bins(inv: Inventory, requests: DataFrame, as_of: str) -> Change:
     decided = r.withColumns({"outcome": outcome, "message": message})
     created = decided.where(F.col("outcome") == "created")
     now = F.lit(as_of).cast("timestamp_ntz")
-    created = assign_dense_ids(
-        created, ["request_id"], "inventory_lot_id", max_id(inv.lots, "inventory_lot_id")
-    )
-    created = assign_dense_ids(
-        created, ["request_id"], "transaction_id", max_id(inv.ledger, "transaction_id")
+    top = maxima({"lot": (inv.lots, "inventory_lot_id"), "txn": (inv.ledger, "transaction_id")})
+    # A created bin and its 'add' row take ids in the same request order.
+    created = assign_dense_ids(created, ["request_id"], "_rank", 0).withColumns(
+        {
+            "inventory_lot_id": F.lit(top["lot"]).cast("long") + F.col("_rank"),
+            "transaction_id": F.lit(top["txn"]).cast("long") + F.col("_rank"),
+        }
     )
     new_lots = created.select(
         "inventory_lot_id",

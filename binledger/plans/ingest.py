@@ -44,6 +44,7 @@ from binledger.functions.text import (
     pad_bin_number,
 )
 from binledger.operators.ordered import assign_dense_ids, exclusive_prefix
+from binledger.plans.commands import maxima
 from binledger.plans.reports import next_bin_text
 from binledger.session import materialize
 from binledger.sources.tables import Inventory
@@ -381,17 +382,15 @@ def import_uploads(
 
 def stored_maxima(inv: Inventory) -> dict[str, int]:
     """Largest stored ids and numeric bin number, fetched in one job (0 when empty)."""
-    parts = [
-        inv.lots.agg(F.max("inventory_lot_id").alias("v")).select(F.lit("lot").alias("k"), "v"),
-        inv.lots.agg(F.max(numeric_bin_value("bin_number")).alias("v")).select(F.lit("bin").alias("k"), "v"),
-        inv.ledger.agg(F.max("transaction_id").alias("v")).select(F.lit("transaction").alias("k"), "v"),
-        inv.categories.agg(F.max("category_id").alias("v")).select(F.lit("category").alias("k"), "v"),
-        inv.events.agg(F.max("event_id").alias("v")).select(F.lit("event").alias("k"), "v"),
-    ]
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    return {r["k"]: int(r["v"] or 0) for r in stacked.collect()}
+    return maxima(
+        {
+            "lot": (inv.lots, "inventory_lot_id"),
+            "bin": (inv.lots, numeric_bin_value("bin_number")),
+            "transaction": (inv.ledger, "transaction_id"),
+            "category": (inv.categories, "category_id"),
+            "event": (inv.events, "event_id"),
+        }
+    )
 
 
 def _new_categories(inv: Inventory, decided: DataFrame, start: int) -> tuple[DataFrame, DataFrame]:

@@ -198,3 +198,27 @@ def test_archive_guard(spark, inv):
     assert got == {1: "refused", 2: "archived", 3: "archived", 4: "refused", 99: "unknown"}
     flags = {r.event_id: r.is_active for r in events.collect()}
     assert flags == {1: True, 2: False, 3: False, 4: False}
+
+
+def test_create_bins(spark, inv):
+    # Made-up create requests: a new bin, a taken number, a Warehouse bin
+    # without a valid zone, an unknown category, and a repeat of the first.
+    requests = spark.createDataFrame(
+        [
+            (1, "000030", 1, 1, 1, 1, " c ", None),
+            (2, "000002", 1, 1, 2, None, None, "Bin 000002 created"),
+            (3, "000031", 1, 1, 1, None, "Z", None),
+            (4, "000032", 99, 1, 2, None, None, None),
+            (5, "000030", 2, 2, 2, None, None, None),
+            (6, "000033", 2, 2, 3, 3, None, "Bin 000033 created"),
+        ],
+        table_schema("bin_requests"),
+    )
+    change = commands.create_bins(inv, requests, AS_OF)
+    got = {r.request_id: r.outcome for r in change.outcomes.collect()}
+    assert got == {1: "created", 2: "exists", 3: "zone", 4: "invalid", 5: "exists", 6: "created"}
+    lots = {r.bin_number: r for r in change.inventory.lots.where("inventory_lot_id > 6").collect()}
+    assert (lots["000030"].inventory_lot_id, lots["000030"].warehouse_zone) == (7, "C")
+    assert (lots["000033"].inventory_lot_id, lots["000033"].warehouse_zone, lots["000033"].event_id) == (8, None, 3)
+    ledger = [(r.transaction_id, r.inventory_lot_id, r.reason_note) for r in change.new_ledger_rows.orderBy("transaction_id").collect()]
+    assert ledger == [(9, 7, "Bin created"), (10, 8, "Bin 000033 created")]
