@@ -191,15 +191,24 @@ def location_occupancy_daily(ledger: DataFrame) -> DataFrame:
     stays = bin_location_dwell(ledger).where(F.col("location_id").isNotNull())
     start_d = F.to_date("start_at")
     end_d = F.to_date("end_at")
-    plus = stays.select("location_id", start_d.alias("day"), F.lit(1).alias("delta"))
-    minus = stays.where(F.col("end_at").isNotNull() & (end_d > start_d)).select(
-        "location_id", end_d.alias("day"), F.lit(-1).alias("delta")
-    )
-    zero_len = stays.where(F.col("end_at").isNotNull() & (end_d <= start_d)).select(
-        "location_id", start_d.alias("day"), F.lit(-1).alias("delta")
+    closed = F.col("end_at").isNotNull()
+
+    def change(day: F.Column, delta: int) -> F.Column:
+        return F.struct(day.alias("day"), F.lit(delta).alias("delta"))
+
+    # +1 on the start date; -1 on the end date, or on the start date when the
+    # stay ends on or before the day it starts (it is never present overnight).
+    changes = F.array_compact(
+        F.array(
+            change(start_d, 1),
+            F.when(closed & (end_d > start_d), change(end_d, -1)),
+            F.when(closed & (end_d <= start_d), change(start_d, -1)),
+        )
     )
-    deltas = plus.unionByName(minus).unionByName(zero_len).groupBy("location_id", "day").agg(
-        F.sum("delta").alias("delta")
+    deltas = (
+        stays.select("location_id", F.explode(changes).alias("c"))
+        .groupBy("location_id", F.col("c.day").alias("day"))
+        .agg(F.sum("c.delta").alias("delta"))
     )
     # The last calendar date of the ledger closes every open stay's range.
     hi = ledger.agg(F.max(F.to_date("transaction_datetime")).alias("hi")).first()["hi"]
