@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from binledger.functions.text import clean_text
-from binledger.session import scratch_path
+from binledger.session import materialize, scratch_path
 
 # Header aliases of each field, in priority order; headers match exactly.
 FIELD_ALIASES = {
@@ -90,6 +90,8 @@ def parse_csv_records(spark: SparkSession, path: str, width: int) -> DataFrame:
             F.array(*[F.col(f"c{i}") for i in range(width)]).alias("cells"),
         )
     )
+    # Parse once: the positions feed both the per-file start and the records.
+    raw = materialize(raw, "parsed-csv")
     starts = raw.groupBy("file_id").agg(F.min("_pos").alias("_start"))
     return raw.join(starts, "file_id").select(
         "file_id", (F.col("_pos") - F.col("_start")).alias("record_index"), "cells"
