@@ -6,8 +6,9 @@ code generation; none needs a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The characters Python's str.strip() removes: the Unicode White_Space
 # characters plus the four information separators U+001C..U+001F.
@@ -138,3 +139,18 @@ def like_contains(term: str) -> str:
             out.append(ch)
         i += 1
     return "%" + "".join(out) + "%"
+
+
+def display_values(df: DataFrame) -> DataFrame:
+    """Every column as display text: NULL text as '', NULL numbers as 0, booleans as Yes / No."""
+    cols = []
+    for field in df.schema.fields:
+        c = F.col(field.name)
+        if isinstance(field.dataType, T.BooleanType):
+            shown = F.when(c, F.lit("Yes")).when(~c, F.lit("No")).otherwise(F.lit(""))
+        elif isinstance(field.dataType, T.NumericType):
+            shown = F.coalesce(c, F.lit(0)).cast("string")
+        else:
+            shown = F.coalesce(c.cast("string"), F.lit(""))
+        cols.append(shown.alias(field.name))
+    return df.select(*cols)

@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from binledger.functions.text import display_values
 from binledger.plans import reports
 from binledger.session import scratch_path
 from binledger.sources.tables import Inventory, table_path
@@ -24,13 +25,12 @@ def title_case(column: str) -> str:
 
 
 def report_cells(rows: DataFrame) -> DataFrame:
-    """Every cell as text (NULL as ''), under title-cased headers.
+    """Every cell as display text (see ``display_values``), under title-cased headers.
 
     An empty report becomes one row with 'No data' in its first column.
     """
-    text = rows.select(
-        *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(title_case(c)) for c in rows.columns]
-    )
+    shown = display_values(rows)
+    text = shown.select(*[F.col(c).alias(title_case(c)) for c in shown.columns])
     if not rows.columns:
         return rows.sparkSession.createDataFrame([(NO_DATA,)], "Report string")
     placeholder = text.sparkSession.createDataFrame(

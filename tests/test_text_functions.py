@@ -69,3 +69,12 @@ def test_like_contains(spark, term, matches, misses):
     df = spark.createDataFrame([(v,) for v in matches + misses], "v string")
     got = [r[0] for r in df.select(F.lower("v").like(pattern)).collect()]
     assert got == [True] * len(matches) + [False] * len(misses)
+
+
+def test_display_values(spark):
+    df = spark.createDataFrame(
+        [("Spring Sale", True, 3, None), (None, False, None, "x"), ("Old", None, 0, "")],
+        "name string, active boolean, bins bigint, note string",
+    )
+    got = [tuple(r) for r in text.display_values(df).collect()]
+    assert got == [("Spring Sale", "Yes", "3", ""), ("", "No", "0", "x"), ("Old", "", "0", "")]
