@@ -63,6 +63,18 @@ def _earlier(spark: SparkSession, path: str, batch_id: int, schema) -> DataFrame
     return df.where(F.col("batch") < batch_id).drop("batch")
 
 
+def _within_batch_range(seen: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Keys already handled, narrowed to the key range of this batch.
+
+    The range filter reaches the Parquet scan, whose min/max statistics skip
+    the files of earlier batches that cannot hold a key of this batch.
+    """
+    lo, hi = batch.agg(F.min(key), F.max(key)).first()
+    if lo is None:
+        return seen.where(F.lit(False))
+    return seen.where(F.col(key).between(lo, hi))
+
+
 def _run(
     stream: DataFrame,
     handler: Callable[[DataFrame, int], None],
@@ -122,6 +134,7 @@ def stream_bin_commands(
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         seen = _earlier(s, f"{state}/seen", batch_id, _schema(s, seen_schema))
+        seen = _within_batch_range(seen, batch, "request_id")
         fresh = batch.dropDuplicates(["request_id", "inventory_lot_id"]).join(
             seen, ["request_id", "inventory_lot_id"], "left_anti"
         )
@@ -223,11 +236,16 @@ def stream_ledger_activity(
             "transaction_type",
             "inventory_lot_id",
         )
-        fresh = rows.join(seen.select("transaction_id"), "transaction_id", "left_anti")
+        fresh = rows.join(
+            _within_batch_range(seen, batch, "transaction_id").select("transaction_id"),
+            "transaction_id",
+            "left_anti",
+        )
         _write(fresh, f"{state}/seen/batch={batch_id}")
         fresh = s.read.parquet(f"{state}/seen/batch={batch_id}")
         keys = ["activity_date", "transaction_type", "inventory_lot_id"]
-        new_triples = fresh.select(*keys).distinct().join(seen.select(*keys), keys, "left_anti")
+        earlier_triples = _within_batch_range(seen, fresh, "activity_date").select(*keys)
+        new_triples = fresh.select(*keys).distinct().join(earlier_triples, keys, "left_anti")
         added = fresh.groupBy("activity_date", "transaction_type").agg(
             F.count(F.lit(1)).alias("transactions")
         ).join(
