@@ -200,10 +200,19 @@ def import_uploads(
     uploads = records.groupBy("upload_id").agg(F.min("upload_time").alias("upload_time"))
     uploads = assign_dense_ids(uploads, ["upload_time", "upload_id"], "upload_seq", 0)
     stored_bins = inv.lots.select(F.col("bin_number").alias("_stored")).distinct()
-    validated = validate_records(records, inv.purposes, inv.locations)
+    validated = validate_records(records, inv.purposes, inv.locations).join(
+        uploads.select("upload_id", "upload_seq"), "upload_id"
+    )
+    # Only explicit numbers can be stored. Blank records skip the lookup: as one
+    # shared key they would all meet in a single task of the join.
+    explicit_rows = validated.where(F.col("bin_number") != "").join(
+        stored_bins, F.col("bin_number") == F.col("_stored"), "left"
+    )
+    blank_rows = validated.where(F.col("bin_number") == "").withColumn(
+        "_stored", F.lit(None).cast("string")
+    )
     r = (
-        validated.join(uploads.select("upload_id", "upload_seq"), "upload_id")
-        .join(stored_bins, F.col("bin_number") == F.col("_stored"), "left")
+        explicit_rows.unionByName(blank_rows)
         .withColumns(
             {
                 "_valid": F.col("reason").isNull(),
