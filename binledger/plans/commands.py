@@ -266,7 +266,6 @@ def create_bins(inv: Inventory, requests: DataFrame, as_of: str) -> Change:
         .join(cats, requests["category_id"] == cats["_cat"], "left")
         .join(purs, requests["storage_purpose_id"] == purs["_pur"], "left")
         .join(evs, requests["event_id"] == evs["_ev"], "left")
-        .join(stored, requests["bin_number"] == stored["_stored"], "left")
     )
     zone_fail = (F.col("_loc_name") == WAREHOUSE) & normalize_zone(
         F.col("_loc_name"), F.col("warehouse_zone")
@@ -278,14 +277,35 @@ def create_bins(inv: Inventory, requests: DataFrame, as_of: str) -> Change:
         | F.col("_loc_id").isNull()
         | (F.col("event_id").isNotNull() & F.col("_ev").isNull())
     )
-    is_stored = F.col("_stored").isNotNull()
-    r = r.withColumns({"_zone_fail": zone_fail, "_invalid": invalid, "_is_stored": is_stored})
+    r = r.withColumns({"_zone_fail": zone_fail, "_invalid": invalid})
+    passes = ~F.col("_zone_fail") & ~F.col("_invalid")
+
+    # Requests with a number: look it up and find the first passing request per number.
+    named = r.where(F.col("bin_number") != "")
+    named = named.join(stored, named["bin_number"] == stored["_stored"], "left").withColumn(
+        "_is_stored", F.col("_stored").isNotNull()
+    )
     winners = (
-        r.where(~F.col("_zone_fail") & ~F.col("_invalid") & ~F.col("_is_stored"))
+        named.where(passes & ~F.col("_is_stored"))
         .groupBy(F.col("bin_number").alias("_wbin"))
         .agg(F.min("request_id").alias("_winner"))
     )
-    r = r.join(winners, r["bin_number"] == winners["_wbin"], "left")
+    named = named.join(winners, named["bin_number"] == winners["_wbin"], "left").drop("_stored", "_wbin")
+
+    # Blank numbers are one shared key: two scalars replace both lookups, so the
+    # blank requests never meet in one task of a join.
+    blank_stored = inv.lots.where(F.col("bin_number") == "").limit(1).count() > 0
+    blank = r.where(F.col("bin_number") == "")
+    first_blank = None
+    if not blank_stored:
+        first_blank = blank.where(passes).agg(F.min("request_id").alias("m")).first()["m"]
+    blank = blank.withColumns(
+        {
+            "_is_stored": F.lit(blank_stored),
+            "_winner": F.lit(first_blank).cast("long"),
+        }
+    )
+    r = named.unionByName(blank)
     exists = F.col("_is_stored") | (F.col("_winner") < F.col("request_id"))
     outcome = (
         F.when(F.col("_zone_fail"), F.lit("zone"))

@@ -222,3 +222,27 @@ def test_create_bins(spark, inv):
     assert (lots["000033"].inventory_lot_id, lots["000033"].warehouse_zone, lots["000033"].event_id) == (8, None, 3)
     ledger = [(r.transaction_id, r.inventory_lot_id, r.reason_note) for r in change.new_ledger_rows.orderBy("transaction_id").collect()]
     assert ledger == [(9, 7, "Bin created"), (10, 8, "Bin 000033 created")]
+
+
+def test_create_bins_with_blank_numbers(spark, inv):
+    # Made-up requests whose number is blank: an invalid one first, then two valid ones.
+    requests = spark.createDataFrame(
+        [
+            (1, "", 99, 1, 2, None, None, None),
+            (2, "", 1, 1, 2, None, None, None),
+            (3, "", 2, 2, 3, None, None, None),
+            (4, "000040", 1, 1, 2, None, None, None),
+        ],
+        table_schema("bin_requests"),
+    )
+    change = commands.create_bins(inv, requests, AS_OF)
+    got = {r.request_id: (r.outcome, r.message) for r in change.outcomes.collect()}
+    assert got == {
+        1: ("invalid", None),
+        2: ("created", None),
+        3: ("exists", "Bin  already exists. Refresh and try again."),
+        4: ("created", None),
+    }
+    # Once a blank number is stored, every later blank request finds it taken.
+    again = commands.create_bins(change.inventory, requests.where("request_id = 2"), AS_OF)
+    assert [r.outcome for r in again.outcomes.collect()] == ["exists"]
