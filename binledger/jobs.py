@@ -300,12 +300,13 @@ def upload_row_validation(spark: SparkSession, folder: str) -> DataFrame:
     return recs.select("upload_id", "row_number", F.col("reason").isNull().alias("valid"), "reason")
 
 
-def _import_all(spark: SparkSession, folder: str) -> ingest.ImportResult:
-    return ingest.import_uploads(_inv(spark, folder), _upload_records(spark, folder))
+def _import_all(spark: SparkSession, folder: str, blank_bins: str = "single") -> ingest.ImportResult:
+    return ingest.import_uploads(_inv(spark, folder), _upload_records(spark, folder), blank_bins=blank_bins)
 
 
-def import_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    return _import_all(spark, folder).outcomes
+def import_uploads(spark: SparkSession, folder: str, blank_bins: str = "single") -> DataFrame:
+    """Outcome of every upload record, importing all uploads in arrival order."""
+    return _import_all(spark, folder, blank_bins).outcomes
 
 
 def import_upload(spark: SparkSession, folder: str, upload_id: int | None = None) -> DataFrame:
