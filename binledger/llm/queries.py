@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from binledger.llm import licenses, mixing, quality, secrets, token_files, urls
+from binledger.llm import licenses, mixing, near_duplicates, quality, secrets, token_files, toxicity, urls
 from binledger.llm.native import read_table
 from binledger.session import scratch_path
 
@@ -68,3 +68,18 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"),
     )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0, F.lit(False))
+    model = toxicity.learn(docs, read_table(spark, folder, "labels").where(~held_out))
+    return toxicity.judge(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages"
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates and the number of links of every document."""
+    return near_duplicates.find(read_table(spark, folder, "documents"))

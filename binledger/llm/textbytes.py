@@ -63,14 +63,13 @@ def span_hashes(prefix: tuple[np.ndarray, np.ndarray], start: np.ndarray, end: n
     return mixed((sums[end] - sums[start]) * inverse[start])
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of every word of all texts in order, place of each text's first word, with the end appended).
+def word_places(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start of every word, its end, place of each text's first word among them, with the end appended).
 
-    Words stand between white space; ASCII letters count alike in either case.
+    Words stand between white space.
     """
-    data, starts = text_bytes(texts)
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(starts), np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(starts), np.int64)
     inside = ~_SPACE[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
@@ -78,8 +77,18 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     edges = starts[(starts > 0) & (starts < len(data))]
     first[edges] = inside[edges]
     last[edges - 1] = inside[edges - 1]
-    begin, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-    return span_hashes(prefix_hashes(data), begin, end), np.searchsorted(begin, starts)
+    begin = np.flatnonzero(first)
+    return begin, np.flatnonzero(last) + 1, np.searchsorted(begin, starts)
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(hash of every word of all texts in order, place of each text's first word, with the end appended).
+
+    ASCII letters count alike in either case.
+    """
+    data, starts = text_bytes(texts)
+    begin, end, first = word_places(data, starts)
+    return span_hashes(prefix_hashes(data), begin, end), first
 
 
 def shingle_hashes(words: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
