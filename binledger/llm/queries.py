@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from binledger.llm import licenses, mixing, near_duplicates, quality, secrets, token_files, toxicity, urls
+from binledger.llm import decontaminate, licenses, mixing, near_duplicates, quality, repeats, secrets, token_files, toxicity, urls
 from binledger.llm.native import read_table
 from binledger.session import scratch_path
 
@@ -83,3 +83,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates and the number of links of every document."""
     return near_duplicates.find(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in every document."""
+    return decontaminate.find(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without passages that earlier documents hold."""
+    return repeats.remove(read_table(spark, folder, "documents")).drop("kept")

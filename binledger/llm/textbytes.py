@@ -10,12 +10,16 @@ import pyarrow.compute as pc
 
 _RANDOM = np.random.default_rng(20)
 #: A random number for each byte value; A-Z count as a-z.
-_BYTE = _RANDOM.integers(0, 2**64, 256, dtype=np.uint64)
+_EXACT_BYTE = _RANDOM.integers(0, 2**64, 256, dtype=np.uint64)
+_BYTE = _EXACT_BYTE.copy()
 _BYTE[65:91] = _BYTE[97:123]
+SPREAD = np.uint64(0xD6E8FEB86659FD93)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: For words without punctuation: every ASCII character but letters and digits stands between words.
+SIGNS = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", most_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
@@ -31,7 +35,7 @@ def slices(batch: pa.RecordBatch, column: str = "text", most_bytes: int = 4_000_
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(all bytes, where each text starts, with the end appended); a NULL text is empty."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     _, offsets, data = texts.buffers()
     starts = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
@@ -40,7 +44,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def mixed(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit hashes."""
-    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    h = (h ^ (h >> np.uint64(32))) * SPREAD
     return h ^ (h >> np.uint64(32))
 
 
@@ -50,27 +54,32 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def prefix_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sums from which ``span_hashes`` gets the hash of any stretch of bytes."""
+def prefix_hashes(data: np.ndarray, values: np.ndarray = _BYTE) -> tuple[np.ndarray, np.ndarray]:
+    """Sums from which ``span_hashes`` gets the hash of any stretch of bytes, ASCII letters alike in either case."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * _powers(_BASE, len(data)), out=sums[1:])
+    np.cumsum(values[data] * _powers(_BASE, len(data)), out=sums[1:])
     return sums, _powers(_INVERSE, len(data) + 1)
 
 
+def exact_prefix_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As ``prefix_hashes``, with every byte value apart."""
+    return prefix_hashes(data, _EXACT_BYTE)
+
+
 def span_hashes(prefix: tuple[np.ndarray, np.ndarray], start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """64-bit hashes of the stretches [start, end), equal for equal bytes wherever they stand."""
     sums, inverse = prefix
     return mixed((sums[end] - sums[start]) * inverse[start])
 
 
-def word_places(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_places(data: np.ndarray, starts: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(start of every word, its end, place of each text's first word among them, with the end appended).
 
-    Words stand between white space.
+    ``between`` tells for each byte value whether it stands between words; normally white space does.
     """
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(starts), np.int64)
-    inside = ~_SPACE[data]
+    inside = ~between[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
@@ -81,13 +90,13 @@ def word_places(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     return begin, np.flatnonzero(last) + 1, np.searchsorted(begin, starts)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """(hash of every word of all texts in order, place of each text's first word, with the end appended).
 
     ASCII letters count alike in either case.
     """
     data, starts = text_bytes(texts)
-    begin, end, first = word_places(data, starts)
+    begin, end, first = word_places(data, starts, between)
     return span_hashes(prefix_hashes(data), begin, end), first
 
 
