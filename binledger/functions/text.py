@@ -121,16 +121,18 @@ def like_contains(term: str) -> str:
 
     '%' and '_' in the term stay wildcards, and a backslash makes the next
     character literal. Spark refuses a backslash before an ordinary
-    character, so such a pair is reduced to the character itself; a trailing
-    lone backslash matches a backslash.
+    character, so such a pair is reduced to the character itself. The wildcards
+    around the term come first, so a term ending in a lone backslash finds text
+    that ends with the term and a percent sign.
     """
+    pattern = f"%{term}%"
     out = []
     i = 0
-    while i < len(term):
-        ch = term[i]
+    while i < len(pattern):
+        ch = pattern[i]
         if ch == "\\":
-            if i + 1 < len(term):
-                nxt = term[i + 1]
+            if i + 1 < len(pattern):
+                nxt = pattern[i + 1]
                 out.append("\\" + nxt if nxt in "%_\\" else nxt)
                 i += 2
                 continue
@@ -138,7 +140,7 @@ def like_contains(term: str) -> str:
         else:
             out.append(ch)
         i += 1
-    return "%" + "".join(out) + "%"
+    return "".join(out)
 
 
 def display_values(df: DataFrame) -> DataFrame:

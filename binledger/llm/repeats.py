@@ -62,12 +62,19 @@ def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def solved(parts: list[pa.Table]) -> pa.RecordBatch:
         table = pa.concat_tables(parts).combine_chunks()
         data, first = text_bytes(table["around"].chunk(0).cast(pa.large_binary()))
+        doc, start = table["doc"].to_numpy(), table["start"].to_numpy()
+        anchor, prefix = table["anchor"].to_numpy().view(np.uint64) * SPREAD, exact_prefix_hashes(data)
+        # Text around an anchor that an earlier document has in full is covered in full; only first ones need a closer look.
+        _, same = np.unique(span_hashes(prefix, first[:-1], first[1:]) + anchor, return_inverse=True)
+        least = np.full(same.max(initial=-1) + 1, NEVER)
+        np.minimum.at(least, same, doc)
+        whole = np.flatnonzero((doc > least[same]) & (np.diff(first) >= LENGTH))
+        new_text = doc == least[same]
         at = np.arange(max(len(data) - LENGTH + 1, 0))
         row = np.searchsorted(first, at, "right") - 1
-        inside = at + LENGTH <= first[row + 1]
+        inside = (at + LENGTH <= first[row + 1]) & new_text[row]
         at, row = at[inside], row[inside]
-        doc, start = table["doc"].to_numpy(), table["start"].to_numpy()
-        key = span_hashes(exact_prefix_hashes(data), at, at + LENGTH) + table["anchor"].to_numpy().view(np.uint64)[row] * SPREAD
+        key = span_hashes(prefix, at, at + LENGTH) + anchor[row]
         order = np.argsort(key)
         new = np.append(True, key[order][1:] != key[order][:-1])[: len(order)]
         earliest = np.minimum.reduceat(doc[row[order]], np.flatnonzero(new)) if len(order) else doc[:0]
@@ -77,7 +84,10 @@ def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edge = np.append(True, (np.diff(at) != 1) | (np.diff(row) != 0))[: len(at)]
         a, b = np.flatnonzero(edge), np.append(np.flatnonzero(edge)[1:], len(at))[: int(edge.sum())] - 1
         shift = start - first[:-1]
-        return pa.record_batch([pa.array(doc[row[a]]), pa.array(at[a] + shift[row[a]]), pa.array(at[b] + LENGTH + shift[row[a]])], ["doc", "start", "end"])
+        docs = np.concatenate([doc[whole], doc[row[a]]])
+        starts = np.concatenate([start[whole], at[a] + shift[row[a]]])
+        ends = np.concatenate([start[whole] + np.diff(first)[whole], at[b] + LENGTH + shift[row[a]]])
+        return pa.record_batch([pa.array(docs), pa.array(starts), pa.array(ends)], ["doc", "start", "end"])
 
     waiting, size = [], 0
     for unit in units(batches, ["anchor"]):

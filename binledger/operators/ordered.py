@@ -1,30 +1,31 @@
 """Order-dependent operators that never funnel a table through one task.
 
-Dense ids in arrival order, running totals across uploads and "the latest
-earlier value of this bin" are all sequential ideas. A window without
-``partitionBy`` would put the whole table in one task, and a window
-partitioned by bin would put a hot bin (one shuttle bin may be named in a
-third of all requests) in one task. Instead every operator here cuts the
-ordering key into ranges ("buckets") at approximate quantiles:
+Dense ids in arrival order, running totals across uploads and "the latest earlier value of this bin"
+are all sequential ideas. A window without ``partitionBy`` would put the whole table in one task, and a
+window partitioned by bin would put a hot bin (one shuttle bin may be named in a third of all requests)
+in one task. Every operator here works the same way at every size:
 
-1. inside a bucket a partitioned window does the local work;
-2. one small row per bucket (or per key and bucket) is combined across
-   buckets, which is cheap because there are few buckets;
-3. the carried value is added back to every row.
+1. Spark range-partitions the rows on the full sort key and sorts each partition, so text and flags
+   spread like numbers, and a value that many rows share is split by the columns behind it;
+2. the rows are written once with their place, so that later steps agree on it;
+3. one small value per partition (a count, a sum, a maximum) is carried over to the partitions behind.
 
-Only bucket bounds and per-bucket totals reach the driver; both are
-bounded by the number of buckets, not by the data.
+Only those values reach Spark's driver, one for each partition.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from binledger.session import materialize
+
 _EPOCH_TEXT = "1970-01-01 00:00:00"
+#: ``monotonically_increasing_id`` holds the row's number in its partition in so many bits.
+_ROW_BITS = 33
 
 
 def order_value(df: DataFrame, c: str) -> Column:
@@ -40,115 +41,32 @@ def order_value(df: DataFrame, c: str) -> Column:
     return col.cast("long")
 
 
-def default_buckets(df: DataFrame) -> int:
-    """Number of ordering ranges: a few per shuffle partition."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(4, 4 * parts)
-
-
-_LONG_MIN, _LONG_MAX = -(2**63), 2**63 - 1
-
-
-def _clamped(bounds: list[float]) -> list[int]:
-    """Sorted distinct bounds as longs; doubles near the ends of the long range are clamped."""
-    return sorted({min(max(int(b), _LONG_MIN), _LONG_MAX) for b in bounds})
-
-
-def _range_index(bounds: list[int], key: Column) -> tuple[Column, Column]:
-    """(ranges below, is a bound) of ``key`` against sorted distinct ``bounds``."""
-    arr = F.array(*[F.lit(b).cast("long") for b in bounds])
-    below = F.coalesce(F.size(F.filter(arr, lambda x: x < key)), F.lit(0))
-    exact = F.coalesce(F.array_contains(arr, key), F.lit(False)).cast("int")
-    return below, exact
-
+def in_order(df: DataFrame, order_cols: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """``df`` written in ``order_cols`` order, NULL first, with ``_part`` and ``_row``.
 
-# Inputs up to this many rows are ordered in one bucket (one task): the probe
-# that counts them is needed anyway, and a second counting job would cost more
-# than it saves. Larger inputs are split into ranges.
-SMALL_INPUT_ROWS = 100_000
-
-
-def _rangeable(df: DataFrame, c: str) -> bool:
-    """Whether column ``c`` maps to a long for range bucketing (strings do not)."""
-    return isinstance(
-        df.schema[c].dataType,
-        (T.IntegralType, T.DateType, T.TimestampType, T.TimestampNTZType, T.FractionalType),
-    )
-
-
-def _probe(df: DataFrame, cols: list[str], n: int) -> tuple[int, list[int], list[int]]:
-    """Row count and approximate quantile bounds of the leading ordering columns, in one job.
-
-    Only leading columns that map to a long are probed; a string column ends
-    the probed prefix (its rows still sort correctly inside their bucket).
+    ``_part`` never decreases along the order; ``_row`` counts a partition's rows from 0. Without
+    ``partitions``, adaptive execution merges small partitions, so little data costs one task.
     """
-    probs = [i / n for i in range(1, n)]
-    usable = []
-    for c in cols[:2]:
-        if not _rangeable(df, c):
-            break
-        usable.append(c)
-    keys = [order_value(df, c) for c in usable]
-    accuracy = 4 * n * 100
-    aggs = [F.count(F.lit(1)).alias("n")] + [
-        F.percentile_approx(k, probs, accuracy).alias(f"q{i}") for i, k in enumerate(keys)
-    ]
-    row = df.agg(*aggs).first()
-    bounds = [_clamped(row[f"q{i}"] or []) for i in range(len(keys))]
-    while len(bounds) < 2:
-        bounds.append([])
-    return int(row["n"]), bounds[0], bounds[1]
-
-
-def bucket_column(df: DataFrame, order_cols: Sequence[str] | str, buckets: int | None = None) -> Column:
-    """Bucket index of each row's ordering key, from approximate quantiles.
-
-    The bucket never decreases along the order of ``order_cols``, so every row
-    of a bucket orders before every row of a later bucket. Values of the first
-    column that are quantile bounds get a bucket of their own (a value holding
-    more than 1/n of the rows is always such a bound), and rows of such a
-    bucket are split again by quantiles of the second column. So one upload,
-    request or bin holding a third of all rows is still spread over many
-    buckets. Inputs of at most ``SMALL_INPUT_ROWS`` rows get one bucket.
-    """
-    return _bucketing(df, order_cols, buckets)[0]
-
-
-def _bucketing(df: DataFrame, order_cols: Sequence[str] | str, buckets: int | None) -> tuple[Column, bool]:
-    """(bucket column, whether the input is small enough for a single bucket)."""
-    cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
-    n = buckets or default_buckets(df)
-    count, bounds1, bounds2 = _probe(df, cols, n)
-    if buckets is None and count <= SMALL_INPUT_ROWS:
-        return F.lit(0).cast("long"), True
-    if not bounds1:
-        return F.lit(0).cast("long"), count <= SMALL_INPUT_ROWS
-    keys = [order_value(df, c) for c in cols[:2] if _rangeable(df, c)]
-    below1, exact1 = _range_index(bounds1, keys[0])
-    first = (below1 * 2 + exact1).cast("long")
-    if not bounds2:
-        return first, False
-    below2, exact2 = _range_index(bounds2, keys[1])
-    width = 2 * len(bounds2) + 2
-    second = F.when(exact1 == 1, below2 * 2 + exact2).otherwise(F.lit(0))
-    return first * width + second.cast("long"), False
-
-
-def _offsets(counts: list[tuple[int, int]]) -> dict[int, int]:
-    running, out = 0, {}
-    for b, c in sorted(counts):
-        out[b] = running
-        running += c
-    return out
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
+    dealt = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    placed = dealt.sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())
+    return materialize(placed, "ordered").select(
+        *df.columns,
+        F.shiftright("_place", _ROW_BITS).alias("_part"),
+        F.col("_place").bitwiseAND(F.lit(2**_ROW_BITS - 1)).alias("_row"),
+    )
 
 
-def _lookup(values: dict[int, int | None], b: Column, default: int | None) -> Column:
-    """Map a bucket index to a value from a small driver-side table (one entry per bucket)."""
-    if not values:
-        return F.lit(default).cast("long")
-    keys = sorted(values)
-    m = F.create_map(*[x for k in keys for x in (F.lit(k).cast("long"), F.lit(values[k]).cast("long"))])
-    return F.coalesce(F.try_element_at(m, b), F.lit(default).cast("long"))
+def _carried(placed: DataFrame, value: Column, combine: Callable, first: int | None) -> Column:
+    """What ``combine`` makes of ``value``, aggregated per partition, over all earlier partitions."""
+    found = {r["_part"]: r["v"] for r in placed.groupBy("_part").agg(value.alias("v")).collect()}
+    before, so_far = [], first
+    for part in range(max(found, default=0) + 1):
+        before.append(so_far)
+        v = found.get(part)
+        if v is not None:
+            so_far = v if so_far is None else combine(so_far, v)
+    return F.get(F.array(*map(F.lit, before)).cast("array<bigint>"), F.col("_part").cast("int"))
 
 
 def assign_dense_ids(
@@ -156,25 +74,16 @@ def assign_dense_ids(
     order_cols: Sequence[str],
     id_col: str,
     start: int,
-    buckets: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``id_col`` = ``start`` + 1-based position in ``order_cols`` order.
 
     ``order_cols`` must order rows totally so that ids are reproducible when
     a lost task is recomputed.
     """
-    b, single = _bucketing(df, order_cols, buckets)
-    tagged = df.withColumn("_bucket", b)
-    if single:
-        offsets = {0: 0}
-    else:
-        counts = [(r["_bucket"], r["count"]) for r in tagged.groupBy("_bucket").count().collect()]
-        offsets = _offsets(counts)
-    w = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-    return tagged.withColumn(
-        id_col,
-        F.lit(start).cast("long") + _lookup(offsets, F.col("_bucket"), 0) + F.row_number().over(w),
-    ).drop("_bucket")
+    placed = in_order(df, order_cols, partitions)
+    before = _carried(placed, F.count(F.lit(1)), int.__add__, start)
+    return placed.withColumn(id_col, before + F.col("_row") + 1).drop("_part", "_row")
 
 
 def exclusive_prefix(
@@ -183,7 +92,7 @@ def exclusive_prefix(
     value_col: str,
     out_col: str,
     how: str,
-    buckets: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the sum or max of ``value_col`` over all earlier rows.
 
@@ -192,38 +101,14 @@ def exclusive_prefix(
     """
     if how not in ("sum", "max"):
         raise ValueError(how)
-    agg = F.sum if how == "sum" else F.max
-    b, single = _bucketing(df, order_cols, buckets)
-    tagged = df.withColumn("_bucket", b)
-    if single:
-        totals = {0: None}
-    else:
-        totals = {
-            r["_bucket"]: r["_v"]
-            for r in tagged.groupBy("_bucket").agg(agg(value_col).alias("_v")).collect()
-        }
-    carry: dict[int, int | None] = {}
-    running: int | None = 0 if how == "sum" else None
-    for bucket in sorted(totals):
-        carry[bucket] = running
-        v = totals[bucket]
-        if v is not None:
-            if how == "sum":
-                running = (running or 0) + v
-            else:
-                running = v if running is None else max(running, v)
-    w = (
-        Window.partitionBy("_bucket")
-        .orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    local = agg(value_col).over(w)
-    carried = _lookup(carry, F.col("_bucket"), 0 if how == "sum" else None)
+    placed = in_order(df, order_cols, partitions)
+    earlier = Window.partitionBy("_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
     if how == "sum":
-        combined = carried + F.coalesce(local, F.lit(0))
+        carried = _carried(placed, F.sum(value_col), int.__add__, 0)
+        combined = carried + F.coalesce(F.sum(value_col).over(earlier), F.lit(0))
     else:
-        combined = F.greatest(carried, local)
-    return tagged.withColumn(out_col, combined).drop("_bucket")
+        combined = F.greatest(_carried(placed, F.max(value_col), max, None), F.max(value_col).over(earlier))
+    return placed.withColumn(out_col, combined).drop("_part", "_row")
 
 
 def last_before(
@@ -232,36 +117,24 @@ def last_before(
     order_cols: Sequence[str],
     value_col: str,
     out_col: str,
-    buckets: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the non-null ``value_col`` of the latest earlier row of the same key.
 
-    Rows of one key are split over ordering buckets, so a hot key is spread
-    over many tasks; only one summary row per key and bucket crosses buckets.
+    Rows of one key are split over ordering partitions, so a hot key is spread
+    over many tasks; only one summary row per key and partition crosses them.
     ``order_cols`` must order the rows of a key totally.
     """
-    b = bucket_column(df, order_cols, buckets)
-    tagged = df.withColumn("_bucket", b)
-    order_struct = F.struct(*[F.col(c) for c in order_cols])
-    local_w = (
-        Window.partitionBy(*key_cols, "_bucket")
-        .orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    with_local = tagged.withColumn("_local", F.last(value_col, ignorenulls=True).over(local_w))
-    summary = tagged.groupBy(*key_cols, "_bucket").agg(
-        F.max_by(F.col(value_col), F.when(F.col(value_col).isNotNull(), order_struct)).alias("_last")
-    )
-    carry_w = (
-        Window.partitionBy(*key_cols)
-        .orderBy("_bucket")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carry = summary.select(
-        *key_cols, "_bucket", F.last("_last", ignorenulls=True).over(carry_w).alias("_carry")
+    placed = in_order(df, order_cols, partitions)
+    earlier = Window.partitionBy(*key_cols, "_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    with_local = placed.withColumn("_local", F.last(value_col, ignorenulls=True).over(earlier))
+    summary = placed.groupBy(*key_cols, "_part").agg(
+        F.max_by(F.col(value_col), F.when(F.col(value_col).isNotNull(), F.col("_row"))).alias("_last")
     )
+    parts_before = Window.partitionBy(*key_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*key_cols, "_part", F.last("_last", ignorenulls=True).over(parts_before).alias("_carry"))
     return (
-        with_local.join(carry, [*key_cols, "_bucket"], "left")
-        .withColumn(out_col, F.coalesce(F.col("_local"), F.col("_carry")))
-        .drop("_bucket", "_local", "_carry")
+        with_local.join(carry, [*key_cols, "_part"], "left")
+        .withColumn(out_col, F.coalesce("_local", "_carry"))
+        .drop("_part", "_row", "_local", "_carry")
     )

@@ -367,8 +367,8 @@ def create_bins(inv: Inventory, requests: DataFrame, as_of: str) -> Change:
 def _parse_form_date(c: F.Column) -> tuple[F.Column, F.Column]:
     """(blank, parsed) for a form date written yyyy-mm-dd or mm/dd/yyyy."""
     s = clean_text(c)
-    iso = F.when(s.rlike(r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"), F.try_to_date(s, "yyyy-M-d"))
-    us = F.when(s.rlike(r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"), F.try_to_date(s, "M/d/yyyy"))
+    iso = F.when(s.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(s, "yyyy-MM-dd"))
+    us = F.when(s.rlike(r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.try_to_date(s, "MM/dd/yyyy"))
     return s == "", F.coalesce(iso, us)
 
 

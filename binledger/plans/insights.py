@@ -125,7 +125,8 @@ def stale_active_bins(inv: Inventory, days: int = 180) -> DataFrame:
     """Active lots whose latest ledger row is more than ``days`` days older than
     the ledger's last transaction: candidates for a shelf check.
 
-    Lots without any ledger row count from their ``date_added``.
+    Lots without any ledger row count from their ``date_added``. An empty ledger
+    has no last transaction to compare with, so no lot is stale then.
     ``days_idle`` is measured in whole calendar days.
     """
     last = (
@@ -133,12 +134,10 @@ def stale_active_bins(inv: Inventory, days: int = 180) -> DataFrame:
         .agg(F.max("transaction_datetime").alias("last_activity"))
     )
     end = inv.ledger.agg(F.max(F.to_date("transaction_datetime")).alias("d")).first()["d"]
-    if end is None:
-        return inv.lots.select("inventory_lot_id").where(F.lit(False))
     active = inv.lots.where(F.col("status") == ACTIVE)
     j = active.join(last, active["inventory_lot_id"] == last["_lot"], "left")
     seen = F.coalesce(F.col("last_activity"), F.col("date_added"))
-    idle = F.datediff(F.lit(end), F.to_date(seen))
+    idle = F.datediff(F.lit(end).cast("date"), F.to_date(seen))
     return j.select(
         "inventory_lot_id",
         "bin_number",

@@ -43,7 +43,9 @@ _OUT = ["table_name", "rule", "row_id", "row_hash"]
 
 
 def _hashed(df: DataFrame) -> DataFrame:
-    return df.withColumn("_row_hash", F.xxhash64(*[F.col(c) for c in df.columns]))
+    # xxhash64 skips NULLs, so their places are hashed too.
+    nulls = [F.col(c).isNull() for c in df.columns]
+    return df.withColumn("_row_hash", F.xxhash64(*[F.col(c) for c in df.columns], *nulls))
 
 
 def _violations(df: DataFrame, table: str, rule: F.Column) -> DataFrame:
@@ -56,10 +58,15 @@ def _violations(df: DataFrame, table: str, rule: F.Column) -> DataFrame:
     )
 
 
-def _row_rules(table: str, df: DataFrame) -> list[F.Column]:
-    """Rules a single row can break: required columns and value checks."""
+def _required(table: str, df: DataFrame) -> list[F.Column]:
+    """The rules of required columns."""
     required = [c for c in df.columns if c not in NULLABLE_COLUMNS[table]]
-    rules = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in required]
+    return [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in required]
+
+
+def _domains(table: str, df: DataFrame) -> list[F.Column]:
+    """The value rules of a table; only lots and the ledger have some."""
+    rules = []
     if table == "inventory_lots":
         rules.append(F.when(F.col("quantity_on_hand") < 0, F.lit("check:quantity_on_hand")))
         rules.append(
@@ -73,22 +80,25 @@ def _row_rules(table: str, df: DataFrame) -> list[F.Column]:
     return rules
 
 
-def row_rule_violations(inv: Inventory) -> DataFrame:
-    """Not-null and value-rule violations: one scan per table."""
+def row_rule_violations(inv: Inventory, families: tuple = (_required, _domains)) -> DataFrame:
+    """Violations of the rules that a single row can break: one scan per table that has such rules."""
     parts = []
     for table, df in inv.named().items():
-        rules = F.array_compact(F.array(*_row_rules(table, df)))
+        own = [rule for family in families for rule in family(table, df)]
+        if not own:
+            continue
+        rules = F.array_compact(F.array(*own))
         hit = _hashed(df).withColumn("_rules", rules).where(F.size("_rules") > 0)
         parts.append(_violations(hit, table, F.explode("_rules")))
     return reduce(DataFrame.unionByName, parts)
 
 
 def not_null_violations(inv: Inventory) -> DataFrame:
-    return row_rule_violations(inv).where(F.col("rule").startswith("not_null:"))
+    return row_rule_violations(inv, (_required,))
 
 
 def domain_violations(inv: Inventory) -> DataFrame:
-    return row_rule_violations(inv).where(F.col("rule").startswith("check:"))
+    return row_rule_violations(inv, (_domains,))
 
 
 def unique_violations(inv: Inventory) -> DataFrame:

@@ -255,7 +255,8 @@ def most_moved_bins(ledger: DataFrame, lots: DataFrame, k: int = 100) -> DataFra
         .agg(F.count(F.lit(1)).alias("move_count"))
     )
     top = moves.orderBy(F.col("move_count").desc(), F.col("inventory_lot_id").asc()).limit(k)
-    names = lots.select(F.col("inventory_lot_id").alias("_lot"), "bin_number").dropDuplicates(["_lot"])
+    named = F.broadcast(top.select(F.col("inventory_lot_id").alias("_lot")))  # k rows
+    names = lots.select(F.col("inventory_lot_id").alias("_lot"), "bin_number").join(named, "_lot", "left_semi").dropDuplicates(["_lot"])
     w = Window.orderBy(F.col("move_count").desc(), F.col("inventory_lot_id").asc())
     return (
         top.join(names, top["inventory_lot_id"] == names["_lot"], "left")

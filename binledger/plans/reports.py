@@ -28,8 +28,6 @@ from binledger.sources.tables import Inventory
 ZONE_CAPACITY = 35
 # Rows kept by the transaction history report.
 HISTORY_LIMIT = 100
-# Most candidate ledger rows fetched for the history before it resolves the whole ledger.
-MAX_HISTORY_CANDIDATES = 100_000
 
 
 def active_lots(lots: DataFrame) -> DataFrame:
@@ -373,50 +371,19 @@ def _resolve_ledger_rows(inv: Inventory, ledger: DataFrame) -> DataFrame:
 def transaction_history(inv: Inventory, limit: int = HISTORY_LIMIT) -> DataFrame:
     """The newest ``limit`` resolved ledger rows, newest first, NULL text shown as ''.
 
-    Only ledger rows whose lot and category exist are shown, so the newest
-    rows cannot simply be cut before resolving them. The newest ``k`` ledger
-    rows are taken first (a per-task top-k, never a sort of the ledger), and
-    only those are resolved; their lot ids, at most ``k``, are pushed into the
-    lots scan as a filter. If fewer than ``limit`` resolve, ``k`` grows
-    fourfold and the step repeats, until the ledger is exhausted; past
-    ``MAX_HISTORY_CANDIDATES`` the whole ledger is resolved with shuffle joins.
-    At most ``k`` candidate rows and ``limit`` result rows pass through the
-    driver.
+    Only ledger rows whose lot and category exist are shown. The newest ones are
+    chosen from three narrow columns; names and notes are fetched for these alone.
     """
     order = [F.col("transaction_datetime").desc(), F.col("transaction_id").desc()]
-    spark = inv.lots.sparkSession
-    k = max(2 * limit, 64)
-    while k <= MAX_HISTORY_CANDIDATES:
-        rows = inv.ledger.orderBy(*order).limit(k).collect()
-        ids = sorted({r["inventory_lot_id"] for r in rows if r["inventory_lot_id"] is not None})
-        cand = spark.createDataFrame(rows, inv.ledger.schema).dropDuplicates(["transaction_id"])
-        narrowed = inv.replace(lots=inv.lots.where(F.col("inventory_lot_id").isin(ids)))
-        resolved = _resolve_ledger_rows(narrowed, cand).collect()
-        if len(rows) < k or len(resolved) >= limit:
-            newest = sorted(
-                resolved, key=lambda r: (r["transaction_datetime"], r["transaction_id"]), reverse=True
-            )[:limit]
-            out = [
-                (
-                    i + 1,
-                    r["transaction_id"],
-                    r["transaction_datetime"],
-                    r["transaction_type"],
-                    r["bin_number"],
-                    r["category_name"],
-                    r["from_location"] or "",
-                    r["to_location"] or "",
-                    r["reason_note"] or "",
-                )
-                for i, r in enumerate(newest)
-            ]
-            return spark.createDataFrame(out, _HISTORY_SCHEMA)
-        k *= 4
-    # Too few of the newest rows resolve: resolve the whole ledger with shuffle joins.
-    top = ledger_details(inv).orderBy(*order).limit(limit)
-    w = Window.orderBy(*order)
+    known = inv.lots.join(inv.categories.select("category_id"), "category_id", "left_semi").select("inventory_lot_id")
+    newest = (
+        inv.ledger.select("transaction_id", "transaction_datetime", "inventory_lot_id")
+        .join(known, "inventory_lot_id", "left_semi").distinct().orderBy(*order).limit(limit)
+    )
+    chosen = inv.ledger.join(F.broadcast(newest.select("transaction_id")), "transaction_id", "left_semi")  # limit rows
+    top = ledger_details(inv.replace(ledger=chosen)).orderBy(*order).limit(limit)
     return top.select(
-        F.row_number().over(w).cast("int").alias("position"),
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
         "transaction_id",
         "transaction_datetime",
         "transaction_type",
@@ -428,12 +395,6 @@ def transaction_history(inv: Inventory, limit: int = HISTORY_LIMIT) -> DataFrame
     )
 
 
-_HISTORY_SCHEMA = (
-    "position int, transaction_id bigint, transaction_datetime timestamp_ntz, transaction_type string, "
-    "bin_number string, category_name string, from_location string, to_location string, reason_note string"
-)
-
-
 # Reports offered on the reports page, with their titles.
 REPORT_TITLES = {
     "inventory_by_category": "Active Bins by Category",
@@ -486,7 +447,8 @@ def run_report(inv: Inventory, report_type: str) -> tuple[str, DataFrame]:
     df = builders[report_type](inv)
     order = _REPORT_ORDER.get(report_type)
     if order:
-        df = df.orderBy(*[F.col(c).asc_nulls_last() for c in order])
+        # A NULL zone is shown as '' and comes last.
+        df = df.orderBy(*[(F.nullif(F.col(c), F.lit("")) if c == "warehouse_zone" else F.col(c)).asc_nulls_last() for c in order])
     else:
         df = df.orderBy("position")
     return REPORT_TITLES[report_type], df.select(*_REPORT_COLUMNS[report_type])

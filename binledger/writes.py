@@ -75,4 +75,4 @@ def merge_ledger(spark: SparkSession, stored: str, increment: str, target: str)
     """Merge a delivered ledger extract (a Parquet path) into the stored ledger table."""
     inc = spark.read.parquet(increment).select(*read_table(spark, stored, "inventory_transactions").columns)
     merged = ledger.merge_increment(read_table(spark, stored, "inventory_transactions"), inc)
-    write_tables({"inventory_transactions": merged.orderBy(F.col("transaction_id"))}, target)
+    write_tables({"inventory_transactions": merged}, target)

@@ -27,7 +27,7 @@ def test_every_expected_sql_names_a_job():
     assert all(hasattr(jobs, n) for n in NAMES)
 
 
-def test_history_falls_back_when_newest_rows_do_not_resolve(spark, sf001, monkeypatch):
+def test_history_shows_older_rows_when_newest_ones_do_not_resolve(spark, sf001):
     from binledger.plans import reports
     from binledger.sources.tables import load_inventory
 
@@ -35,7 +35,6 @@ def test_history_falls_back_when_newest_rows_do_not_resolve(spark, sf001, monkey
     want = [tuple(r) for r in reports.transaction_history(inv).collect()]
     # Only lots with small ids exist, so most of the newest rows do not resolve.
     narrowed = inv.replace(lots=inv.lots.where("inventory_lot_id < 200"))
-    monkeypatch.setattr(reports, "MAX_HISTORY_CANDIDATES", 300)
     got = [tuple(r) for r in reports.transaction_history(narrowed).collect()]
     full = reports.ledger_details(narrowed).orderBy("transaction_datetime", "transaction_id", ascending=False).limit(100)
     assert [r[1] for r in got] == [r.transaction_id for r in full.collect()]

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from binledger.operators.ordered import assign_dense_ids, exclusive_prefix, last_before
+from binledger.operators.ordered import assign_dense_ids, exclusive_prefix, in_order, last_before
 
 
 def _rows(n=3000, seed=7):
@@ -24,7 +24,7 @@ def _rows(n=3000, seed=7):
 def test_assign_dense_ids_is_a_total_order_rank(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "id long, k long, o long, v long")
-    got = {r.id: r.rid for r in assign_dense_ids(df, ["o", "id"], "rid", 100, buckets=16).collect()}
+    got = {r.id: r.rid for r in assign_dense_ids(df, ["o", "id"], "rid", 100, partitions=16).collect()}
     want = {row[0]: 101 + i for i, row in enumerate(sorted(rows, key=lambda r: (r[2], r[0])))}
     assert got == want
 
@@ -32,8 +32,8 @@ def test_assign_dense_ids_is_a_total_order_rank(spark):
 def test_exclusive_prefix_sum_and_max(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "id long, k long, o long, v long")
-    out = exclusive_prefix(df, ["o", "id"], "v", "s", "sum", buckets=8)
-    out = exclusive_prefix(out, ["o", "id"], "v", "m", "max", buckets=8)
+    out = exclusive_prefix(df, ["o", "id"], "v", "s", "sum", partitions=8)
+    out = exclusive_prefix(out, ["o", "id"], "v", "m", "max", partitions=8)
     got = {r.id: (r.s, r.m) for r in out.collect()}
     running, best, want = 0, None, {}
     for row in sorted(rows, key=lambda r: (r[2], r[0])):
@@ -47,7 +47,7 @@ def test_exclusive_prefix_sum_and_max(spark):
 def test_last_before_per_key(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "id long, k long, o long, v long")
-    got = {r.id: r.prev for r in last_before(df, ["k"], ["o", "id"], "v", "prev", buckets=12).collect()}
+    got = {r.id: r.prev for r in last_before(df, ["k"], ["o", "id"], "v", "prev", partitions=12).collect()}
     want, last = {}, {}
     for row in sorted(rows, key=lambda r: (r[2], r[0])):
         want[row[0]] = last.get(row[1])
@@ -56,12 +56,9 @@ def test_last_before_per_key(spark):
     assert got == want
 
 
-def test_no_unpartitioned_window_in_hot_paths(spark, sf001, monkeypatch):
+def test_no_unpartitioned_window_in_hot_paths(spark, sf001):
     from binledger import jobs
-    from binledger.operators import ordered
 
-    # Plan as for inputs above the single-bucket bound.
-    monkeypatch.setattr(ordered, "SMALL_INPUT_ROWS", 0)
     for name in ("apply_bin_commands", "bin_location_dwell", "inventory_list"):
         plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         # A window or exchange with a single partition would put the whole table in one task.
@@ -69,17 +66,15 @@ def test_no_unpartitioned_window_in_hot_paths(spark, sf001, monkeypatch):
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
-def test_a_hot_first_column_value_is_split_over_buckets(spark):
-    from binledger.operators.ordered import bucket_column
-
+def test_a_hot_first_column_value_is_split_over_partitions(spark):
     rnd = random.Random(11)
     # One request holds a third of all rows; ids within it are unique.
     rows = [(i, 7 if rnd.random() < 0.34 else rnd.randint(1, 500), rnd.randint(1, 10**6)) for i in range(4000)]
     df = spark.createDataFrame(rows, "id long, request long, lot long")
-    tagged = df.withColumn("b", bucket_column(df, ["request", "lot"], buckets=16))
-    hot_buckets = tagged.where("request = 7").select("b").distinct().count()
-    assert hot_buckets >= 8
-    got = {r.id: r.rid for r in assign_dense_ids(df, ["request", "lot", "id"], "rid", 0, buckets=16).collect()}
+    placed = in_order(df, ["request", "lot"], partitions=32)
+    hot_parts = placed.where("request = 7").select("_part").distinct().count()
+    assert hot_parts >= 8
+    got = {r.id: r.rid for r in assign_dense_ids(df, ["request", "lot", "id"], "rid", 0, partitions=16).collect()}
     want = {row[0]: i + 1 for i, row in enumerate(sorted(rows, key=lambda r: (r[1], r[2], r[0])))}
     assert got == want
 
@@ -88,23 +83,34 @@ def test_keys_at_the_ends_of_the_long_range(spark):
     big = 2**63 - 1
     rows = [(i, big if i % 3 == 0 else i) for i in range(300)]
     df = spark.createDataFrame(rows, "id long, k long")
-    got = {r.id: r.rid for r in assign_dense_ids(df, ["k", "id"], "rid", 0, buckets=8).collect()}
+    got = {r.id: r.rid for r in assign_dense_ids(df, ["k", "id"], "rid", 0, partitions=8).collect()}
     want = {row[0]: i + 1 for i, row in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
     assert got == want
 
 
-def test_small_and_large_input_paths_agree(spark, monkeypatch):
-    from binledger.operators import ordered
+def test_text_and_flags_spread_over_partitions(spark):
+    rows = [(i, i % 5 == 0, f"B{i * 7919 % 5000:06d}") for i in range(5000)]
+    df = spark.createDataFrame(rows, "id long, late boolean, bin string")
+    assert in_order(df, ["late", "bin", "id"], partitions=16).select("_part").distinct().count() >= 12
+    got = {r.id: r.rid for r in assign_dense_ids(df, ["late", "bin", "id"], "rid", 0, partitions=16).collect()}
+    assert got == {row[0]: i + 1 for i, row in enumerate(sorted(rows, key=lambda r: (r[1], r[2], r[0])))}
+
 
+def test_the_number_of_partitions_changes_nothing(spark):
     rows = _rows(2000, seed=3)
     df = spark.createDataFrame(rows, "id long, k long, o long, v long")
 
-    def run():
-        out = assign_dense_ids(df, ["o", "id"], "rid", 0)
-        out = exclusive_prefix(out, ["o", "id"], "v", "s", "sum")
-        out = last_before(out, ["k"], ["o", "id"], "v", "prev")
+    def run(n):
+        out = assign_dense_ids(df, ["o", "id"], "rid", 0, n)
+        out = exclusive_prefix(out, ["o", "id"], "v", "s", "sum", n)
+        out = last_before(out, ["k"], ["o", "id"], "v", "prev", n)
         return sorted(tuple(r) for r in out.collect())
 
-    small = run()
-    monkeypatch.setattr(ordered, "SMALL_INPUT_ROWS", 0)
-    assert run() == small
+    assert run(None) == run(40)
+
+
+def test_an_empty_table_stays_empty(spark):
+    df = spark.createDataFrame([], "id long, k long, v long")
+    assert assign_dense_ids(df, ["id"], "rid", 5).count() == 0
+    assert exclusive_prefix(df, ["id"], "v", "s", "max").count() == 0
+    assert last_before(df, ["k"], ["id"], "v", "prev").count() == 0
