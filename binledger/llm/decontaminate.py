@@ -72,7 +72,7 @@ def build_index(texts: list[str]) -> dict[str, np.ndarray]:
     term, item = np.divmod(pairs, len(texts))
     df = np.bincount(term, minlength=len(terms))
     idf = np.log1p((len(texts) - df + 0.5) / (df + 0.5))
-    weight = idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * length[item] / max(length.mean(), 1)))
+    weight = idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * length[item] / max(length.sum() / max(len(texts), 1), 1)))
     weight /= np.bincount(item, weight, len(texts))[item]
     blocks = -(-len(texts) // BLOCK_ITEMS)
     in_block, at = np.unique(term * blocks + item // BLOCK_ITEMS, return_inverse=True)

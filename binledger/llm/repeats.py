@@ -57,7 +57,7 @@ def anchors(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches (doc, start, end) of the text around anchors that an earlier document holds."""
+    """Stretches (doc, version, start, end) of the text around anchors that an earlier document holds."""
 
     def solved(parts: list[pa.Table]) -> pa.RecordBatch:
         table = pa.concat_tables(parts).combine_chunks()
@@ -84,10 +84,10 @@ def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edge = np.append(True, (np.diff(at) != 1) | (np.diff(row) != 0))[: len(at)]
         a, b = np.flatnonzero(edge), np.append(np.flatnonzero(edge)[1:], len(at))[: int(edge.sum())] - 1
         shift = start - first[:-1]
-        docs = np.concatenate([doc[whole], doc[row[a]]])
+        owner = np.concatenate([whole, row[a]])
         starts = np.concatenate([start[whole], at[a] + shift[row[a]]])
         ends = np.concatenate([start[whole] + np.diff(first)[whole], at[b] + LENGTH + shift[row[a]]])
-        return pa.record_batch([pa.array(docs), pa.array(starts), pa.array(ends)], ["doc", "start", "end"])
+        return pa.record_batch([pa.array(doc[owner]), pa.array(table["version"].to_numpy()[owner]), pa.array(starts), pa.array(ends)], ["doc", "version", "start", "end"])
 
     waiting, size = [], 0
     for unit in units(batches, ["anchor"]):
@@ -100,9 +100,17 @@ def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield solved(waiting)
 
 
+def _named(docs: DataFrame) -> DataFrame:
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(NEVER))
+    return docs.select("doc_id", "text", doc.alias("doc"), F.xxhash64("text").alias("version"))
+
+
 def find(docs: DataFrame) -> DataFrame:
-    """Rows (doc, start, end): stretches of bytes to remove, which may overlap. ``doc`` is the doc_id, NULL as ``NEVER``."""
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NEVER)).alias("doc"), F.xxhash64("text").alias("version"), "text")
+    """Rows (doc, version, start, end): stretches of bytes to remove, which may overlap.
+
+    ``doc`` is the doc_id, NULL as ``NEVER``; ``version`` tells texts with the same id apart.
+    """
+    texts = _named(docs).drop("doc_id")
 
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,16 +140,16 @@ def find(docs: DataFrame) -> DataFrame:
                 raw = data.tobytes()
                 around = [raw[i:j] for i, j in zip(a.tolist(), b.tolist(), strict=True)]
                 yield pa.record_batch(
-                    [pa.array(hashes.view(np.int64)), part["doc"].take(pa.array(row)), pa.array(a - first[row]), pa.array(around, pa.binary())], ["anchor", "doc", "start", "around"]
+                    [pa.array(hashes.view(np.int64)), part["doc"].take(pa.array(row)), part["version"].take(pa.array(row)), pa.array(a - first[row]), pa.array(around, pa.binary())], ["anchor", "doc", "version", "start", "around"]
                 )
 
-    around = texts.join(by_text, ["doc", "version"]).mapInArrow(surroundings, "anchor bigint, doc bigint, start bigint, around binary")
-    return around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_covered, "doc bigint, start bigint, end bigint")
+    around = texts.join(by_text, ["doc", "version"]).mapInArrow(surroundings, "anchor bigint, doc bigint, version bigint, start bigint, around binary")
+    return around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_covered, "doc bigint, version bigint, start bigint, end bigint")
 
 
 def remove(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, kept (the remaining bytes), n_bytes, n_removed, n_spans and kept_sha256."""
-    spans = materialize(find(docs).groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")), "repeats")
+    spans = materialize(find(docs).groupBy("doc", "version").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")), "repeats")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,6 +171,6 @@ def remove(docs: DataFrame) -> DataFrame:
                 columns = [pa.array([r[k] for r in rows], t) for k, t in enumerate(types)]
                 yield pa.record_batch([part["doc_id"], *columns], ["doc_id", "kept", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    joined = docs.select("doc_id", "text").join(spans, F.coalesce(F.col("doc_id").cast("long"), F.lit(NEVER)) == F.col("doc"), "left")
+    joined = _named(docs).join(spans, ["doc", "version"], "left")
     out = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
     return joined.select("doc_id", "text", "spans").mapInArrow(cut, out)
