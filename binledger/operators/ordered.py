@@ -42,31 +42,31 @@ def order_value(df: DataFrame, c: str) -> Column:
 
 
 def in_order(df: DataFrame, order_cols: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """``df`` written in ``order_cols`` order, NULL first, with ``_part`` and ``_row``.
+    """``df`` written in ``order_cols`` order, NULL first, with ``_order_part`` and ``_order_row``.
 
-    ``_part`` never decreases along the order; ``_row`` counts a partition's rows from 0. Without
+    ``_order_part`` never decreases along the order; ``_order_row`` counts a partition's rows from 0. Without
     ``partitions``, adaptive execution merges small partitions, so little data costs one task.
     """
     order = [F.col(c).asc_nulls_first() for c in order_cols]
     dealt = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
-    placed = dealt.sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())
+    placed = dealt.sortWithinPartitions(*order).withColumn("_order_place", F.monotonically_increasing_id())
     return materialize(placed, "ordered").select(
         *df.columns,
-        F.shiftright("_place", _ROW_BITS).alias("_part"),
-        F.col("_place").bitwiseAND(F.lit(2**_ROW_BITS - 1)).alias("_row"),
+        F.shiftright("_order_place", _ROW_BITS).alias("_order_part"),
+        F.col("_order_place").bitwiseAND(F.lit(2**_ROW_BITS - 1)).alias("_order_row"),
     )
 
 
 def _carried(placed: DataFrame, value: Column, combine: Callable, first: int | None) -> Column:
     """What ``combine`` makes of ``value``, aggregated per partition, over all earlier partitions."""
-    found = {r["_part"]: r["v"] for r in placed.groupBy("_part").agg(value.alias("v")).collect()}
+    found = {r["_order_part"]: r["v"] for r in placed.groupBy("_order_part").agg(value.alias("v")).collect()}
     before, so_far = [], first
     for part in range(max(found, default=0) + 1):
         before.append(so_far)
         v = found.get(part)
         if v is not None:
             so_far = v if so_far is None else combine(so_far, v)
-    return F.get(F.array(*map(F.lit, before)).cast("array<bigint>"), F.col("_part").cast("int"))
+    return F.get(F.array(*map(F.lit, before)).cast("array<bigint>"), F.col("_order_part").cast("int"))
 
 
 def assign_dense_ids(
@@ -83,7 +83,7 @@ def assign_dense_ids(
     """
     placed = in_order(df, order_cols, partitions)
     before = _carried(placed, F.count(F.lit(1)), int.__add__, start)
-    return placed.withColumn(id_col, before + F.col("_row") + 1).drop("_part", "_row")
+    return placed.withColumn(id_col, before + F.col("_order_row") + 1).drop("_order_part", "_order_row")
 
 
 def exclusive_prefix(
@@ -102,13 +102,13 @@ def exclusive_prefix(
     if how not in ("sum", "max"):
         raise ValueError(how)
     placed = in_order(df, order_cols, partitions)
-    earlier = Window.partitionBy("_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("_order_part").orderBy("_order_row").rowsBetween(Window.unboundedPreceding, -1)
     if how == "sum":
         carried = _carried(placed, F.sum(value_col), int.__add__, 0)
         combined = carried + F.coalesce(F.sum(value_col).over(earlier), F.lit(0))
     else:
         combined = F.greatest(_carried(placed, F.max(value_col), max, None), F.max(value_col).over(earlier))
-    return placed.withColumn(out_col, combined).drop("_part", "_row")
+    return placed.withColumn(out_col, combined).drop("_order_part", "_order_row")
 
 
 def last_before(
@@ -126,15 +126,15 @@ def last_before(
     ``order_cols`` must order the rows of a key totally.
     """
     placed = in_order(df, order_cols, partitions)
-    earlier = Window.partitionBy(*key_cols, "_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*key_cols, "_order_part").orderBy("_order_row").rowsBetween(Window.unboundedPreceding, -1)
     with_local = placed.withColumn("_local", F.last(value_col, ignorenulls=True).over(earlier))
-    summary = placed.groupBy(*key_cols, "_part").agg(
-        F.max_by(F.col(value_col), F.when(F.col(value_col).isNotNull(), F.col("_row"))).alias("_last")
+    summary = placed.groupBy(*key_cols, "_order_part").agg(
+        F.max_by(F.col(value_col), F.when(F.col(value_col).isNotNull(), F.col("_order_row"))).alias("_last")
     )
-    parts_before = Window.partitionBy(*key_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*key_cols, "_part", F.last("_last", ignorenulls=True).over(parts_before).alias("_carry"))
+    parts_before = Window.partitionBy(*key_cols).orderBy("_order_part").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*key_cols, "_order_part", F.last("_last", ignorenulls=True).over(parts_before).alias("_carry"))
     return (
-        with_local.join(carry, [*key_cols, "_part"], "left")
+        with_local.join(carry, [*key_cols, "_order_part"], "left")
         .withColumn(out_col, F.coalesce("_local", "_carry"))
-        .drop("_part", "_row", "_local", "_carry")
+        .drop("_order_part", "_order_row", "_local", "_carry")
     )

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from binledger.operators.ordered import assign_dense_ids
 from binledger.plans import commands, ingest, ledger, reports
-from binledger.session import materialize
+from binledger.session import materialize, scratch_path
 from binledger.sources import csv_files
 from binledger.sources.tables import Inventory, table_schema
 
@@ -303,7 +303,7 @@ def _import_files_batch(files: DataFrame, batch_id: int, inv: Inventory, state:
     """Import one batch of received files against the tables left by earlier batches."""
     s = files.sparkSession
     current = current_import_tables(s, state, inv, batch_id)
-    records, rejected = csv_files.read_upload_files(files, f"{state}/staged/batch={batch_id}")
+    records, rejected = csv_files.read_upload_files(files, scratch_path(s, "staged-csv"))  # a repeated batch stages anew
     start = _progress(s, state, batch_id, start_max)
     result = ingest.import_uploads(current, ingest.file_records(records, files), ledger_start=start)
     _write(result.new_ledger_rows, f"{state}/ledger/batch={batch_id}")

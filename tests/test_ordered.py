@@ -72,7 +72,7 @@ def test_a_hot_first_column_value_is_split_over_partitions(spark):
     rows = [(i, 7 if rnd.random() < 0.34 else rnd.randint(1, 500), rnd.randint(1, 10**6)) for i in range(4000)]
     df = spark.createDataFrame(rows, "id long, request long, lot long")
     placed = in_order(df, ["request", "lot"], partitions=32)
-    hot_parts = placed.where("request = 7").select("_part").distinct().count()
+    hot_parts = placed.where("request = 7").select("_order_part").distinct().count()
     assert hot_parts >= 8
     got = {r.id: r.rid for r in assign_dense_ids(df, ["request", "lot", "id"], "rid", 0, partitions=16).collect()}
     want = {row[0]: i + 1 for i, row in enumerate(sorted(rows, key=lambda r: (r[1], r[2], r[0])))}
@@ -91,7 +91,7 @@ def test_keys_at_the_ends_of_the_long_range(spark):
 def test_text_and_flags_spread_over_partitions(spark):
     rows = [(i, i % 5 == 0, f"B{i * 7919 % 5000:06d}") for i in range(5000)]
     df = spark.createDataFrame(rows, "id long, late boolean, bin string")
-    assert in_order(df, ["late", "bin", "id"], partitions=16).select("_part").distinct().count() >= 12
+    assert in_order(df, ["late", "bin", "id"], partitions=16).select("_order_part").distinct().count() >= 12
     got = {r.id: r.rid for r in assign_dense_ids(df, ["late", "bin", "id"], "rid", 0, partitions=16).collect()}
     assert got == {row[0]: i + 1 for i, row in enumerate(sorted(rows, key=lambda r: (r[1], r[2], r[0])))}
 

@@ -7,6 +7,7 @@ import tempfile
 
 import numpy as np
 import pandas as pd
+import pytest
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -121,6 +122,24 @@ def test_import_stream_equals_file_import(spark, sf0001):
         assert as_bag(getattr(final, name).collect()) == as_bag(getattr(batch.inventory, name).collect()), name
 
 
+def test_a_batch_stopped_half_way_can_be_repeated(spark, sf0001, monkeypatch):
+    inv = load_inventory(spark, sf0001)
+    files = read_table(spark, sf0001, "upload_files").limit(3)
+    root = tempfile.mkdtemp(prefix="binledger-stream-")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(streaming, "_write_progress", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            streaming._import_files_batch(files, 0, inv, f"{root}/a", 0)
+    for state in ("a", "b"):
+        streaming._import_files_batch(files, 0, inv, f"{root}/{state}", 0)
+    repeated, once = (streaming.outcomes_table(spark, f"{root}/{state}").collect() for state in ("a", "b"))
+    assert as_bag(repeated) == as_bag(once)
+
+
 def test_inbox_of_csv_files_imports_like_the_files_table(spark, sf001):
     inv = load_inventory(spark, sf001)
     pdf = pd.read_parquet(f"{sf001}/upload_files.parquet").sort_values(["received_at", "file_id"])
