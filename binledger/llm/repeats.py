@@ -3,11 +3,10 @@
 1. Of the short strings inside each 50-byte window, the one with the smallest hash is an anchor. Equal
    windows have equal anchors, so documents that share a window share an anchor.
 2. Only anchors found in two or more documents matter. The text around them goes to one task per
-   anchor, which finds for each 50-byte string the first document that holds it.
+   anchor, which builds a run-length index of all its different texts and walks through it to find
+   every 50-byte string that an earlier document holds.
 3. The covered stretches return to their documents, which drop them.
 
-Strings are compared by 64-bit hashes among those with the same anchor.
-
 Defined cases: earlier means a smaller ``doc_id``; rows that share an id do not count as earlier than
 one another, and NULL comes after every id; a NULL text is empty; texts under 50 bytes stay whole; an
 empty table gives an empty result.
@@ -24,7 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from binledger.llm.graphs import units
-from binledger.llm.textbytes import SPREAD, exact_prefix_hashes, slices, span_hashes, text_bytes
+from binledger.llm.run_index import RunIndex
+from binledger.llm.textbytes import exact_prefix_hashes, slices, span_hashes, text_bytes
 from binledger.session import materialize
 
 LENGTH, ANCHOR = 50, 24
@@ -63,30 +63,22 @@ def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.concat_tables(parts).combine_chunks()
         data, first = text_bytes(table["around"].chunk(0).cast(pa.large_binary()))
         doc, start = table["doc"].to_numpy(), table["start"].to_numpy()
-        anchor, prefix = table["anchor"].to_numpy().view(np.uint64) * SPREAD, exact_prefix_hashes(data)
-        # Text around an anchor that an earlier document has in full is covered in full; only first ones need a closer look.
-        _, same = np.unique(span_hashes(prefix, first[:-1], first[1:]) + anchor, return_inverse=True)
+        # Text that an earlier document has in full is covered in full; only first ones need a closer look.
+        _, same = np.unique(span_hashes(exact_prefix_hashes(data), first[:-1], first[1:]), return_inverse=True)
         least = np.full(same.max(initial=-1) + 1, NEVER)
         np.minimum.at(least, same, doc)
-        whole = np.flatnonzero((doc > least[same]) & (np.diff(first) >= LENGTH))
-        new_text = doc == least[same]
-        at = np.arange(max(len(data) - LENGTH + 1, 0))
-        row = np.searchsorted(first, at, "right") - 1
-        inside = (at + LENGTH <= first[row + 1]) & new_text[row]
-        at, row = at[inside], row[inside]
-        key = span_hashes(prefix, at, at + LENGTH) + anchor[row]
-        order = np.argsort(key)
-        new = np.append(True, key[order][1:] != key[order][:-1])[: len(order)]
-        earliest = np.minimum.reduceat(doc[row[order]], np.flatnonzero(new)) if len(order) else doc[:0]
-        hit = np.zeros(len(at), bool)
-        hit[order] = earliest[np.cumsum(new) - 1] < doc[row[order]]
-        at, row = at[hit], row[hit]
+        sizes = np.diff(first)
+        whole = np.flatnonzero((doc > least[same]) & (sizes >= LENGTH))
+        new = np.flatnonzero(doc == least[same])
+        inside = np.repeat(doc == least[same], sizes)
+        index = RunIndex(data[inside], np.concatenate([[0], np.cumsum(sizes[new])]), doc[new], LENGTH)
+        row, at = index.repeated()
         edge = np.append(True, (np.diff(at) != 1) | (np.diff(row) != 0))[: len(at)]
-        a, b = np.flatnonzero(edge), np.append(np.flatnonzero(edge)[1:], len(at))[: int(edge.sum())] - 1
-        shift = start - first[:-1]
-        owner = np.concatenate([whole, row[a]])
-        starts = np.concatenate([start[whole], at[a] + shift[row[a]]])
-        ends = np.concatenate([start[whole] + np.diff(first)[whole], at[b] + LENGTH + shift[row[a]]])
+        a = np.flatnonzero(edge)
+        b = np.append(a[1:], len(at))[: len(a)] - 1
+        owner = np.concatenate([whole, new[row[a]]])
+        starts = start[owner] + np.concatenate([np.zeros(len(whole), np.int64), at[a]])
+        ends = start[owner] + np.concatenate([sizes[whole], at[b] + LENGTH])
         return pa.record_batch([pa.array(doc[owner]), pa.array(table["version"].to_numpy()[owner]), pa.array(starts), pa.array(ends)], ["doc", "version", "start", "end"])
 
     waiting, size = [], 0
@@ -110,7 +102,9 @@ def find(docs: DataFrame) -> DataFrame:
 
     ``doc`` is the doc_id, NULL as ``NEVER``; ``version`` tells texts with the same id apart.
     """
-    texts = _named(docs).drop("doc_id")
+    # Anchors travel with a small part of the version, which spreads texts under one id over many groups.
+    few = F.when(F.col("doc_id").isNull(), F.col("version")).otherwise(F.pmod("version", F.lit(64)))
+    texts = _named(docs).withColumn("part", few).drop("doc_id")
 
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,13 +113,13 @@ def find(docs: DataFrame) -> DataFrame:
                 at, hashes = anchors(data, first)
                 row = np.searchsorted(first, at, "right") - 1
                 yield pa.record_batch(
-                    [part["doc"].take(pa.array(row)), part["version"].take(pa.array(row)), pa.array(at - first[row]), pa.array(hashes.view(np.int64))], ["doc", "version", "at", "anchor"]
+                    [part["doc"].take(pa.array(row)), part["part"].take(pa.array(row)), pa.array(at - first[row]), pa.array(hashes.view(np.int64))], ["doc", "part", "at", "anchor"]
                 )
 
-    places = texts.mapInArrow(anchored, "doc bigint, version bigint, at bigint, anchor bigint")
+    places = texts.select("doc", "part", "text").mapInArrow(anchored, "doc bigint, part bigint, at bigint, anchor bigint")
     same = Window.partitionBy("anchor")
     shared = places.withColumn("low", F.min("doc").over(same)).withColumn("high", F.max("doc").over(same)).where("low < high")
-    by_text = shared.groupBy("doc", "version").agg(F.array_sort(F.collect_set("at")).alias("places"))
+    by_text = shared.groupBy("doc", "part").agg(F.array_sort(F.collect_set("at")).alias("places"))
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,6 +129,8 @@ def find(docs: DataFrame) -> DataFrame:
                 at = lists.flatten().to_numpy()
                 row = np.repeat(np.arange(len(part)), lists.value_lengths().to_numpy(zero_copy_only=False))
                 at = at + first[row]
+                inside = at + ANCHOR <= first[row + 1]  # a place may belong to another text under the same id
+                at, row = at[inside], row[inside]
                 a, b = np.maximum(at - REACH, first[row]), np.minimum(at + LENGTH, first[row + 1])
                 hashes = span_hashes(exact_prefix_hashes(data), at, at + ANCHOR) | np.uint64(1)
                 raw = data.tobytes()
@@ -143,7 +139,7 @@ def find(docs: DataFrame) -> DataFrame:
                     [pa.array(hashes.view(np.int64)), part["doc"].take(pa.array(row)), part["version"].take(pa.array(row)), pa.array(a - first[row]), pa.array(around, pa.binary())], ["anchor", "doc", "version", "start", "around"]
                 )
 
-    around = texts.join(by_text, ["doc", "version"]).mapInArrow(surroundings, "anchor bigint, doc bigint, version bigint, start bigint, around binary")
+    around = texts.join(by_text, ["doc", "part"]).mapInArrow(surroundings, "anchor bigint, doc bigint, version bigint, start bigint, around binary")
     return around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_covered, "doc bigint, version bigint, start bigint, end bigint")
 
 
