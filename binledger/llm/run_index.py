@@ -58,12 +58,14 @@ class RunIndex:
             key = (key << 9) | ahead(letters, k, 0)
         place, known, same = ranks(key), PACKED, np.full(len(letters), -1)
         longest, n = left.max(initial=0), len(self.docs)
-        while known < longest or known < 2 * PACKED:
+        apart = 0  # suffixes of up to so many letters have a row of their own
+        while apart < longest:
             if known <= self.length < 2 * known:
                 both = place * len(letters) + ahead(place, self.length - known, 0)
                 same = np.where(left > self.length, both, -1)
             # Suffixes that have ended are equal; the order of their texts decides.
             place = ranks(place * (len(letters) + n) + ahead(place + n, known, texts))
+            apart += known
             known *= 2
         return place, same
 
