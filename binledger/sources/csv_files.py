@@ -1,29 +1,31 @@
-"""Received CSV files: stage them as files and parse them with Spark's CSV reader.
-
-A received file is either a file in a folder or a row of a table holding
-its whole text (``upload_files``: file_id, file_name, received_at,
-content). Rows are first written, one file each, below the cluster's
-checkpoint folder, so that both kinds are parsed by the same Spark CSV
-scan: comma separated, double quotes enclosing cells, a doubled quote for
-a quote, quoted cells spanning lines, LF or CRLF line ends, empty lines
-skipped.
-
-Parsing keeps the records of a file in order: a multi-line CSV file is not
-split, so each file is read by one task and ``monotonically_increasing_id``
-grows along the file. The first record is the header; data records are
-numbered from 2. Headers are matched to the six fields by position, so
-headers that differ only in case (``Bin`` and ``bin``) stay distinct, and a
-header that repeats maps to its last column.
+"""Received CSV files: numbered records of the six bin fields.
+
+A received file is a row of a table holding its whole text (``upload_files``:
+file_id, file_name, received_at, content). Files are spread over the tasks and
+each is read from start to end by one of them, because a quoted cell may span
+lines. Cells are separated by commas; double quotes enclose cells, with a doubled
+quote for a quote; LF and CRLF end records, also mixed in one file, and stay as
+they are inside quotes. Empty lines are skipped and not counted. The first record
+is the header; data records are numbered from 2. Headers match exactly, and a
+header that repeats means its last column.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+import io
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from binledger.functions.text import clean_text
-from binledger.session import materialize, scratch_path
+from binledger.session import materialize
+
+# Functions of this module travel to executors with the job, so the library need not be installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Header aliases of each field, in priority order; headers match exactly.
 FIELD_ALIASES = {
@@ -37,110 +39,54 @@ FIELD_ALIASES = {
 
 MISSING_HEADER = "CSV is missing headers."
 
-_BOM = "\ufeff"
-# The first record of a file: unquoted runs and quoted cells up to the first line end.
-_FIRST_RECORD = r'\A(?:[^"\r\n]++|"(?:[^"]++|"")*+")*+'
-_MIN_COLUMNS = 8
-
-
-def without_bom(content: F.Column) -> F.Column:
-    return F.regexp_replace(content, "\\A" + _BOM, "")
-
-
-def stage_upload_files(files: DataFrame, folder: str) -> str:
-    """Write each row's content as its own file ``<folder>/file_id=<id>/part-*``.
-
-    A leading byte-order mark is dropped. Returns ``folder``.
-    """
-    files.select("file_id", without_bom(F.col("content")).alias("value")).write.partitionBy(
-        "file_id"
-    ).text(folder)
-    return folder
-
-
-def header_width(files: DataFrame) -> int:
-    """An upper bound of the number of header cells over all files."""
-    first = F.regexp_extract(
-        F.regexp_replace(without_bom(F.col("content")), r"\A[\r\n]+", ""), _FIRST_RECORD, 0
-    )
-    widest = files.agg(F.max(F.size(F.split(first, ",", -1))).alias("n")).first()["n"]
-    return max(int(widest or 0), _MIN_COLUMNS)
-
-
-def parse_csv_records(spark: SparkSession, path: str, width: int) -> DataFrame:
-    """All records of the CSV files under ``path`` as (file_id, record_index, cells).
-
-    ``record_index`` is 0 for the header and counts records (not lines) in
-    file order. ``file_id`` comes from the ``file_id=`` folder of each file.
-    """
-    schema = T.StructType(
-        [T.StructField(f"c{i}", T.StringType(), True) for i in range(width)]
-        + [T.StructField("file_id", T.LongType(), True)]
-    )
-    raw = (
-        spark.read.schema(schema)
-        .option("header", "false")
-        .option("multiLine", "true")
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-        .select(
-            "file_id",
-            F.monotonically_increasing_id().alias("_pos"),
-            F.array(*[F.col(f"c{i}") for i in range(width)]).alias("cells"),
-        )
-    )
-    # Parse once: the positions feed both the per-file start and the records.
-    raw = materialize(raw, "parsed-csv")
-    starts = raw.groupBy("file_id").agg(F.min("_pos").alias("_start"))
-    return raw.join(starts, "file_id").select(
-        "file_id", (F.col("_pos") - F.col("_start")).alias("record_index"), "cells"
-    )
-
-
-def _alias_value(header: F.Column, cells: F.Column, alias: str) -> F.Column:
-    """The stripped cell under the last header equal to ``alias``, else NULL."""
-    p = F.array_position(F.reverse(header), F.lit(alias))
-    idx = F.size(header) - p  # 0-based index of the last occurrence
-    cell = F.when(p > 0, F.get(cells, idx.cast("int")))
-    return clean_text(cell)
-
-
-def map_fields(records: DataFrame) -> DataFrame:
-    """(file_id, row_number, six fields) from header and data records."""
-    header = records.where(F.col("record_index") == 0).select(
-        "file_id", F.col("cells").alias("header")
-    )
-    data = records.where(F.col("record_index") > 0)
-    j = data.join(header, "file_id")
-    out = [F.col("file_id"), (F.col("record_index") + 1).alias("row_number")]
-    for field, aliases in FIELD_ALIASES.items():
-        values = [_alias_value(F.col("header"), F.col("cells"), a) for a in aliases]
-        chosen = F.coalesce(*[F.when(v != "", v) for v in values], F.lit(""))
-        if field == "warehouse_zone":
-            chosen = F.upper(chosen)
-        out.append(chosen.alias(field))
-    return j.select(*out)
-
-
-def read_bin_csv(spark: SparkSession, path: str, width: int = 64) -> DataFrame:
-    """Numbered bin records of the CSV files under ``path`` (``file_id=<id>`` folders)."""
-    return map_fields(parse_csv_records(spark, path, width))
-
-
-def read_upload_files(files: DataFrame, folder: str | None = None) -> tuple[DataFrame, DataFrame]:
+_RECORD = "file_id bigint, row_number bigint, " + ", ".join(f"{field} string" for field in FIELD_ALIASES)
+_BATCH_RECORDS = 10_000
+
+
+def file_rows(content: str | None) -> Iterator[list[str]]:
+    """The six fields of each record of a file; the first item stands for the header."""
+    csv.field_size_limit(2**31 - 1)
+    records = filter(None, csv.reader(io.StringIO((content or "").removeprefix("\ufeff"), newline="")))
+    header = next(records, None)
+    if header is None:
+        return
+    last = {name: column for column, name in enumerate(header)}
+    columns = [[last[alias] for alias in aliases if alias in last] for aliases in FIELD_ALIASES.values()]
+    yield [""] * len(columns)
+    for cells in records:
+        stripped = [[cells[c].strip() for c in found if c < len(cells)] for found in columns]
+        yield [next(filter(None, values), "") for values in stripped]
+
+
+def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    types = [pa.int64(), pa.int64(), *[pa.string()] * len(FIELD_ALIASES)]
+    names = ["file_id", "row_number", *FIELD_ALIASES]
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(column, t) for column, t in zip(zip(*rows, strict=True), types, strict=True)], names)
+
+    rows: list[tuple] = []
+    for batch in batches:
+        for file_id, content in zip(batch["file_id"], batch["content"], strict=True):
+            for number, fields in enumerate(file_rows(content.as_py()), start=1):
+                rows.append((file_id.as_py(), number, *fields))
+                if len(rows) == _BATCH_RECORDS:
+                    yield batch_of(rows)
+                    rows = []
+    if rows:
+        yield batch_of(rows)
+
+
+def read_upload_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse the ``upload_files`` table into (records, rejected files).
 
     records: file_id, row_number and the six fields; rejected: files with no
     header line, with the reason.
     """
-    spark = files.sparkSession
-    folder = folder or scratch_path(spark, "received-csv")
-    width = header_width(files)
-    stage_upload_files(files, folder)
-    parsed = parse_csv_records(spark, folder, width)
-    records = map_fields(parsed)
-    headed = parsed.where(F.col("record_index") == 0).select(F.col("file_id").alias("_hid"))
+    parsed = files.select(F.col("file_id").cast("long").alias("file_id"), "content").mapInArrow(_parsed, _RECORD)
+    parsed = materialize(parsed, "parsed-csv")  # parse once for both results
+    records = parsed.where("row_number > 1").withColumn("warehouse_zone", F.upper("warehouse_zone"))
+    headed = parsed.where("row_number = 1").select(F.col("file_id").alias("_hid"))
     rejected = files.join(headed, files["file_id"] == headed["_hid"], "left_anti").select(
         "file_id", "file_name", "received_at", F.lit(MISSING_HEADER).alias("reason")
     )

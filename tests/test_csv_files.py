@@ -1,4 +1,4 @@
-"""The Spark CSV reader agrees with Python's csv module on received files."""
+"""Received CSV files give the records that a row-at-a-time reader finds."""
 
 from __future__ import annotations
 
@@ -74,3 +74,25 @@ def test_dialect_corner_cases(spark):
         }
     )
     _check(spark, pdf)
+
+
+def test_mixed_line_ends_and_a_wide_file(spark):
+    # Made-up files: a CRLF header over LF records, an empty CRLF line among LF lines, a CRLF inside
+    # quotes, doubled quotes, and a file with thousands of columns.
+    wide = ",".join(f"c{i}" for i in range(5000))
+    contents = {
+        1: "Bin,Category\r\n1,Toys\n2,Linens\n",
+        2: "Bin,Category\n1,Toys\n\r\n2,Linens\r\n",
+        3: 'Bin,Category,Event\r\n1,"Toys\r\nand ""more""",x\n2,5" pipe,\r\n',
+        4: f"{wide},Bin\n{wide},9",
+        5: None,
+        6: "\r\n\n",
+    }
+    rows = [(i, f"{i}.csv", dt.datetime(2024, 1, 1), text) for i, text in contents.items()]
+    records, rejected = csv_files.read_upload_files(spark.createDataFrame(rows, table_schema("upload_files")))
+    got = {(r.file_id, r.row_number): (r.bin_number, r.category, r.event) for r in records.collect()}
+    assert got == {
+        (1, 2): ("1", "Toys", ""), (1, 3): ("2", "Linens", ""), (2, 2): ("1", "Toys", ""), (2, 3): ("2", "Linens", ""),
+        (3, 2): ("1", 'Toys\r\nand "more"', "x"), (3, 3): ("2", '5" pipe', ""), (4, 2): ("9", "", ""),
+    }
+    assert {r.file_id for r in rejected.collect()} == {5, 6}
