@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +43,6 @@ def _features(df: DataFrame, at: F.Column) -> DataFrame:
             "has_event": F.col("event_id").isNotNull().cast("double"),
             "age_days": age,
             "log_age": F.log1p(age),
-            **{f"{c}_ix": F.col(c).cast("double") for c in _CATEGORICAL},
         }
     )
 
@@ -76,6 +75,10 @@ def training_examples(inv: Inventory, horizon_days: int = HORIZON_DAYS) -> tuple
 
 
 def _pipeline() -> Pipeline:
+    # Vectors are as long as the number of different ids, however large the ids are.
+    indexer = StringIndexer(
+        inputCols=list(_CATEGORICAL), outputCols=[f"{c}_ix" for c in _CATEGORICAL], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in _CATEGORICAL],
         outputCols=[f"{c}_vec" for c in _CATEGORICAL],
@@ -86,7 +89,7 @@ def _pipeline() -> Pipeline:
         outputCol="features",
     )
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)
-    return Pipeline(stages=[encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def fit(examples: DataFrame) -> PipelineModel:

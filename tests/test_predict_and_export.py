@@ -63,3 +63,10 @@ def test_export_round_trip(spark, sf001):
     empty_path, _ = sinks.export_report(inv, "no_such_report", out + "/e")
     assert [tuple(r) for r in spark.read.option("header", "true").csv(empty_path).collect()] == [("No data",)]
     assert not math.isnan(float(s.total_bins))
+
+
+def test_large_ids_do_not_lengthen_the_features(spark, sf001):
+    examples, _, _ = predict.training_examples(load_inventory(spark, sf001))
+    far = examples.withColumn("category_id", F.col("category_id") + 3_000_000_000)
+    near_size, far_size = (predict.fit(x).stages[-1].numFeatures for x in (examples, far))
+    assert near_size == far_size < 1000
