@@ -1,10 +1,11 @@
 """Repeated passages: remove every byte covered by a 50-byte string that an earlier document holds.
 
-1. Of the short strings inside each 50-byte window, the one with the smallest hash is an anchor. Equal
-   windows have equal anchors, so documents that share a window share an anchor.
-2. Only anchors found in two or more documents matter. The text around them goes to one task per
-   anchor, which builds a run-length index of all its different texts and walks through it to find
-   every 50-byte string that an earlier document holds.
+1. Of the short strings inside each 50-byte window, the one with the smallest hash is the anchor.
+   Neighbouring windows with one anchor form a context. Equal windows have equal anchors, so a window
+   need only be looked for among the contexts of its anchor.
+2. Only anchors found in two or more documents matter. A context that an earlier document holds too is
+   covered in full. The different contexts of an anchor go to one task, which builds a run-length index
+   of them and walks through it to find every 50-byte string that an earlier document holds.
 3. The covered stretches return to their documents, which drop them.
 
 Defined cases: earlier means a smaller ``doc_id``; rows that share an id do not count as earlier than
@@ -28,7 +29,8 @@ from binledger.llm.textbytes import exact_prefix_hashes, slices, span_hashes, te
 from binledger.session import materialize
 
 LENGTH, ANCHOR = 50, 24
-REACH = LENGTH - ANCHOR
+#: Contexts of more windows (text that repeats itself) are cut into pieces.
+MOST_WINDOWS = 256
 NEVER = 2**63 - 1
 
 
@@ -42,44 +44,43 @@ def _sliding(x: np.ndarray, width: int, pick) -> np.ndarray:
     return x
 
 
-def anchors(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(places of all anchors, their hashes) of texts that stand one after the other in ``data``."""
+def contexts(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, end, anchor) of the contexts of texts that stand one after the other in ``data``.
+
+    A context holds neighbouring windows with the same anchor; every window lies in exactly one.
+    """
     if len(data) < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     at = np.arange(len(data) - ANCHOR + 1)
     hashes = span_hashes(exact_prefix_hashes(data), at, at + ANCHOR) | np.uint64(1)
-    least = _sliding(hashes, REACH + 1, np.minimum)  # of each window, by its start
+    least = _sliding(hashes, LENGTH - ANCHOR + 1, np.minimum)  # of each window, by its start
     for end in starts[1:]:
         least[max(end - LENGTH + 1, 0) : end] = 0  # windows that would cross into the next text
-    padded = np.concatenate([np.zeros(REACH, np.uint64), least, np.zeros(REACH, np.uint64)])
-    found = np.flatnonzero(_sliding(padded, REACH + 1, np.maximum) == hashes)
-    return found, hashes[found]
+    first = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+    after = np.append(first[1:], len(least))
+    pieces = -(-(after - first) // MOST_WINDOWS)
+    piece = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    begin = np.repeat(first, pieces) + piece * MOST_WINDOWS
+    stop = np.minimum(begin + MOST_WINDOWS, np.repeat(after, pieces)) + LENGTH - 1
+    inside = least[begin] != 0
+    return begin[inside], stop[inside], least[begin[inside]]
 
 
 def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches (doc, version, start, end) of the text around anchors that an earlier document holds."""
+    """Stretches (doc, version, start, end) of contexts that an earlier document holds."""
 
     def solved(parts: list[pa.Table]) -> pa.RecordBatch:
         table = pa.concat_tables(parts).combine_chunks()
-        data, first = text_bytes(table["around"].chunk(0).cast(pa.large_binary()))
+        data, first = text_bytes(table["context"].chunk(0))
         doc, start = table["doc"].to_numpy(), table["start"].to_numpy()
-        # Text that an earlier document has in full is covered in full; only first ones need a closer look.
-        _, same = np.unique(span_hashes(exact_prefix_hashes(data), first[:-1], first[1:]), return_inverse=True)
-        least = np.full(same.max(initial=-1) + 1, NEVER)
-        np.minimum.at(least, same, doc)
-        sizes = np.diff(first)
-        whole = np.flatnonzero((doc > least[same]) & (sizes >= LENGTH))
-        new = np.flatnonzero(doc == least[same])
-        inside = np.repeat(doc == least[same], sizes)
-        index = RunIndex(data[inside], np.concatenate([[0], np.cumsum(sizes[new])]), doc[new], LENGTH)
-        row, at = index.repeated()
+        row, at = RunIndex(data, first, doc, LENGTH).repeated()
         edge = np.append(True, (np.diff(at) != 1) | (np.diff(row) != 0))[: len(at)]
         a = np.flatnonzero(edge)
         b = np.append(a[1:], len(at))[: len(a)] - 1
-        owner = np.concatenate([whole, new[row[a]]])
-        starts = start[owner] + np.concatenate([np.zeros(len(whole), np.int64), at[a]])
-        ends = start[owner] + np.concatenate([sizes[whole], at[b] + LENGTH])
-        return pa.record_batch([pa.array(doc[owner]), pa.array(table["version"].to_numpy()[owner]), pa.array(starts), pa.array(ends)], ["doc", "version", "start", "end"])
+        owner = row[a]
+        return pa.record_batch(
+            [pa.array(doc[owner]), pa.array(table["version"].to_numpy()[owner]), pa.array(start[owner] + at[a]), pa.array(start[owner] + at[b] + LENGTH)], ["doc", "version", "start", "end"]
+        )
 
     waiting, size = [], 0
     for unit in units(batches, ["anchor"]):
@@ -102,50 +103,45 @@ def find(docs: DataFrame) -> DataFrame:
 
     ``doc`` is the doc_id, NULL as ``NEVER``; ``version`` tells texts with the same id apart.
     """
-    # Anchors travel with a small part of the version, which spreads texts under one id over many groups.
-    few = F.when(F.col("doc_id").isNull(), F.col("version")).otherwise(F.pmod("version", F.lit(64)))
-    texts = _named(docs).withColumn("part", few).drop("doc_id")
+    texts = _named(docs)
 
-    def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 data, first = text_bytes(part["text"])
-                at, hashes = anchors(data, first)
-                row = np.searchsorted(first, at, "right") - 1
-                yield pa.record_batch(
-                    [part["doc"].take(pa.array(row)), part["part"].take(pa.array(row)), pa.array(at - first[row]), pa.array(hashes.view(np.int64))], ["doc", "part", "at", "anchor"]
-                )
+                start, end, anchor = contexts(data, first)
+                content = span_hashes(exact_prefix_hashes(data), start, end)
+                row = np.searchsorted(first, start, "right") - 1
+                columns = [pa.array(x) for x in (start - first[row], end - first[row], anchor.view(np.int64), content.view(np.int64))]
+                yield pa.record_batch([part["doc"].take(pa.array(row)), part["version"].take(pa.array(row)), *columns], ["doc", "version", "start", "end", "anchor", "content"])
 
-    places = texts.select("doc", "part", "text").mapInArrow(anchored, "doc bigint, part bigint, at bigint, anchor bigint")
+    places = texts.select("doc", "version", "text").mapInArrow(placed, "doc bigint, version bigint, start bigint, end bigint, anchor bigint, content bigint")
     same = Window.partitionBy("anchor")
-    shared = places.withColumn("low", F.min("doc").over(same)).withColumn("high", F.max("doc").over(same)).where("low < high")
-    by_text = shared.groupBy("doc", "part").agg(F.array_sort(F.collect_set("at")).alias("places"))
+    shared = places.select("*", F.min("doc").over(same).alias("low"), F.max("doc").over(same).alias("high"), (F.min("content").over(same) < F.max("content").over(same)).alias("differ"))
+    first = F.min("doc").over(Window.partitionBy("anchor", "content"))
+    judged = shared.where("low < high").withColumn("copied", F.col("doc") > first).where("copied or differ")
+    judged = materialize(judged.select("doc", "version", "start", "end", "copied", F.when(~F.col("copied"), F.col("anchor")).alias("anchor")), "contexts")
 
-    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 data, first = text_bytes(part["text"])
-                lists = part["places"]
-                at = lists.flatten().to_numpy()
+                raw, lists = data.tobytes(), part["places"]
                 row = np.repeat(np.arange(len(part)), lists.value_lengths().to_numpy(zero_copy_only=False))
-                at = at + first[row]
-                inside = at + ANCHOR <= first[row + 1]  # a place may belong to another text under the same id
-                at, row = at[inside], row[inside]
-                a, b = np.maximum(at - REACH, first[row]), np.minimum(at + LENGTH, first[row + 1])
-                hashes = span_hashes(exact_prefix_hashes(data), at, at + ANCHOR) | np.uint64(1)
-                raw = data.tobytes()
-                around = [raw[i:j] for i, j in zip(a.tolist(), b.tolist(), strict=True)]
-                yield pa.record_batch(
-                    [pa.array(hashes.view(np.int64)), part["doc"].take(pa.array(row)), part["version"].take(pa.array(row)), pa.array(a - first[row]), pa.array(around, pa.binary())], ["anchor", "doc", "version", "start", "around"]
-                )
+                start, end, anchor = (lists.flatten().field(k) for k in range(3))
+                a, b = start.to_numpy() + first[row], end.to_numpy() + first[row]
+                context = pa.array([raw[i:j] for i, j in zip(a.tolist(), b.tolist(), strict=True)], pa.binary())
+                yield pa.record_batch([anchor, part["doc"].take(pa.array(row)), part["version"].take(pa.array(row)), start, context], ["anchor", "doc", "version", "start", "context"])
 
-    around = texts.join(by_text, ["doc", "part"]).mapInArrow(surroundings, "anchor bigint, doc bigint, version bigint, start bigint, around binary")
-    return around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_covered, "doc bigint, version bigint, start bigint, end bigint")
+    new = judged.where("not copied").groupBy("doc", "version").agg(F.collect_set(F.struct("start", "end", "anchor")).alias("places"))
+    cut = texts.join(new, ["doc", "version"]).mapInArrow(cut_out, "anchor bigint, doc bigint, version bigint, start bigint, context binary")
+    found = cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_covered, "doc bigint, version bigint, start bigint, end bigint")
+    return judged.where("copied").select("doc", "version", "start", "end").union(found)
 
 
 def remove(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, kept (the remaining bytes), n_bytes, n_removed, n_spans and kept_sha256."""
-    spans = materialize(find(docs).groupBy("doc", "version").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")), "repeats")
+    spans = find(docs).groupBy("doc", "version").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
