@@ -446,3 +446,15 @@ def stale_active_bins(spark: SparkSession, folder: str, days: int = 180) -> Data
 
 def event_bins_by_location(spark: SparkSession, folder: str) -> DataFrame:
     return insights.event_bins_by_location(_inv(spark, folder))
+
+
+def bins_over_capacity(spark: SparkSession, folder: str, capacity: int = reports.ZONE_CAPACITY) -> DataFrame:
+    return insights.bins_over_capacity(_inv(spark, folder), capacity)
+
+
+def event_readiness(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return insights.event_readiness(_inv(spark, folder), as_of)
+
+
+def ledger_location_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    return ledger.ledger_location_breaks(read_table(spark, folder, "inventory_transactions"))

@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from binledger.functions.text import ACTIVE, EVENT_PURPOSE, clean_text, numeric_bin_value
+from binledger.functions.text import ACTIVE, EVENT_PURPOSE, WAREHOUSE, ZONES, clean_text, numeric_bin_value
+from binledger.operators.ordered import assign_dense_ids
+from binledger.plans.reports import ZONE_CAPACITY
 from binledger.sources.tables import Inventory
 
 
@@ -169,3 +171,49 @@ def event_bins_by_location(inv: Inventory) -> DataFrame:
         F.coalesce(F.col("warehouse_zone"), F.lit("")).alias("warehouse_zone"),
         F.col("bins").cast("long").alias("bins"),
     )
+
+
+def bins_over_capacity(inv: Inventory, capacity: int = ZONE_CAPACITY) -> DataFrame:
+    """Active Warehouse lots that arrived after their zone held ``capacity`` lots.
+
+    Lots arrived in order of ``updated_at``, ties by the smaller id. A zone may hold most
+    lots, so all zones are numbered in one go and each zone's first number is taken off.
+    """
+    warehouse = inv.locations.where(F.col("location_name") == WAREHOUSE).select(F.col("location_id").alias("current_location_id"))
+    lots = inv.lots.where((F.col("status") == ACTIVE) & F.col("warehouse_zone").isin(*ZONES))
+    lots = lots.join(warehouse, "current_location_id", "left_semi").select("warehouse_zone", "inventory_lot_id", "bin_number", "updated_at")
+    numbered = assign_dense_ids(lots, ["warehouse_zone", "updated_at", "inventory_lot_id"], "_n", 0)
+    zones = numbered.groupBy("warehouse_zone").agg(F.min("_n").alias("_first"), F.count(F.lit(1)).alias("total"))
+    return (
+        numbered.join(zones.where(F.col("total") > capacity), "warehouse_zone")
+        .withColumn("position", F.col("_n") - F.col("_first") + 1)
+        .where(F.col("position") > capacity)
+        .select("warehouse_zone", "inventory_lot_id", "bin_number", "updated_at", "position", "total", F.lit(capacity).alias("capacity"))
+    )
+
+
+def event_readiness(inv: Inventory, as_of: str) -> DataFrame:
+    """Where the active lots of each upcoming event are, and how many are outside Warehouse.
+
+    An event is upcoming if it is active and starts on or after ``as_of``. Zones are as
+    stored; an event without active lots gives one row with 0 bins.
+    """
+    upcoming = inv.events.where(F.col("is_active") & (F.col("start_date") >= F.lit(as_of).cast("date")))
+    counts = (
+        inv.lots.where(F.col("status") == ACTIVE)
+        .groupBy("event_id", F.col("current_location_id").alias("location_id"), "warehouse_zone")
+        .agg(F.count(F.lit(1)).alias("bins"))
+        .join(inv.locations.select("location_id", "location_name"), "location_id", "left")
+    )
+    outside = F.when(F.col("location_name").eqNullSafe(WAREHOUSE), 0).otherwise(F.col("bins"))
+    per_event = counts.groupBy("event_id").agg(F.sum(outside).alias("outside_warehouse"))
+    none = F.lit(0).cast("long")
+    return (
+        upcoming.select("event_id", "event_name", "start_date")
+        .join(counts, "event_id", "left")
+        .join(per_event, "event_id", "left")
+        .select(
+            "event_id", "event_name", "start_date", "location_id", "location_name", "warehouse_zone",
+            F.coalesce("bins", none).alias("bins"), F.coalesce("outside_warehouse", none).alias("outside_warehouse"),
+        )
+    )

@@ -267,3 +267,20 @@ def most_moved_bins(ledger: DataFrame, lots: DataFrame, k: int = 100) -> DataFra
             F.col("move_count").cast("long").alias("move_count"),
         )
     )
+
+
+def ledger_location_breaks(ledger: DataFrame) -> DataFrame:
+    """Moves, depletions and deletions that start where the lot's earlier history had not put it.
+
+    The expected location is the destination of the lot's latest earlier 'add' or 'move' row, NULL
+    without one; two NULLs agree.
+    """
+    kind = F.col("transaction_type")
+    rows = dedupe_ledger(ledger).select("transaction_id", "inventory_lot_id", "transaction_type", "transaction_datetime", "from_location_id", "to_location_id")
+    # A destination may be NULL and still count, so it travels inside a struct.
+    placed = rows.withColumn("_to", F.when(kind.isin(*_PLACE_TYPES), F.struct("to_location_id")))
+    known = last_before(placed, ["inventory_lot_id"], _ORDER, "_to", "_expected")
+    expected = F.col("_expected.to_location_id")
+    return known.where(kind.isin("move", *_END_TYPES) & ~F.col("from_location_id").eqNullSafe(expected)).select(
+        "transaction_id", "inventory_lot_id", "transaction_type", "transaction_datetime", "from_location_id", expected.alias("expected_location_id")
+    )
