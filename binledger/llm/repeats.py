@@ -86,7 +86,7 @@ def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for unit in units(batches, ["anchor"]):
         waiting.append(unit)
         size += len(unit)
-        if size > 30_000:
+        if size > 2_000:  # small indexes stay in the processor's cache
             yield solved(waiting)
             waiting, size = [], 0
     if waiting:
