@@ -1,7 +1,8 @@
 """Secret scans: fixed patterns, and a small character network for what they miss.
 
 Patterns find assigned passwords and keys, access key ids and long hexadecimal strings. Every other
-long string with a digit is a candidate; a convolutional network reads it with the text around it.
+long string with a digit is a candidate; a convolutional network reads all of it, in overlapping pieces
+with the text around each, and the highest score counts: a key may stand late in a path or an address.
 The network learns from findings of the patterns in a sample of documents, from made-up keys in
 the formats of common services, and from candidates that are no findings. Its scores are calibrated
 on findings held out of training, and its threshold is the highest that still finds ``LEAST_RECALL``
@@ -21,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from binledger.llm.textbytes import slices
+
 KINDS = ("assign", "access", "hex", "model")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -57,10 +60,16 @@ def candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int,
 
 
 def window(text: str, start: int, end: int) -> str:
-    """The characters that the network reads: some before, the string's first ones, and some after."""
+    """The characters that the network reads at once: some before, the string's first ones, and some after."""
     return text[max(0, start - BEFORE) : start].rjust(BEFORE) + text[start : min(end, start + INSIDE)].ljust(INSIDE) + text[end : end + AFTER].ljust(AFTER)
 
 
+def windows(text: str, start: int, end: int) -> list[str]:
+    """Windows over the whole string; a longer one than ``INSIDE`` has several, which overlap by half or more."""
+    last = max(start, end - INSIDE)
+    return [window(text, a, min(a + INSIDE, end)) for a in [*range(start, last, INSIDE // 2), last]]
+
+
 _CLASS = np.full(128, 36)
 for _i, _c in enumerate("abcdefghijklmnopqrstuvwxyz0123456789"):
     _CLASS[ord(_c)] = _i
@@ -104,6 +113,13 @@ class CharacterNetwork:
         """Calibrated probabilities."""
         return 1 / (1 + np.exp(-np.clip(self.scale * self.logits(windows) + self.shift, -30, 30)))
 
+    def highest(self, strings: list[list[str]]) -> np.ndarray:
+        """The highest score among the windows of each string."""
+        if not strings:
+            return np.zeros(0)
+        first = np.cumsum([0] + [len(x) for x in strings[:-1]])
+        return np.maximum.reduceat(self.scores([w for x in strings for w in x]), first)
+
     def fit(self, windows: list[str], labels: np.ndarray, epochs: int = 12, rate: float = 0.003, seed: int = 0) -> None:
         """Train with Adam on four fifths of the rows; calibrate and set the threshold on the rest."""
         rng = np.random.default_rng(seed)
@@ -145,11 +161,21 @@ class CharacterNetwork:
 def made_up_keys(rng: np.random.Generator, n: int) -> list[str]:
     """Random strings in the formats of common services' keys."""
     hexadecimal, letters = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
-    forms = [("", hexadecimal, 32), ("", hexadecimal, 40), ("ghp_", letters, 36), ("sk-", letters, 40), ("xoxb-", letters, 30), ("", letters + "+/", 40), ("AIza", letters + "_-", 35)]
+    forms = [("", hexadecimal, 32), ("", hexadecimal, 40), ("ghp_", letters, 36), ("sk-", letters, 40), ("xoxb-", letters, 30), ("", letters, 24), ("", letters + "+/", 40), ("AIza", letters + "_-", 35)]
     picked = [forms[i] for i in rng.integers(0, len(forms), n)]
     return [start + "".join(rng.choice(list(signs), size)) for start, signs, size in picked]
 
 
+def hidden_keys(rng: np.random.Generator, n: int, around: list[str]) -> list[list[str]]:
+    """Windows of made-up keys in the places of ``around``; every other key ends a longer string."""
+    found = []
+    for i, key in enumerate(made_up_keys(rng, n)):
+        place = around[rng.integers(len(around))]
+        string = f"{place[BEFORE:-AFTER].strip()}/{key}" if i % 2 else key
+        found.append(windows(place[:BEFORE] + string + place[-AFTER:], BEFORE, BEFORE + len(string)))
+    return found
+
+
 def learn(docs: DataFrame) -> CharacterNetwork:
     """A network trained on at most ``SAMPLE_DOCUMENTS`` documents."""
     ids = docs.select(F.col("doc_id").alias("_id")).where("_id IS NOT NULL").distinct().orderBy(F.xxhash64("_id"), "_id").limit(SAMPLE_DOCUMENTS)
@@ -160,8 +186,8 @@ def learn(docs: DataFrame) -> CharacterNetwork:
             rows = []
             for text in batch["text"].to_pylist():
                 known = pattern_spans(text or "")
-                rows += [(window(text, a, b), 1) for a, _, b in known[:SAMPLE_SPANS]]
-                rows += [(window(text, a, b), 0) for a, b in candidates(text or "", known)[:SAMPLE_SPANS]]
+                rows += [(w, 1) for a, _, b in known[:SAMPLE_SPANS] for w in windows(text, a, b)]
+                rows += [(w, 0) for a, b in candidates(text or "", known)[:SAMPLE_SPANS] for w in windows(text, a, b)]
                 words = [m.span() for _, m in zip(range(2), re.finditer(r"\S{6,}", text or ""))]
                 rows += [(window(text, a, b), 0) for a, b in words if not any(s < b and a < e for s, _, e in known)]
             yield pa.record_batch([pa.array([w for w, _ in rows], pa.string()), pa.array([y for _, y in rows], pa.int32())], ["w", "y"])
@@ -169,9 +195,7 @@ def learn(docs: DataFrame) -> CharacterNetwork:
     rows = [(r["w"], r["y"]) for r in sample.mapInArrow(findings, "w string, y int").orderBy(F.desc("y"), F.xxhash64("w"), "w").limit(6_000).collect()]
     rng = np.random.default_rng(1)
     around = [w for w, y in rows if not y] or [" " * (BEFORE + INSIDE + AFTER)]
-    for key in made_up_keys(rng, 600):
-        text = around[rng.integers(len(around))]
-        rows.append((text[:BEFORE] + key[:INSIDE].ljust(INSIDE) + text[-AFTER:], 1))
+    rows += [(key[-1], 1) for key in hidden_keys(rng, 600, around)]
     network = CharacterNetwork()
     network.fit([w for w, _ in rows], np.array([y for _, y in rows], np.float32))
     return network
@@ -186,19 +210,19 @@ def scan(docs: DataFrame, network: CharacterNetwork | None = None) -> DataFrame:
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, windows, places = [], [], []
-            for i, text in enumerate(batch["text"].to_pylist()):
+        for part in (part for batch in batches for part in slices(batch)):
+            found, strings, places = [], [], []
+            for i, text in enumerate(part["text"].to_pylist()):
                 known = pattern_spans(text or "")
                 found.append([(a, k, b, 1.0) for a, k, b in known])
                 for a, b in candidates(text or "", known):
-                    windows.append(window(text, a, b))
+                    strings.append(windows(text, a, b))
                     places.append((i, a, b))
-            for (i, a, b), score in zip(places, model.scores(windows).tolist(), strict=True):
+            for (i, a, b), score in zip(places, model.highest(strings).tolist(), strict=True):
                 if score >= model.threshold:
                     found[i].append((a, 3, b, score))
             rows = [[{"kind": KINDS[k], "start": a, "end": b, "score": s} for a, k, b, s in sorted(x)] for x in found]
-            yield pa.record_batch([batch["doc_id"], pa.array(rows, pa.list_(span))], ["doc_id", "spans"])
+            yield pa.record_batch([part["doc_id"], pa.array(rows, pa.list_(span))], ["doc_id", "spans"])
 
     out = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, spans array<struct<kind string, start bigint, end bigint, score double>>"
     return docs.select("doc_id", "text").mapInArrow(scanned, out)
