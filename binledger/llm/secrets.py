@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from binledger.llm.textbytes import slices
+from binledger.session import materialize
 
 KINDS = ("assign", "access", "hex", "model")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
@@ -34,6 +35,8 @@ DIGIT = re.compile(r"[0-9]")
 
 #: Documents from which the network learns, and findings and candidates taken of each.
 SAMPLE_DOCUMENTS, SAMPLE_SPANS = 10_000, 8
+#: Windows with findings, and as many without, from which it learns at most.
+SAMPLE_WINDOWS = 6_000
 LEAST_RECALL = 0.95
 BEFORE, INSIDE, AFTER = 16, 40, 8
 FILTERS, WIDTH = 24, 5
@@ -192,7 +195,8 @@ def learn(docs: DataFrame) -> CharacterNetwork:
                 rows += [(window(text, a, b), 0) for a, b in words if not any(s < b and a < e for s, _, e in known)]
             yield pa.record_batch([pa.array([w for w, _ in rows], pa.string()), pa.array([y for _, y in rows], pa.int32())], ["w", "y"])
 
-    rows = [(r["w"], r["y"]) for r in sample.mapInArrow(findings, "w string, y int").orderBy(F.desc("y"), F.xxhash64("w"), "w").limit(6_000).collect()]
+    seen = materialize(sample.mapInArrow(findings, "w string, y int").distinct(), "windows")
+    rows = [(r["w"], y) for y in (1, 0) for r in seen.where(F.col("y") == y).orderBy(F.xxhash64("w"), "w").limit(SAMPLE_WINDOWS).collect()]
     rng = np.random.default_rng(1)
     around = [w for w, y in rows if not y] or [" " * (BEFORE + INSIDE + AFTER)]
     rows += [(key[-1], 1) for key in hidden_keys(rng, 600, around)]
