@@ -5,8 +5,8 @@ long string with a digit is a candidate; a convolutional network reads all of it
 with the text around each, and the highest score counts: a key may stand late in a path or an address.
 The network learns from findings of the patterns in a sample of documents, from made-up keys in
 the formats of common services, and from candidates that are no findings. Its scores are calibrated
-on findings held out of training, and its threshold is the highest that still finds ``LEAST_RECALL``
-of them.
+on rows held out of training. Its threshold is the highest that still finds ``LEAST_RECALL`` of further
+made-up keys of each kind that the patterns miss.
 
 Defined cases: a NULL text is empty; repeated rows are scanned alike; texts without secrets have no
 spans; an empty table gives an empty result, and the network then learns from made-up keys alone.
@@ -124,7 +124,7 @@ class CharacterNetwork:
         return np.maximum.reduceat(self.scores([w for x in strings for w in x]), first)
 
     def fit(self, windows: list[str], labels: np.ndarray, epochs: int = 12, rate: float = 0.003, seed: int = 0) -> None:
-        """Train with Adam on four fifths of the rows; calibrate and set the threshold on the rest."""
+        """Train with Adam on four fifths of the rows; calibrate on the rest."""
         rng = np.random.default_rng(seed)
         order = rng.permutation(len(windows))
         held, rows = order[: len(order) // 5], order[len(order) // 5 :]
@@ -157,25 +157,34 @@ class CharacterNetwork:
             error = 1 / (1 + np.exp(-np.clip(self.scale * z + self.shift, -30, 30))) - y
             self.scale -= 0.05 * float(np.mean(error * z))
             self.shift -= 0.05 * float(np.mean(error))
-        found = np.sort(self.scores([windows[j] for j in held if labels[j]]))
-        self.threshold = max(0.5, float(found[int((1 - LEAST_RECALL) * len(found))])) if len(found) else 0.5
 
+    def set_threshold(self, kinds: list[list[list[str]]]) -> None:
+        """The highest threshold that finds ``LEAST_RECALL`` of the keys of every kind, given by their windows."""
+        self.threshold = min(float(np.sort(self.highest(keys))[int((1 - LEAST_RECALL) * len(keys))]) for keys in kinds)
 
-def made_up_keys(rng: np.random.Generator, n: int) -> list[str]:
+
+HEXADECIMAL, LETTERS = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+#: Start, signs and number of signs of common services' keys; the patterns miss all but the hexadecimal ones.
+KEY_FORMS = [
+    ("", HEXADECIMAL, 32), ("", HEXADECIMAL, 40), ("ghp_", LETTERS, 36), ("sk-", LETTERS, 40), ("xoxb-", LETTERS, 30),
+    ("", LETTERS, 24), ("", LETTERS + "+/", 40), ("AIza", LETTERS + "_-", 35),
+]
+
+
+def made_up_keys(rng: np.random.Generator, n: int, forms: list[tuple[str, str, int]] = KEY_FORMS) -> list[str]:
     """Random strings in the formats of common services' keys."""
-    hexadecimal, letters = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
-    forms = [("", hexadecimal, 32), ("", hexadecimal, 40), ("ghp_", letters, 36), ("sk-", letters, 40), ("xoxb-", letters, 30), ("", letters, 24), ("", letters + "+/", 40), ("AIza", letters + "_-", 35)]
     picked = [forms[i] for i in rng.integers(0, len(forms), n)]
     return [start + "".join(rng.choice(list(signs), size)) for start, signs, size in picked]
 
 
-def hidden_keys(rng: np.random.Generator, n: int, around: list[str]) -> list[list[str]]:
+def hidden_keys(rng: np.random.Generator, n: int, around: list[str], forms: list[tuple[str, str, int]] = KEY_FORMS) -> list[list[str]]:
     """Windows of made-up keys in the places of ``around``; every other key ends a longer string."""
     found = []
-    for i, key in enumerate(made_up_keys(rng, n)):
+    for i, key in enumerate(made_up_keys(rng, n, forms)):
         place = around[rng.integers(len(around))]
         string = f"{place[BEFORE:-AFTER].strip()}/{key}" if i % 2 else key
-        found.append(windows(place[:BEFORE] + string + place[-AFTER:], BEFORE, BEFORE + len(string)))
+        text = place[:BEFORE] + string + place[-AFTER:]
+        found.append(windows(text, BEFORE, BEFORE + len(string)))
     return found
 
 
@@ -202,6 +211,8 @@ def learn(docs: DataFrame) -> CharacterNetwork:
     rows += [(key[-1], 1) for key in hidden_keys(rng, 600, around)]
     network = CharacterNetwork()
     network.fit([w for w, _ in rows], np.array([y for _, y in rows], np.float32))
+    held = [hidden_keys(rng, 400, around, [form]) for form in KEY_FORMS if form[1] != HEXADECIMAL]
+    network.set_threshold([keys[k::2] for keys in held for k in range(2)])
     return network
 
 
