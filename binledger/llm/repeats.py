@@ -6,7 +6,9 @@
 2. Only anchors found in two or more documents matter. A context that an earlier document holds too is
    covered in full. The different contexts of an anchor go to one task, which builds a run-length index
    of them and walks through it to find every 50-byte string that an earlier document holds.
-3. The covered stretches return to their documents, which drop them.
+3. An anchor with more than ``MOST_CONTEXTS`` contexts would be too much for one task. Its 50-byte strings
+   are hashed and dealt out one by one instead, so the work grows with their number only.
+4. The covered stretches return to their documents, which drop them.
 
 Defined cases: earlier means a smaller ``doc_id``; rows that share an id do not count as earlier than
 one another, and NULL comes after every id; a NULL text is empty; texts under 50 bytes stay whole; an
@@ -31,6 +33,8 @@ from binledger.session import materialize
 LENGTH, ANCHOR = 50, 24
 #: Contexts of more windows (text that repeats itself) are cut into pieces.
 MOST_WINDOWS = 256
+#: Contexts of one run-length index, which then stays in the processor's cache.
+MOST_CONTEXTS = 2_000
 NEVER = 2**63 - 1
 
 
@@ -86,7 +90,7 @@ def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for unit in units(batches, ["anchor"]):
         waiting.append(unit)
         size += len(unit)
-        if size > 2_000:  # small indexes stay in the processor's cache
+        if size > MOST_CONTEXTS:
             yield solved(waiting)
             waiting, size = [], 0
     if waiting:
@@ -117,10 +121,10 @@ def find(docs: DataFrame) -> DataFrame:
 
     places = texts.select("doc", "version", "text").mapInArrow(placed, "doc bigint, version bigint, start bigint, end bigint, anchor bigint, content bigint")
     same = Window.partitionBy("anchor")
-    shared = places.select("*", F.min("doc").over(same).alias("low"), F.max("doc").over(same).alias("high"), (F.min("content").over(same) < F.max("content").over(same)).alias("differ"))
+    shared = places.select("*", F.min("doc").over(same).alias("low"), F.max("doc").over(same).alias("high"), (F.min("content").over(same) < F.max("content").over(same)).alias("differ"), (F.count(F.lit(1)).over(same) > MOST_CONTEXTS).alias("many"))
     first = F.min("doc").over(Window.partitionBy("anchor", "content"))
     judged = shared.where("low < high").withColumn("copied", F.col("doc") > first).where("copied or differ")
-    judged = materialize(judged.select("doc", "version", "start", "end", "copied", F.when(~F.col("copied"), F.col("anchor")).alias("anchor")), "contexts")
+    judged = materialize(judged.select("doc", "version", "start", "end", "copied", "many", F.when(~F.col("copied"), F.col("anchor")).alias("anchor")), "contexts")
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,10 +137,30 @@ def find(docs: DataFrame) -> DataFrame:
                 context = pa.array([raw[i:j] for i, j in zip(a.tolist(), b.tolist(), strict=True)], pa.binary())
                 yield pa.record_batch([anchor, part["doc"].take(pa.array(row)), part["version"].take(pa.array(row)), start, context], ["anchor", "doc", "version", "start", "context"])
 
-    new = judged.where("not copied").groupBy("doc", "version").agg(F.collect_set(F.struct("start", "end", "anchor")).alias("places"))
-    cut = texts.join(new, ["doc", "version"]).mapInArrow(cut_out, "anchor bigint, doc bigint, version bigint, start bigint, context binary")
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                data, first = text_bytes(part["text"])
+                lists = part["places"]
+                row = np.repeat(np.arange(len(part)), lists.value_lengths().to_numpy(zero_copy_only=False))
+                start, end = (lists.flatten().field(k).to_numpy() for k in range(2))
+                n = end - start - LENGTH + 1
+                row, start = np.repeat(row, n), np.repeat(start, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                at = start + first[row]
+                string = span_hashes(exact_prefix_hashes(data), at, at + LENGTH).view(np.int64)
+                yield pa.record_batch([pa.array(string), part["doc"].take(pa.array(row)), part["version"].take(pa.array(row)), pa.array(start)], ["string", "doc", "version", "start"])
+
+    def with_text(places: DataFrame) -> DataFrame:
+        return texts.join(places.groupBy("doc", "version").agg(F.collect_set(F.struct("start", "end", "anchor")).alias("places")), ["doc", "version"])
+
+    new = judged.where("not copied")
+    strings = materialize(with_text(new.where("many")).mapInArrow(hashed, "string bigint, doc bigint, version bigint, start bigint"), "strings")
+    earliest = strings.groupBy("string").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").select("string", "first")
+    # Written first, so that Spark can split the join's tasks where many documents hold one string.
+    again = strings.join(materialize(earliest, "earliest"), "string").where("doc > first").select("doc", "version", "start", (F.col("start") + LENGTH).alias("end"))
+    cut = with_text(new.where("not many")).mapInArrow(cut_out, "anchor bigint, doc bigint, version bigint, start bigint, context binary")
     found = cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_covered, "doc bigint, version bigint, start bigint, end bigint")
-    return judged.where("copied").select("doc", "version", "start", "end").union(found)
+    return judged.where("copied").select("doc", "version", "start", "end").union(again).union(found)
 
 
 def remove(docs: DataFrame) -> DataFrame:
