@@ -16,7 +16,8 @@ tables give an empty result.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from binledger.llm.textbytes import SIGNS, shingle_hashes, slices, word_hashes
+from binledger.session import materialize
 
 K1, B = 1.2, 0.75
 LEAST_SCORE = 0.75
@@ -62,17 +64,31 @@ def _sums(codes: np.ndarray, weights: np.ndarray, least: float) -> np.ndarray:
     return distinct[np.bincount(at, weights, len(distinct)) >= least - 1e-6]
 
 
-def build_index(texts: list[str]) -> dict[str, np.ndarray]:
-    """The inverted index as arrays: terms, their postings by item and by block of items, and the runs to verify."""
+class Statistics(NamedTuple):
+    """What the weights of words depend on, over all items."""
+
+    items: int
+    words: int
+    longest: int
+    terms: np.ndarray  # in order
+    frequency: np.ndarray  # items that hold each term
+
+
+def build_index(texts: list[str], total: Statistics | None = None) -> dict[str, np.ndarray]:
+    """The inverted index as arrays: terms, their postings by item and by block of items, and the runs to verify.
+
+    ``total`` is needed if ``texts`` are only a part of the items.
+    """
     words, first = word_hashes(pa.array(texts, pa.string()), SIGNS)
     length = np.diff(first)
     item = np.repeat(np.arange(len(texts)), length)
     terms, term = np.unique(words, return_inverse=True)
     pairs, count = np.unique(term * len(texts) + item, return_counts=True)
     term, item = np.divmod(pairs, len(texts))
-    df = np.bincount(term, minlength=len(terms))
-    idf = np.log1p((len(texts) - df + 0.5) / (df + 0.5))
-    weight = idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * length[item] / max(length.sum() / max(len(texts), 1), 1)))
+    total = total or Statistics(len(texts), int(length.sum()), int(length.max(initial=0)), terms, np.bincount(term, minlength=len(terms)))
+    df = total.frequency[np.searchsorted(total.terms, terms)]
+    idf = np.log1p((total.items - df + 0.5) / (df + 0.5))
+    weight = idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * length[item] / max(total.words / max(total.items, 1), 1)))
     weight /= np.bincount(item, weight, len(texts))[item]
     blocks = -(-len(texts) // BLOCK_ITEMS)
     in_block, at = np.unique(term * blocks + item // BLOCK_ITEMS, return_inverse=True)
@@ -85,7 +101,7 @@ def build_index(texts: list[str]) -> dict[str, np.ndarray]:
     for k, part in enumerate(("question", "answer")):
         runs, start = shingle_hashes(*word_hashes(pa.array([split_item(t)[k] for t in texts], pa.string()), SIGNS), RUN)
         out |= {part: runs, f"{part}_start": start}
-    return out | {"items": np.array(len(texts)), "stride": np.array(max(int(length.max(initial=0)), 1))}
+    return out | {"items": np.array(len(texts)), "stride": np.array(max(total.longest, 1))}
 
 
 def needed_terms(index: dict[str, np.ndarray], frequency: np.ndarray, least_score: float) -> np.ndarray:
@@ -157,6 +173,29 @@ def _overlap(index: dict[str, np.ndarray], part: str, item: int, passage: np.nda
     return float(np.isin(runs, own).mean())
 
 
+def statistics(items: DataFrame) -> Callable[[int], Statistics]:
+    """The statistics of all ``items`` (part, text), with the terms that a given part needs."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, first = word_hashes(batch["text"], SIGNS)
+            terms = [np.unique(words[a:b]).view(np.int64) for a, b in zip(first[:-1], first[1:], strict=True)]
+            yield pa.record_batch([batch["part"], pa.array(np.diff(first)), pa.array(terms, pa.list_(pa.int64()))], ["part", "length", "terms"])
+
+    sizes = materialize(items.select("part", "text").mapInArrow(counted, "part bigint, length bigint, terms array<bigint>"), "items")
+    n, words, longest = sizes.agg(F.count(F.lit(1)), F.sum("length"), F.max("length")).first()
+    terms = sizes.select("part", F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.collect_set("part").alias("parts"))
+    terms = materialize(terms, "terms")
+
+    def of_part(part: int) -> Statistics:
+        found = terms.where(F.array_contains("parts", F.lit(part).cast("long"))).select("term", "df").toArrow()
+        term, df = found["term"].to_numpy().view(np.uint64), found["df"].to_numpy()
+        order = np.argsort(term)
+        return Statistics(n, words, longest, term[order], df[order])
+
+    return of_part
+
+
 def find(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Rows doc_id, item_id, score, question_overlap, answer_overlap: each item found in each document.
 
@@ -166,10 +205,12 @@ def find(docs: DataFrame, items: DataFrame) -> DataFrame:
     doc_type, item_type = docs.schema["doc_id"].dataType.simpleString(), items.schema["item_id"].dataType.simpleString()
     out = f"doc_id {doc_type}, item_id {item_type}, score double, question_overlap double, answer_overlap double"
     found = docs.sparkSession.createDataFrame([], out)
+    parts = items.select("item_id", "text", F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)).cast("long").alias("part"))
+    total = statistics(parts) if passes > 1 else None
     for k in range(passes):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).select("item_id", "text").collect()
+        rows = parts.where(F.col("part") == k).select("item_id", "text").collect()
         texts = [r["text"] or "" for r in rows]
-        index = build_index(texts)
+        index = build_index(texts, total(k) if total else None)
         for part, side in (("question", 0), ("answer", 1)):
             index[f"{part}_words"] = np.diff(word_hashes(pa.array([split_item(t)[side] for t in texts], pa.string()), SIGNS)[1])
         shared = docs.sparkSession.sparkContext.broadcast((index, [r["item_id"] for r in rows]))  # at most INDEX_ITEMS items
