@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from binledger.llm import decontaminate, licenses, mixing, near_duplicates, quality, repeats, secrets, token_files, toxicity, urls
+from binledger.llm import (
+    alignment, centroids, decontaminate, licenses, mixing, near_duplicates, quality, repeats, secrets, token_files, toxicity, urls, vector_links,
+)
 from binledger.llm.native import read_table
 from binledger.session import scratch_path
 
@@ -93,3 +95,24 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without passages that earlier documents hold."""
     return repeats.remove(read_table(spark, folder, "documents")).drop("kept")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector, with the sum of squared distances of the cluster and of all, and the centroid's digest."""
+    found, means = centroids.cluster(read_table(spark, folder, "embeddings"), dimensions=64, k=8, rounds=10, seed="3:")
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    sums = sums.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy(F.lit(0))))  # a row for each cluster
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
+    clusters = sums.join(means.select("cluster", digest.alias("centroid_sha256")), "cluster")
+    return found.join(clusters, "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of near-duplicate vectors of every vector, and the group that it belongs to."""
+    return vector_links.link(read_table(spark, folder, "embeddings"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers lie beside each other in every document."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.align(read_table(spark, folder, "documents"), *files)

@@ -42,6 +42,22 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[starts[0] : starts[-1]], starts - starts[0]
 
 
+def blank_cuts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where stretches of text start: each text, and single blanks between two visible characters. The end is appended.
+
+    Tokenizers that never join a blank to the word before it can encode the stretches one by one. Beyond ASCII, only
+    Latin letters are known to be visible.
+    """
+    plain = (data > 32) & (data < 127)
+    latin = data == 0xC3  # first of the two bytes of U+00C0 to U+00FF
+    cut = data == 32
+    cut[1:] &= plain[:-1] | np.concatenate([[False], latin[:-2]])[: len(data) - 1]
+    cut[:-1] &= plain[1:] | latin[1:]
+    cut[-1:] = cut[:1] = False
+    cut[starts[:-1][starts[:-1] < len(data)]] = True
+    return np.append(np.flatnonzero(cut), len(data))
+
+
 def mixed(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit hashes."""
     h = (h ^ (h >> np.uint64(32))) * SPREAD

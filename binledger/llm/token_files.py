@@ -18,7 +18,6 @@ import os
 import sys
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 from types import ModuleType
 
 import numpy as np
@@ -27,11 +26,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from binledger.llm.textbytes import slices, text_bytes
+from binledger.llm.textbytes import blank_cuts, slices, text_bytes
+from binledger.llm.token_bytes import ByteLevelTokenizer
 
 BLOCK = 64
-#: Parts of words that a worker remembers with their ids.
-REMEMBERED = 1_000_000
+#: Bytes that a worker's memory of stretches may take, and what an entry takes beside its text and ids.
+REMEMBERED, ENTRY_BYTES = 48_000_000, 180
+#: Text bytes that are encoded at a time.
+SLICE_BYTES = 4_000_000
 PACKS = "shard int, first bigint, doc_ids array<bigint>, ends array<bigint>, bits int, ids binary"
 
 
@@ -48,7 +50,7 @@ def pack(ids: np.ndarray, bits: int) -> bytes:
     return out.tobytes()
 
 
-def unpack(stream: bytes, bits: int, start: int, end: int) -> np.ndarray:
+def unpack(stream: bytes | pa.Buffer, bits: int, start: int, end: int) -> np.ndarray:
     """The ids from ``start`` to before ``end``; only their blocks are read."""
     first, last = start // BLOCK, -(-end // BLOCK)
     rows = np.frombuffer(stream, "<u8", (last - first) * bits, first * bits * 8).reshape(-1, bits)
@@ -64,60 +66,53 @@ def unpack(stream: bytes, bits: int, start: int, end: int) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes whole texts, each distinct stretch between single blanks only once.
+    """Encodes whole texts, each distinct stretch between single blanks of a slice of texts only once.
 
-    The tokenizer's pattern always cuts before a single blank between two characters that are not
-    white space, and looks no further back, so the stretches can be encoded one by one.
+    Stretches seen before are remembered with their ids, up to ``REMEMBERED`` bytes. Common words come early, so a
+    full memory holds most of them; it starts afresh when most stretches of a slice are unknown to it.
     """
 
     def __init__(self, tokenizer_json: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer = ByteLevelTokenizer(tokenizer_json)
         self.forget()
 
     def forget(self) -> None:
-        """Start with no known stretches: their numbers, where each one's ids start, and all ids."""
+        """Start with no known stretches: their numbers, where each one's ids start, all ids, and bytes taken."""
         self.known: dict[bytes, int] = {}
-        self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
-
-    def cuts(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Where the stretches start, with the end appended. Beyond ASCII, only Latin letters are known not to be white space."""
-        plain = (data > 32) & (data < 127)
-        latin = data == 0xC3  # first of the two bytes of U+00C0 to U+00FF
-        cut = data == 32
-        cut[1:] &= plain[:-1] | np.concatenate([[False], latin[:-2]])[: len(data) - 1]
-        cut[:-1] &= plain[1:] | latin[1:]
-        cut[-1:] = cut[:1] = False
-        cut[starts[:-1][starts[:-1] < len(data)]] = True
-        return np.append(np.flatnonzero(cut), len(data))
+        self.starts, self.ids, self.taken = np.zeros(1, np.int64), np.zeros(0, np.uint32), 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, number of ids of each text)."""
         data, starts = text_bytes(texts)
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(starts) - 1, np.int64)
-        cuts = self.cuts(data, starts)
+        cuts = blank_cuts(data, starts)
         parts = pa.LargeBinaryArray.from_buffers(
             pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)]
         ).dictionary_encode()
         distinct, code = parts.dictionary.to_pylist(), parts.indices.to_numpy()
-        if len(self.known) > REMEMBERED:
-            self.forget()
-        known = self.known
-        if new := [x for x in distinct if x not in known]:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)]
-            known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
-            ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found))) + len(self.ids)
-            self.starts = np.concatenate([self.starts, ends])
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, ends[-1] - len(self.ids))])
-        code = np.fromiter(map(known.__getitem__, distinct), np.int64, len(distinct))[code]
-        size = self.starts[code + 1] - self.starts[code]
+        place = np.fromiter((self.known.get(x, -1) for x in distinct), np.int64, len(distinct))
+        unknown = np.flatnonzero(place < 0)
+        new = [distinct[i] for i in unknown.tolist()]
+        found, sizes = self.tokenizer.encode(new)
+        place[unknown] = np.arange(len(self.known), len(self.known) + len(new))
+        all_starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+        all_ids = np.concatenate([self.ids, found.astype(np.uint32)])
+        self._remember(new, all_starts, all_ids, mostly_new=2 * len(new) > len(distinct))
+        code = place[code]
+        size = all_starts[code + 1] - all_starts[code]
         ends = np.concatenate([[0], np.cumsum(size)])
-        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[code] - ends[:-1], size)]
+        ids = all_ids[np.arange(ends[-1]) + np.repeat(all_starts[code] - ends[:-1], size)]
         return ids, np.diff(ends[np.searchsorted(cuts, starts)])
 
+    def _remember(self, new: list[bytes], starts: np.ndarray, ids: np.ndarray, mostly_new: bool) -> None:
+        taken = self.taken + sum(map(len, new)) + ENTRY_BYTES * len(new) + 4 * (len(ids) - len(self.ids))
+        if taken <= REMEMBERED:
+            self.known.update(zip(new, range(len(self.known), len(starts) - 1), strict=True))
+            self.starts, self.ids, self.taken = starts, ids, taken
+        elif mostly_new:
+            self.forget()
+
 
 def worker_encoder(tokenizer_json: str) -> Encoder:
     """The encoder of this Python process; Spark gives one process many tasks, and they share what it knows."""
@@ -143,16 +138,15 @@ def write(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 0) -> N
     def packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, first = worker_encoder(shared.value), 0
         for batch in batches:
-            for part in slices(batch, most_bytes=16_000_000):
+            for part in slices(batch, most_bytes=SLICE_BYTES):
                 ids, sizes = encoder.encode(part["text"])
                 ends = np.cumsum(sizes + 1)
                 whole = np.full(ends[-1], end_id, np.uint32)
                 inner = np.ones(len(whole), bool)
                 inner[ends - 1] = False
                 whole[inner] = ids
-                columns = [[TaskContext.get().partitionId()], [first], [part["doc_id"]], [ends], [bits], [pack(whole, bits)]]
+                columns = [[TaskContext.get().partitionId()], [first], [part["doc_id"].to_pylist()], [ends], [bits], [pack(whole, bits)]]
                 types = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int32(), pa.binary()]
-                columns[2] = [part["doc_id"].to_pylist()]
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["shard", "first", "doc_ids", "ends", "bits", "ids"])
                 first += len(whole)
 
@@ -169,13 +163,14 @@ def read(spark: SparkSession, path: str) -> DataFrame:
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                ends = np.array(row["ends"], np.int64)
+            for k in range(len(batch)):  # a pack at a time
+                shard, first, doc_ids, pack_ends, bits, ids = (column[k] for column in batch.columns)
+                ends = pack_ends.values.to_numpy()
                 starts = np.concatenate([[0], ends[:-1]])
-                ids = memoryview(unpack(row["ids"], row["bits"], 0, int(ends[-1]))).cast("B")
-                sums = [zlib.crc32(ids[4 * a : 4 * b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+                whole = memoryview(unpack(ids.as_buffer(), bits.as_py(), 0, int(ends[-1]))).cast("B")
+                sums = [zlib.crc32(whole[4 * a : 4 * b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
                 yield pa.record_batch(
-                    [pa.array(row["doc_ids"], pa.int64()), pa.array([row["shard"]] * len(ends), pa.int32()), pa.array(starts + row["first"]), pa.array(ends - starts), pa.array(sums, pa.int64())],
+                    [doc_ids.values, pa.array(np.full(len(ends), shard.as_py(), np.int32)), pa.array(starts + first.as_py()), pa.array(ends - starts), pa.array(sums, pa.int64())],
                     ["doc_id", "shard", "start", "n_tokens", "ids_crc32"],
                 )
 
