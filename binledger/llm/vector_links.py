@@ -4,7 +4,8 @@
 2. Product quantisation: a vector goes to the inverted list of its nearest coarse centroid, and what is left of it is
    stored as one code for each group of columns, with the distance between vector and codes.
 3. Every vector searches all lists that can hold a partner. A partner within distance r of a vector lies on its own
-   list's side of the plane between two centroids, so lists whose plane is further than r away are left out.
+   list's side of the planes between centroids, so lists behind a plane further than r away are left out. Of two lists
+   only the vectors of the first search the second, and both partners count what they find.
 4. Inside a list, distances are read from tables of the vector against all codes. The stored distance bounds their
    error, so no partner is lost; what remains is compared exactly, by cosine in double precision.
 
@@ -78,11 +79,12 @@ class Quantizer:
         return own, codes.astype(np.uint8), np.sqrt(np.square(left).sum(1))
 
     def probes(self, points: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-        """(point, list) for every list that can hold a point within ``radius`` of the point."""
+        """(point, list) for the point's own list, and every later one that can hold a point within ``radius`` of it."""
         own, squares = nearest(points, self.coarse)
-        to_plane = (squares - squares[np.arange(len(points)), own][:, None]) / (2 * self.gaps[own])
-        to_plane[np.arange(len(points)), own] = 0
-        return np.nonzero(to_plane <= radius + SLACK)
+        near = np.arange(len(self.coarse)) >= own[:, None]
+        for other in range(len(self.coarse)):  # the planes between each list and the others
+            near &= squares - squares[:, [other]] <= 2 * (radius + SLACK) * self.gaps[other]
+        return np.nonzero(near)
 
     def distances(self, points: np.ndarray, own: int, codes: np.ndarray) -> np.ndarray:
         """Squared distances of points to coded vectors of list ``own``, read from tables."""
@@ -106,10 +108,16 @@ def _classes(vectors: DataFrame) -> DataFrame:
     """Different usable vectors of each label: node (a name), space, first_id, copies and vector."""
     good = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     kept = vectors.where(F.col("label").isNotNull() & good)
-    named = kept.select("vec_id", F.col("label").alias("space"), F.transform("embedding", lambda x: x.cast("double") + 0.0).alias("vector"))
+    named = kept.select("vec_id", F.col("label").alias("space"), _plain_zeros(vectors).alias("vector"))
     return named.groupBy("space", "vector").agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies")).withColumn("node", _node("space", "vector"))
 
 
+def _plain_zeros(vectors: DataFrame) -> F.Column:
+    """``embedding`` without negative zeros, which equal 0 but are written otherwise."""
+    element = vectors.schema["embedding"].dataType.elementType
+    return F.transform("embedding", lambda x: F.when(x == 0, F.lit(0).cast(element)).otherwise(x))
+
+
 def _node(label: str, vector: str) -> F.Column:
     return F.unhex(F.md5(F.to_json(F.struct(F.col(label).cast("string").alias("l"), F.col(vector).alias("v")), {"ignoreNullFields": "false"})))
 
@@ -128,7 +136,8 @@ def _search(unit_batches: Iterator[pa.RecordBatch], models: dict[int, Quantizer]
         codes = np.frombuffer(b"".join(unit["codes"].take(members).to_pylist()), np.uint8).reshape(len(members), -1)
         reach = np.square(radius + unit["error"].to_numpy()[members] + SLACK).astype(np.float32)
         own, root = unit["list"][0].as_py(), np.arange(len(members))
-        links, partner = np.zeros(len(searches), np.int64), np.full(len(searches), -1)
+        links, partner, found = np.zeros(len(searches), np.int64), np.full(len(searches), -1), np.zeros(len(members))
+        counts, visits = unit["copies"].to_numpy()[searches], unit["home"].to_numpy()[searches] != own
         for start in range(0, len(searches), AT_ONCE):
             part = searches[start : start + AT_ONCE]
             a, b = np.nonzero(model.distances(short[part], own, codes) <= reach)
@@ -136,12 +145,13 @@ def _search(unit_batches: Iterator[pa.RecordBatch], models: dict[int, Quantizer]
             a, b = a[linked], b[linked]
             links[start : start + len(part)] = np.bincount(a, copies[b], len(part))
             partner[start + a] = b
+            found += np.bincount(b, (counts * visits)[start + a], len(members))
             chain = a[1:] == a[:-1]  # partners of one search belong together
             root = roots(len(members), np.concatenate([np.arange(len(members)), b[1:][chain]]), np.concatenate([root, b[:-1][chain]]))
-        hit, inner = partner >= 0, np.flatnonzero(root != np.arange(len(root)))
+        hit, inner = partner >= 0, np.flatnonzero((root != np.arange(len(root))) | (found > 0))
         a = np.concatenate([names[searches[hit]], names[members[inner]]])
         b = np.concatenate([names[members[partner[hit]]], names[members[root[inner]]]])
-        yield pa.record_batch([pa.array(a, pa.binary()), pa.array(b, pa.binary()), pa.array(np.concatenate([links[hit], np.zeros(len(inner), np.int64)]))], ["a", "b", "links"])
+        yield pa.record_batch([pa.array(a, pa.binary()), pa.array(b, pa.binary()), pa.array(np.concatenate([links[hit], found[inner].astype(np.int64)]))], ["a", "b", "links"])
 
 
 def link(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -172,9 +182,9 @@ def link(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     places = classes.select("node", "vector").mapInArrow(coded, "node binary, list int, codes binary, error float, probes array<int>")
     stored = materialize(classes.join(places, "node").withColumn("size", F.size("vector")), "coded-vectors")
     place = ["space", "size", "list"]
-    members = stored.select(*place, "node", "vector", "copies", "codes", "error", F.lit(False).alias("searching"))
+    members = stored.select(*place, "node", "vector", "copies", F.col("list").alias("home"), "codes", "error", F.lit(False).alias("searching"))
     searches = stored.select(
-        "space", "size", F.explode("probes").alias("list"), "node", "vector", "copies", F.lit(None).cast("binary").alias("codes"), F.lit(None).cast("float").alias("error"), F.lit(True).alias("searching")
+        "space", "size", F.explode("probes").alias("list"), "node", "vector", "copies", F.col("list").alias("home"), F.lit(None).cast("binary").alias("codes"), F.lit(None).cast("float").alias("error"), F.lit(True).alias("searching")
     )
     # How many chunks each list's vectors and searches are cut into: one small row for each list.
     chunks = members.groupBy(*place).agg(F.ceil(F.count(F.lit(1)) / MEMBERS).cast("int").alias("m")).join(
@@ -187,15 +197,15 @@ def link(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         return rows.join(chunks, place).select("*", mine, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(f"{other}_chunk"))
 
     both = dealt(members, "m", "s").unionByName(dealt(searches, "s", "m")).withColumn("unit", F.xxhash64(*place, "m_chunk", "s_chunk"))
-    both = both.repartition("unit").sortWithinPartitions("unit").select("unit", "list", "node", "vector", "copies", "codes", "error", "searching")
+    both = both.repartition("unit").sortWithinPartitions("unit").select("unit", "list", "home", "node", "vector", "copies", "codes", "error", "searching")
     linked = materialize(both.mapInArrow(lambda batches: _search(batches, models, threshold), "a binary, b binary, links bigint"), "vector-links")
 
     links = linked.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     named = classes.select("node", "first_id", "copies").join(components(linked.select("a", "b")), "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = named.join(named.groupBy("root").agg(F.min("first_id").alias("component")), "root").join(links, "node", "left")
     named = named.select("node", "component", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n"))
-    own = _node("label", "scaled")
-    rows = vectors.select("vec_id", "label", F.transform("embedding", lambda x: x.cast("double") + 0.0).alias("scaled")).select("vec_id", own.alias("node"))
+    own = _node("label", "plain")
+    rows = vectors.select("vec_id", "label", _plain_zeros(vectors).alias("plain")).select("vec_id", own.alias("node"))
     component = F.when(F.col("n").isNull(), F.col("vec_id")).otherwise(F.col("component"))
     return rows.join(named, "node", "left").select(
         "vec_id", F.coalesce("n", F.lit(0)).alias("n_links"), component.alias("component_id"), F.col("vec_id").eqNullSafe(component).alias("kept")
