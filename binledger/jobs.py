@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from binledger.plans import approx, commands, ingest, insights, integrity, ledger, predict, reports
+from binledger import writes
+from binledger.plans import approx, commands, ingest, insights, integrity, ledger, predict, reports, resends, spelling
 from binledger.session import scratch_path
 from binledger.sources import csv_files, sinks
 from binledger.streaming import jobs as streaming
+from binledger.sources.store import Store
 from binledger.sources.tables import load_inventory, read_table
 
 # Defaults for parameterised jobs.
@@ -163,11 +165,26 @@ def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return ledger.dedupe_ledger(read_table(spark, folder, "inventory_transactions"))
+    """The ledger with one row for each transaction, as stored."""
+    store = _store(spark, folder)
+    writes.dedupe_ledger(store)
+    return store.table("inventory_transactions")
 
 
 def merge_ledger_increment(spark: SparkSession, folder: str, cutoff: str = DEFAULT_LEDGER_CUTOFF) -> DataFrame:
-    return ledger.merge_ledger_increment(read_table(spark, folder, "inventory_transactions"), cutoff)
+    """Store the ledger before ``cutoff`` by month, merge the rows from then on into it, and read it back."""
+    rows, path = read_table(spark, folder, "inventory_transactions"), scratch_path(spark, "ledger")
+    later = F.col("transaction_datetime") >= F.lit(cutoff).cast("timestamp_ntz")
+    writes.merge_ledger(rows.where(~later), path)
+    writes.merge_ledger(rows.where(later), path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that break a rule of the stored tables; they and the accepted rows are stored apart."""
+    store = _store(spark, folder)
+    writes.quarantine(store)
+    return store.result("quarantine", "quarantined")
 
 
 def rebuild_lots_from_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,9 +254,16 @@ def command_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return commands.command_outcomes(read_table(spark, folder, "bin_commands"), inv.lots, inv.locations)
 
 
+def _store(spark: SparkSession, folder: str) -> Store:
+    """A new store below the checkpoint folder that starts from the tables of ``folder``."""
+    return Store(spark, scratch_path(spark, "store"), folder)
+
+
 def apply_bin_commands(spark: SparkSession, folder: str) -> DataFrame:
-    change = commands.apply_actions(_inv(spark, folder), read_table(spark, folder, "bin_commands"))
-    return change.inventory.lots
+    """The lots after all bulk actions; lots and ledger are stored."""
+    store = _store(spark, folder)
+    writes.apply_commands(store, read_table(spark, folder, "bin_commands"))
+    return store.table("inventory_lots")
 
 
 def bulk_action_from_search(
@@ -251,27 +275,37 @@ def bulk_action_from_search(
     zone: str | None = DEFAULT_BULK_ACTION[2],
     as_of: str = DEFAULT_AS_OF,
 ) -> DataFrame:
-    inv = _inv(spark, folder)
-    selected = reports.search_bins(inv, term).select("inventory_lot_id")
-    request = commands.search_commands(selected, action, to_location_id, zone, as_of)
-    return commands.apply_actions(inv, request).inventory.lots
+    """The lots after one action on a search result; lots and ledger are stored."""
+    store = _store(spark, folder)
+    selected = reports.search_bins(store.inventory(), term).select("inventory_lot_id")
+    writes.search_action(store, selected, action, to_location_id, zone, as_of)
+    return store.table("inventory_lots")
 
 
 def create_bins(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    change = commands.create_bins(_inv(spark, folder), read_table(spark, folder, "bin_requests"), as_of)
-    return change.outcomes
+    """The outcome of every create request; new lots and ledger rows are stored."""
+    store = _store(spark, folder)
+    writes.create_bins(store, read_table(spark, folder, "bin_requests"), as_of)
+    return store.result("create-bins", "outcomes")
 
 
 def add_events(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    _, outcomes = commands.add_events(
-        read_table(spark, folder, "store_events"), read_table(spark, folder, "event_requests"), as_of
-    )
-    return outcomes
+    """The outcome of every event request; new events are stored."""
+    store = _store(spark, folder)
+    writes.add_events(store, read_table(spark, folder, "event_requests"), as_of)
+    return store.result("add-events", "outcomes")
 
 
 def archive_events(spark: SparkSession, folder: str) -> DataFrame:
-    _, outcomes = commands.archive_events(_inv(spark, folder), read_table(spark, folder, "archive_requests"))
-    return outcomes
+    """The outcome of every archive request; the events are stored."""
+    store = _store(spark, folder)
+    writes.archive_events(store, read_table(spark, folder, "archive_requests"))
+    return store.result("archive-events", "outcomes")
+
+
+def update_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """The lots after everything received is applied; all changed tables and outcomes are stored."""
+    return writes.update_inventory(spark, folder, scratch_path(spark, "store")).table("inventory_lots")
 
 
 # Intake
@@ -304,21 +338,24 @@ def _import_all(spark: SparkSession, folder: str, blank_bins: str = "single") ->
     return ingest.import_uploads(_inv(spark, folder), _upload_records(spark, folder), blank_bins=blank_bins)
 
 
+def _stored_import(spark: SparkSession, folder: str, records: DataFrame, blank_bins: str = "single") -> Store:
+    store = _store(spark, folder)
+    writes.import_uploads(store, records, blank_bins=blank_bins)
+    return store
+
+
 def import_uploads(spark: SparkSession, folder: str, blank_bins: str = "single") -> DataFrame:
-    """Outcome of every upload record, importing all uploads in arrival order."""
-    return _import_all(spark, folder, blank_bins).outcomes
+    """Outcome of every upload record, importing all uploads in arrival order; all new rows are stored."""
+    return _stored_import(spark, folder, read_table(spark, folder, "upload_rows"), blank_bins).result("import-uploads", "outcomes")
 
 
 def import_upload(spark: SparkSession, folder: str, upload_id: int | None = None) -> DataFrame:
     """Import one upload against the stored tables alone; by default the first to arrive."""
-    records = _upload_records(spark, folder)
+    rows = read_table(spark, folder, "upload_rows")
     if upload_id is None:
-        first = records.orderBy("upload_time", "upload_id").select("upload_id").first()
-        if first is None:
-            return ingest.import_uploads(_inv(spark, folder), records).outcomes
-        upload_id = first["upload_id"]
-    one = records.where(F.col("upload_id") == upload_id)
-    return ingest.import_uploads(_inv(spark, folder), one).outcomes
+        first = rows.orderBy("uploaded_at", "upload_id").select("upload_id").first()
+        upload_id = first["upload_id"] if first else None
+    return _stored_import(spark, folder, rows.where(F.col("upload_id") == upload_id)).result("import-uploads", "outcomes")
 
 
 def import_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -334,11 +371,21 @@ def first_rejections(spark: SparkSession, folder: str, limit: int = 50) -> DataF
 
 
 def new_upload_categories(spark: SparkSession, folder: str) -> DataFrame:
-    return _import_all(spark, folder).new_categories
+    """Categories that importing all uploads creates; they are stored with the rest of the import."""
+    return _stored_import(spark, folder, read_table(spark, folder, "upload_rows")).result("import-uploads", "new_categories")
 
 
 def new_upload_events(spark: SparkSession, folder: str) -> DataFrame:
-    return _import_all(spark, folder).new_events
+    """Events that importing all uploads creates; they are stored with the rest of the import."""
+    return _stored_import(spark, folder, read_table(spark, folder, "upload_rows")).result("import-uploads", "new_events")
+
+
+def category_spelling_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    return spelling.category_suggestions(read_table(spark, folder, "upload_rows"), read_table(spark, folder, "categories"))
+
+
+def resent_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    return resends.resent_uploads(read_table(spark, folder, "upload_rows"))
 
 
 # Received CSV files
@@ -350,10 +397,17 @@ def read_bin_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def import_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    files = read_table(spark, folder, "upload_files")
-    records, _ = csv_files.read_upload_files(files)
-    result = ingest.import_uploads(_inv(spark, folder), ingest.file_records(records, files))
-    return result.outcomes.withColumnRenamed("upload_id", "file_id")
+    """Outcome of every record of the received CSV files; all new rows and the rejected files are stored."""
+    store = _store(spark, folder)
+    writes.import_files(store, read_table(spark, folder, "upload_files"))
+    return store.result("import-files", "outcomes").withColumnRenamed("upload_id", "file_id")
+
+
+def upload_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every received CSV file."""
+    store, files = _store(spark, folder), read_table(spark, folder, "upload_files")
+    writes.import_files(store, files)
+    return ingest.file_report(files, store.result("import-files", "outcomes"), store.result("import-files", "rejected_files"))
 
 
 # Streams: each runs until the available input is consumed, then returns the

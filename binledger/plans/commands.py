@@ -43,11 +43,12 @@ EVENT_COLUMNS = [f.name for f in table_schema("store_events").fields]
 
 @dataclass(frozen=True)
 class Change:
-    """Result of a state change: new tables, appended ledger rows and outcomes."""
+    """Result of a state change: new tables, appended ledger rows and lots, and outcomes."""
 
     inventory: Inventory
     new_ledger_rows: DataFrame
     outcomes: DataFrame
+    new_lots: DataFrame | None = None
 
 
 def max_id(df: DataFrame, col: str) -> int:
@@ -159,7 +160,7 @@ def action_ledger_rows(applied: DataFrame, lots: DataFrame, start: int) -> DataF
         F.col("current_location_id").alias("_start_loc"),
     ).dropDuplicates(["_lot"])
     rows = applied.withColumn("_dest", F.when(action == "move", F.col("to_location_id")))
-    rows = last_before(rows, ["inventory_lot_id"], ["request_id"], "_dest", "_prev_dest")
+    rows = last_before(rows, ["inventory_lot_id"], ["request_id", "inventory_lot_id"], "_dest", "_prev_dest")
     rows = rows.join(start_info, rows["inventory_lot_id"] == start_info["_lot"])
     ledger_rows = rows.select(
         "request_id",
@@ -361,6 +362,7 @@ def create_bins(inv: Inventory, requests: DataFrame, as_of: str) -> Change:
         ),
         new_ledger_rows=new_ledger,
         outcomes=decided.select("request_id", "bin_number", "outcome", "message"),
+        new_lots=new_lots,
     )
 
 
@@ -375,7 +377,7 @@ def _parse_form_date(c: F.Column) -> tuple[F.Column, F.Column]:
 def add_events(events: DataFrame, requests: DataFrame, as_of: str) -> tuple[DataFrame, DataFrame]:
     """Add events from form posts in ``request_id`` order.
 
-    Returns (new events table, outcomes). outcome, first that applies:
+    Returns (added events, outcomes). outcome, first that applies:
     missing (no name), exists (name equal, case-sensitively, to a stored
     name or one added by an earlier request), bad_date, else added. Names
     are used as given; blank dates become NULL; notes default to ''; the
@@ -429,7 +431,7 @@ def add_events(events: DataFrame, requests: DataFrame, as_of: str) -> tuple[Data
         "is_active",
         F.lit(as_of).cast("timestamp_ntz").alias("created_at"),
     )
-    return events.unionByName(new_rows), outcomes
+    return new_rows, outcomes
 
 
 def archive_events(inv: Inventory, archive_requests: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -461,6 +461,16 @@ def import_summary(outcomes: DataFrame, key: str = "upload_id") -> DataFrame:
     )
 
 
+def file_report(files: DataFrame, outcomes: DataFrame, rejected: DataFrame) -> DataFrame:
+    """For every received file: rejected with a reason, or imported with its numbers of created and skipped records."""
+    counts = import_summary(outcomes).withColumnRenamed("upload_id", "file_id")
+    report = files.select("file_id", "file_name").join(rejected.select("file_id", "reason"), "file_id", "left").join(counts, "file_id", "left")
+    return report.select(
+        "file_id", "file_name", F.when(F.col("reason").isNull(), F.lit("imported")).otherwise(F.lit("rejected")).alias("outcome"),
+        F.col("reason").alias("message"), *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("created_count", "skipped_count")],
+    )
+
+
 def rejection_reason_counts(outcomes: DataFrame, key: str = "upload_id") -> DataFrame:
     return outcomes.groupBy(key, "outcome").agg(F.count(F.lit(1)).cast("long").alias("records"))
 

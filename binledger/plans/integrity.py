@@ -58,29 +58,29 @@ def _violations(df: DataFrame, table: str, rule: F.Column) -> DataFrame:
     )
 
 
-def _required(table: str, df: DataFrame) -> list[F.Column]:
+def required_rules(table: str, df: DataFrame) -> list[F.Column]:
     """The rules of required columns."""
     required = [c for c in df.columns if c not in NULLABLE_COLUMNS[table]]
     return [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in required]
 
 
-def _domains(table: str, df: DataFrame) -> list[F.Column]:
-    """The value rules of a table; only lots and the ledger have some."""
+def value_rules(table: str, df: DataFrame) -> list[F.Column]:
+    """The value rules of a table in column order; only lots and the ledger have some."""
     rules = []
     if table == "inventory_lots":
-        rules.append(F.when(F.col("quantity_on_hand") < 0, F.lit("check:quantity_on_hand")))
         rules.append(
             F.when(
                 F.col("warehouse_zone").isNotNull() & ~F.col("warehouse_zone").isin(*ZONES),
                 F.lit("check:warehouse_zone"),
             )
         )
+        rules.append(F.when(F.col("quantity_on_hand") < 0, F.lit("check:quantity_on_hand")))
     if table == "inventory_transactions":
         rules.append(F.when(F.col("quantity") <= 0, F.lit("check:quantity")))
     return rules
 
 
-def row_rule_violations(inv: Inventory, families: tuple = (_required, _domains)) -> DataFrame:
+def row_rule_violations(inv: Inventory, families: tuple = (required_rules, value_rules)) -> DataFrame:
     """Violations of the rules that a single row can break: one scan per table that has such rules."""
     parts = []
     for table, df in inv.named().items():
@@ -94,11 +94,11 @@ def row_rule_violations(inv: Inventory, families: tuple = (_required, _domains))
 
 
 def not_null_violations(inv: Inventory) -> DataFrame:
-    return row_rule_violations(inv, (_required,))
+    return row_rule_violations(inv, (required_rules,))
 
 
 def domain_violations(inv: Inventory) -> DataFrame:
-    return row_rule_violations(inv, (_domains,))
+    return row_rule_violations(inv, (value_rules,))
 
 
 def unique_violations(inv: Inventory) -> DataFrame:

@@ -5,15 +5,17 @@ file_id, file_name, received_at, content). Files are spread over the tasks and
 each is read from start to end by one of them, because a quoted cell may span
 lines. Cells are separated by commas; double quotes enclose cells, with a doubled
 quote for a quote; LF and CRLF end records, also mixed in one file, and stay as
-they are inside quotes. Empty lines are skipped and not counted. The first record
-is the header; data records are numbered from 2. Headers match exactly, and a
-header that repeats means its last column.
+they are inside quotes. A CR alone is part of its cell. The first line is the header;
+a file that is empty or starts with an empty line has none. Later empty lines are skipped
+and not counted; data records are numbered from 2. Headers match exactly, and a header
+that repeats means its last column.
 """
 
 from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
 from collections.abc import Iterator
 
@@ -41,20 +43,24 @@ MISSING_HEADER = "CSV is missing headers."
 
 _RECORD = "file_id bigint, row_number bigint, " + ", ".join(f"{field} string" for field in FIELD_ALIASES)
 _BATCH_RECORDS = 10_000
+_LONE_CR = re.compile(r"\r(?!\n)")
 
 
 def file_rows(content: str | None) -> Iterator[list[str]]:
     """The six fields of each record of a file; the first item stands for the header."""
     csv.field_size_limit(2**31 - 1)
-    records = filter(None, csv.reader(io.StringIO((content or "").removeprefix("\ufeff"), newline="")))
+    text = (content or "").removeprefix("\ufeff")
+    lone = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in text)  # stands for a CR alone while the lines are read
+    records = csv.reader(io.StringIO(_LONE_CR.sub(lone, text), newline=""))
     header = next(records, None)
-    if header is None:
+    if not header:
         return
+    header = [name.replace(lone, "\r") for name in header]
     last = {name: column for column, name in enumerate(header)}
     columns = [[last[alias] for alias in aliases if alias in last] for aliases in FIELD_ALIASES.values()]
     yield [""] * len(columns)
-    for cells in records:
-        stripped = [[cells[c].strip() for c in found if c < len(cells)] for found in columns]
+    for cells in filter(None, records):
+        stripped = [[cells[c].replace(lone, "\r").strip() for c in found if c < len(cells)] for found in columns]
         yield [next(filter(None, values), "") for values in stripped]
 
 

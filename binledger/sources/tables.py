@@ -227,17 +227,11 @@ class Inventory:
         return {_STORED_NAME[f]: self._get(f) for f in _FIELDS}
 
 
+def inventory_of(tables: dict[str, DataFrame | Callable[[], DataFrame]]) -> Inventory:
+    """An inventory of tables given under their stored names."""
+    return Inventory(**{field: tables[name] for field, name in _STORED_NAME.items()})
+
+
 def load_inventory(spark: SparkSession, folder: str) -> Inventory:
     """The six stored tables of ``folder``, each read with its declared schema on first use."""
-    return Inventory(
-        **{
-            field: (lambda name=name: read_table(spark, folder, name))
-            for field, name in _STORED_NAME.items()
-        }
-    )
-
-
-def write_inventory(inv: Inventory, folder: str, mode: str = "errorifexists") -> None:
-    """Write the six tables as ``<folder>/<name>.parquet``."""
-    for name, df in inv.named().items():
-        df.write.mode(mode).parquet(table_path(folder, name))
+    return inventory_of({name: (lambda name=name: read_table(spark, folder, name)) for name in STORED_TABLES})
