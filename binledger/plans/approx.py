@@ -4,9 +4,8 @@
   (``approx_count_distinct``), merged partially on every task;
 * stay-length quantiles per location: Greenwald-Khanna summaries
   (``percentile_approx``), also merged partially;
-* most-typed category spellings: a frequent-items pass (``freqItems``) finds
-  every spelling above the support threshold in one pass with bounded
-  memory, then only those candidates are counted.
+* most-typed category spellings: a frequent-items sketch (``approx_top_k``) that
+  follows a bounded number of spellings on every task.
 """
 
 from __future__ import annotations
@@ -21,6 +20,8 @@ from binledger.plans.ledger import bin_location_dwell
 DISTINCT_RSD = 0.01
 # percentile_approx accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 1000
+# Spellings that the frequent-items sketch follows; its counts are off by about 3.5 / TRACKED_ITEMS of all records at most.
+TRACKED_ITEMS = 10_000
 
 
 def approx_lots_touched_by_location(ledger: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -52,27 +53,8 @@ def approx_dwell_quantiles(ledger: DataFrame, accuracy: int = QUANTILE_ACCURACY)
     )
 
 
-def approx_top_upload_categories(
-    upload_rows: DataFrame, k: int = 20, support: float = 0.005
-) -> DataFrame:
-    """Up to ``k`` category spellings typed most often in uploads, with their counts.
-
-    ``freqItems`` returns every key whose share of records is at least
-    ``support`` (possibly with a few extra candidates) using bounded memory
-    per task; the candidates, a short list, are then counted in a second
-    pass that filters to them, so the full key space is never shuffled.
-    """
-    records = upload_rows.dropDuplicates(["upload_id", "row_number"]).select(
-        F.lower(clean_text("category")).alias("category_key")
-    )
-    keyed = records.where(F.col("category_key") != "")
-    row = keyed.stat.freqItems(["category_key"], support).first()
-    candidates = [c for c in (row[0] if row else []) if c is not None]
-    if not candidates:
-        return keyed.select("category_key", F.lit(0.0).alias("approx_records")).where(F.lit(False))
-    counts = (
-        keyed.where(F.col("category_key").isin(candidates))
-        .groupBy("category_key")
-        .agg(F.count(F.lit(1)).cast("double").alias("approx_records"))
-    )
-    return counts.orderBy(F.col("approx_records").desc(), F.col("category_key")).limit(k)
+def approx_top_upload_categories(upload_rows: DataFrame, k: int = 20, tracked: int = TRACKED_ITEMS) -> DataFrame:
+    """Up to ``k`` category spellings typed most often in uploads, with their estimated counts."""
+    records = upload_rows.dropDuplicates(["upload_id", "row_number"]).select(F.lower(clean_text("category")).alias("category_key"))
+    top = records.where("category_key <> ''").agg(F.expr(f"approx_top_k(category_key, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(F.col("t.item").alias("category_key"), F.col("t.count").cast("double").alias("approx_records"))

@@ -96,3 +96,14 @@ def test_mixed_line_ends_and_a_wide_file(spark):
         (3, 2): ("1", 'Toys\r\nand "more"', "x"), (3, 3): ("2", '5" pipe', ""), (4, 2): ("9", "", ""),
     }
     assert {r.file_id for r in rejected.collect()} == {5, 6}
+
+
+def test_lone_cr_and_empty_first_line(spark):
+    t = dt.datetime(2024, 1, 1)
+    # Made-up files: a CR inside a plain and a quoted cell, and files that start with an empty line.
+    contents = ["Bin,Category\r\n1,a\rb\r\n2,\"c\rd\"\n", "\nBin,Category\n1,a\n", "\ufeff\r\nBin\n1\n", "Bin\n\n\n7\n"]
+    files = spark.createDataFrame([(i, "f.csv", t, c) for i, c in enumerate(contents)], table_schema("upload_files"))
+    records, rejected = csv_files.read_upload_files(files)
+    got = {(r.file_id, r.row_number, r.bin_number, r.category) for r in records.collect()}
+    assert got == {(0, 2, "1", "a\rb"), (0, 3, "2", "c\rd"), (3, 2, "7", "")}
+    assert {r.file_id for r in rejected.collect()} == {1, 2}

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 
 from binledger.plans import approx, ledger
-from binledger.sources.tables import read_table
+from binledger.sources.tables import read_table, table_schema
 
 
 def test_lots_touched_within_five_percent(spark, sf001):
@@ -50,3 +52,11 @@ def test_top_categories_cover_heavy_keys(spark, sf001):
     for k, n in heavy.items():
         assert k in got.index
         assert abs(got[k] - n) <= 0.001 * total
+
+
+def test_top_categories_do_not_lose_to_rare_ones(spark):
+    names = [f"often {i}" for i in range(25) for _ in range(40)] + [f"rare {i}" for i in range(9000)]
+    t = dt.datetime(2024, 1, 1)
+    rows = spark.createDataFrame([(1, "f", t, i, "", n, "", "", "", "") for i, n in enumerate(names)], table_schema("upload_rows"))
+    got = approx.approx_top_upload_categories(rows).collect()
+    assert len(got) == 20 and all(r.category_key.startswith("often") and abs(r.approx_records - 40) <= 10 for r in got)
