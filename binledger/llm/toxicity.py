@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from binledger.llm.textbytes import prefix_hashes, slices, span_hashes, text_bytes, word_places
+from binledger.session import materialize
 
 #: At most so many labelled documents are used for learning.
 TRAINING_DOCUMENTS = 20_000
@@ -87,8 +88,9 @@ class ToxicityModel:
         """(number of words, segments) of every text."""
         hashes, first = tokens(texts)
         scores = self.word_scores(hashes) - DRIFT
-        again = np.append(False, hashes[1:, 0] == hashes[:-1, 0])
-        scores[again[: len(scores)]] = -DRIFT  # a word said again at once adds nothing
+        again = np.append(False, hashes[1:, 0] == hashes[:-1, 0])[: len(scores)]
+        again[first[first < len(scores)]] = False  # the word before a text's first one is another text's
+        scores[again] = -DRIFT  # a word said again at once adds nothing
         up = np.flatnonzero(scores > 0)
         cut = np.searchsorted(up, first)
         out = []
@@ -125,6 +127,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
                 yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(both[0]), pa.array(both[1])], ["key", "clean", "toxic"])
 
     counts = sample.mapInArrow(counted, "key bigint, clean bigint, toxic bigint").groupBy("key").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    counts = materialize(counts, "toxic-tokens")
     totals = counts.agg(F.coalesce(F.sum("clean"), F.lit(0)), F.coalesce(F.sum("toxic"), F.lit(0)))
     n0, n1 = map(float, totals.first())
     none = np.zeros(0)
