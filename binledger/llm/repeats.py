@@ -6,8 +6,9 @@
 2. Only anchors found in two or more documents matter. A context that an earlier document holds too is
    covered in full. The different contexts of an anchor go to one task, which builds a run-length index
    of them and walks through it to find every 50-byte string that an earlier document holds.
-3. An anchor with more than ``MOST_CONTEXTS`` contexts would be too much for one task. Its 50-byte strings
-   are hashed and dealt out one by one instead, so the work grows with their number only.
+3. An anchor with more than ``MOST_CONTEXTS`` different contexts would be too much for one task. A window has 26 bytes
+   beside its anchor, so 13 or more stand on one side; windows that agree in these 13 bytes too form a smaller
+   group, and are then treated alike. What is still too large is split again, by 7, 3, 2 and 1 more bytes.
 4. The covered stretches return to their documents, which drop them.
 
 Defined cases: earlier means a smaller ``doc_id``; rows that share an id do not count as earlier than
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +35,8 @@ from binledger.session import materialize
 LENGTH, ANCHOR = 50, 24
 #: Contexts of more windows (text that repeats itself) are cut into pieces.
 MOST_WINDOWS = 256
-#: Contexts of one run-length index, which then stays in the processor's cache.
-MOST_CONTEXTS = 2_000
+#: Different contexts of one anchor in one run-length index, which then stays in the processor's cache.
+MOST_CONTEXTS = 500
 NEVER = 2**63 - 1
 
 
@@ -97,6 +99,74 @@ def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield solved(waiting)
 
 
+def _around_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut contexts where the first anchor of their windows changes, and note where it stands (low, high)."""
+    for batch in batches:
+        data, first = text_bytes(batch["context"])
+        n = np.diff(first) - LENGTH + 1
+        row = np.repeat(np.arange(len(n)), n)
+        window = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + first[row]
+        at = np.arange(len(data) - ANCHOR + 1)
+        hashes = (span_hashes(exact_prefix_hashes(data), at, at + ANCHOR) | np.uint64(1)).view(np.int64)
+        here = np.flatnonzero(hashes == batch["anchor"].to_numpy()[np.searchsorted(first, at, "right") - 1])
+        anchor = here[np.searchsorted(here, window)]
+        a = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1]))[: len(row)])
+        b = np.append(a[1:], len(row))[: len(a)] - 1
+        yield _parts(batch, data, first, row[a], window[a], window[b] + LENGTH, anchor[a], anchor[a] + ANCHOR)
+
+
+def _parts(batch: pa.RecordBatch, data: np.ndarray, first: np.ndarray, row: np.ndarray, start: np.ndarray, end: np.ndarray, low: np.ndarray, high: np.ndarray) -> pa.RecordBatch:
+    """Parts [start, end) of the contexts ``row``, grouped by the bytes [low, high) that their windows share."""
+    raw, prefix = data.tobytes(), exact_prefix_hashes(data)
+    group = span_hashes(prefix, low, high) + (high - low).astype(np.uint64)
+    context = pa.array([raw[i:j] for i, j in zip(start.tolist(), end.tolist(), strict=True)], pa.binary())
+    doc, version = (batch[c].take(pa.array(row)) for c in ("doc", "version"))
+    columns = [pa.array(x) for x in (group.view(np.int64), span_hashes(prefix, start, end).view(np.int64), batch["start"].to_numpy()[row] + start - first[row], low - start, high - start)]
+    return pa.record_batch([*columns[:2], doc, version, *columns[2:], context], ["anchor", "content", "doc", "version", "start", "low", "high", "context"])
+
+
+_PARTS = "anchor bigint, content bigint, doc bigint, version bigint, start bigint, low bigint, high bigint, context binary"
+
+
+def _deepen(more: int):
+    """Splits contexts into windows with ``more`` bytes left of what they share, and windows with as many right of it."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, first = text_bytes(batch["context"])
+            low, high = (batch[c].to_numpy() + first[:-1] for c in ("low", "high"))
+            windows_end = first[1:] - LENGTH + 1
+            middle = np.clip(low - more + 1, first[:-1], windows_end)  # windows before it have the bytes on their left
+            left, right = np.flatnonzero(middle > first[:-1]), np.flatnonzero(middle < windows_end)
+            yield _parts(
+                batch, data, first, np.concatenate([left, right]), np.concatenate([first[left], middle[right]]), np.concatenate([middle[left] + LENGTH - 1, first[right + 1]]),
+                np.concatenate([low[left] - more, low[right]]), np.concatenate([high[left], high[right] + more]),
+            )
+
+    return split
+
+
+def _split_large(contexts: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]:
+    """(stretches that an earlier document holds, contexts in groups of up to ``MOST_CONTEXTS``) from large groups."""
+    found, small = [], []
+    large, left = contexts.mapInArrow(_around_anchors, _PARTS), LENGTH - ANCHOR
+    while left:
+        more = -(-left // 2)
+        left -= more
+        parts = large.mapInArrow(_deepen(more), _PARTS)
+        parts = materialize(parts, "context-parts")
+        if parts.isEmpty():
+            break
+        holders = parts.groupBy("anchor", "content").agg(F.min("doc").alias("first"))
+        parts = parts.join(holders, ["anchor", "content"])
+        found.append(parts.where("doc > first").select("doc", "version", "start", (F.col("start") + F.length("context")).alias("end")))
+        parts = parts.where("doc = first").drop("first")
+        sizes = materialize(parts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("content").alias("different")).where("different > 1"), "context-groups")
+        small.append(parts.join(sizes.where(F.col("n") <= MOST_CONTEXTS), "anchor", "left_semi").select("anchor", "doc", "version", "start", "context"))
+        large = parts.join(sizes.where(F.col("n") > MOST_CONTEXTS), "anchor", "left_semi").select(*parts.columns)
+    return found, small
+
+
 def _named(docs: DataFrame) -> DataFrame:
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(NEVER))
     return docs.select("doc_id", "text", doc.alias("doc"), F.xxhash64("text").alias("version"))
@@ -121,10 +191,10 @@ def find(docs: DataFrame) -> DataFrame:
 
     places = texts.select("doc", "version", "text").mapInArrow(placed, "doc bigint, version bigint, start bigint, end bigint, anchor bigint, content bigint")
     same = Window.partitionBy("anchor")
-    shared = places.select("*", F.min("doc").over(same).alias("low"), F.max("doc").over(same).alias("high"), (F.min("content").over(same) < F.max("content").over(same)).alias("differ"), (F.count(F.lit(1)).over(same) > MOST_CONTEXTS).alias("many"))
+    shared = places.select("*", F.min("doc").over(same).alias("low"), F.max("doc").over(same).alias("high"), (F.min("content").over(same) < F.max("content").over(same)).alias("differ"))
     first = F.min("doc").over(Window.partitionBy("anchor", "content"))
     judged = shared.where("low < high").withColumn("copied", F.col("doc") > first).where("copied or differ")
-    judged = materialize(judged.select("doc", "version", "start", "end", "copied", "many", F.when(~F.col("copied"), F.col("anchor")).alias("anchor")), "contexts")
+    judged = materialize(judged.select("doc", "version", "start", "end", "copied", F.when(~F.col("copied"), F.col("anchor")).alias("anchor")), "contexts")
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,30 +207,17 @@ def find(docs: DataFrame) -> DataFrame:
                 context = pa.array([raw[i:j] for i, j in zip(a.tolist(), b.tolist(), strict=True)], pa.binary())
                 yield pa.record_batch([anchor, part["doc"].take(pa.array(row)), part["version"].take(pa.array(row)), start, context], ["anchor", "doc", "version", "start", "context"])
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                data, first = text_bytes(part["text"])
-                lists = part["places"]
-                row = np.repeat(np.arange(len(part)), lists.value_lengths().to_numpy(zero_copy_only=False))
-                start, end = (lists.flatten().field(k).to_numpy() for k in range(2))
-                n = end - start - LENGTH + 1
-                row, start = np.repeat(row, n), np.repeat(start, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                at = start + first[row]
-                string = span_hashes(exact_prefix_hashes(data), at, at + LENGTH).view(np.int64)
-                yield pa.record_batch([pa.array(string), part["doc"].take(pa.array(row)), part["version"].take(pa.array(row)), pa.array(start)], ["string", "doc", "version", "start"])
-
     def with_text(places: DataFrame) -> DataFrame:
         return texts.join(places.groupBy("doc", "version").agg(F.collect_set(F.struct("start", "end", "anchor")).alias("places")), ["doc", "version"])
 
     new = judged.where("not copied")
-    strings = materialize(with_text(new.where("many")).mapInArrow(hashed, "string bigint, doc bigint, version bigint, start bigint"), "strings")
-    earliest = strings.groupBy("string").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").select("string", "first")
-    # Written first, so that Spark can split the join's tasks where many documents hold one string.
-    again = strings.join(materialize(earliest, "earliest"), "string").where("doc > first").select("doc", "version", "start", (F.col("start") + LENGTH).alias("end"))
-    cut = with_text(new.where("not many")).mapInArrow(cut_out, "anchor bigint, doc bigint, version bigint, start bigint, context binary")
-    found = cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_covered, "doc bigint, version bigint, start bigint, end bigint")
-    return judged.where("copied").select("doc", "version", "start", "end").union(again).union(found)
+    large = materialize(new.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > MOST_CONTEXTS).select("anchor"), "large-anchors")
+    columns = "anchor bigint, doc bigint, version bigint, start bigint, context binary"
+    found, small = _split_large(with_text(new.join(large, "anchor", "left_semi")).mapInArrow(cut_out, columns))
+    small.append(with_text(new.join(large, "anchor", "left_anti")).mapInArrow(cut_out, columns))
+    together = reduce(DataFrame.union, small).repartition("anchor").sortWithinPartitions("anchor")
+    found.append(together.mapInArrow(_covered, "doc bigint, version bigint, start bigint, end bigint"))
+    return reduce(DataFrame.union, [judged.where("copied").select("doc", "version", "start", "end"), *found])
 
 
 def remove(docs: DataFrame) -> DataFrame:
