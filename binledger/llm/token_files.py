@@ -26,12 +26,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from binledger.llm.textbytes import blank_cuts, slices, text_bytes
+from binledger.llm.textbytes import blank_cuts, exact_prefix_hashes, slices, span_hashes, text_bytes
 from binledger.llm.token_bytes import ByteLevelTokenizer
 
 BLOCK = 64
-#: Bytes that a worker's memory of stretches may take, and what an entry takes beside its text and ids.
-REMEMBERED, ENTRY_BYTES = 48_000_000, 180
+#: Bytes that a worker's memory of stretches may take.
+REMEMBERED = 64_000_000
 #: Text bytes that are encoded at a time.
 SLICE_BYTES = 4_000_000
 PACKS = "shard int, first bigint, doc_ids array<bigint>, ends array<bigint>, bits int, ids binary"
@@ -68,8 +68,9 @@ def unpack(stream: bytes | pa.Buffer, bits: int, start: int, end: int) -> np.nda
 class Encoder:
     """Encodes whole texts, each distinct stretch between single blanks of a slice of texts only once.
 
-    Stretches seen before are remembered with their ids, up to ``REMEMBERED`` bytes. Common words come early, so a
-    full memory holds most of them; it starts afresh when most stretches of a slice are unknown to it.
+    Stretches seen before are remembered with their ids, by 64-bit hashes, in up to ``REMEMBERED`` bytes. The ids of a
+    slice must give back its text, so a hash that two stretches share is noticed. Common words come early, so a full memory
+    holds most of them; it starts afresh when most stretches of a slice are unknown to it.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -77,41 +78,46 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        """Start with no known stretches: their numbers, where each one's ids start, all ids, and bytes taken."""
-        self.known: dict[bytes, int] = {}
-        self.starts, self.ids, self.taken = np.zeros(1, np.int64), np.zeros(0, np.uint32), 0
+        """Start with no known stretches: their hashes in order, where each one's ids start and how many, and all ids."""
+        self.names, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.ids = np.zeros(0, np.uint32)
+
+    @property
+    def taken(self) -> int:
+        """Bytes of the memory."""
+        return sum(x.nbytes for x in (self.names, self.starts, self.sizes, self.ids))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, number of ids of each text)."""
         data, starts = text_bytes(texts)
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(starts) - 1, np.int64)
-        cuts = blank_cuts(data, starts)
-        parts = pa.LargeBinaryArray.from_buffers(
-            pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)]
-        ).dictionary_encode()
-        distinct, code = parts.dictionary.to_pylist(), parts.indices.to_numpy()
-        place = np.fromiter((self.known.get(x, -1) for x in distinct), np.int64, len(distinct))
-        unknown = np.flatnonzero(place < 0)
-        new = [distinct[i] for i in unknown.tolist()]
-        found, sizes = self.tokenizer.encode(new)
-        place[unknown] = np.arange(len(self.known), len(self.known) + len(new))
-        all_starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+        cuts, raw = blank_cuts(data, starts), data.tobytes()
+        names, first, code = np.unique(span_hashes(exact_prefix_hashes(data), cuts[:-1], cuts[1:]), return_index=True, return_inverse=True)
+        place = np.searchsorted(self.names, names)
+        known = np.zeros(len(names), bool)
+        inside = place < len(self.names)
+        known[inside] = self.names[place[inside]] == names[inside]
+        new = [raw[a:b] for a, b in zip(cuts[first[~known]].tolist(), cuts[first[~known] + 1].tolist(), strict=True)]
+        found, count = self.tokenizer.encode(new)
+        start, size = np.empty(len(names), np.int64), np.empty(len(names), np.int32)
+        start[known], size[known] = self.starts[place[known]], self.sizes[place[known]]
+        start[~known], size[~known] = len(self.ids) + np.cumsum(count) - count, count
         all_ids = np.concatenate([self.ids, found.astype(np.uint32)])
-        self._remember(new, all_starts, all_ids, mostly_new=2 * len(new) > len(distinct))
-        code = place[code]
-        size = all_starts[code + 1] - all_starts[code]
-        ends = np.concatenate([[0], np.cumsum(size)])
-        ids = all_ids[np.arange(ends[-1]) + np.repeat(all_starts[code] - ends[:-1], size)]
-        return ids, np.diff(ends[np.searchsorted(cuts, starts)])
-
-    def _remember(self, new: list[bytes], starts: np.ndarray, ids: np.ndarray, mostly_new: bool) -> None:
-        taken = self.taken + sum(map(len, new)) + ENTRY_BYTES * len(new) + 4 * (len(ids) - len(self.ids))
-        if taken <= REMEMBERED:
-            self.known.update(zip(new, range(len(self.known), len(starts) - 1), strict=True))
-            self.starts, self.ids, self.taken = starts, ids, taken
-        elif mostly_new:
+        each = size[code]
+        ends = np.concatenate([[0], np.cumsum(each)])
+        ids = all_ids[np.arange(ends[-1]) + np.repeat(start[code] - ends[:-1], each)]
+        if not np.array_equal(self.tokenizer.tokens.joined(ids), data):
+            self.forget()
+            ids, each = self.tokenizer.encode([raw[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)])
+            ends = np.concatenate([[0], np.cumsum(each)])
+        elif self.taken + 20 * len(new) + found.nbytes // 2 <= REMEMBERED:
+            at = place[~known]
+            self.names, self.starts, self.sizes = (np.insert(old, at, x[~known]) for old, x in ((self.names, names), (self.starts, start), (self.sizes, size)))
+            self.ids = all_ids
+        elif 2 * len(new) > len(names):
             self.forget()
+        return ids.astype(np.uint32, copy=False), np.diff(ends[np.searchsorted(cuts, starts)])
 
 
 def worker_encoder(tokenizer_json: str) -> Encoder:
