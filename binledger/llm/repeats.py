@@ -168,16 +168,16 @@ def _split_large(contexts: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]
 
 
 def _named(docs: DataFrame) -> DataFrame:
-    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(NEVER))
-    return docs.select("doc_id", "text", doc.alias("doc"), F.xxhash64("text").alias("version"))
+    """doc_id and text of every document, with ``doc`` (the id, NULL as ``NEVER``) and ``version``, which tells texts with the same id apart."""
+    named = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(NEVER)).alias("doc"))
+    repeated = materialize(named.groupBy("doc").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc"), "repeated-ids")
+    # Ids are rarely repeated; 0 for all others keeps the many places below small.
+    version = F.when(F.col("n").isNull(), F.lit(0)).otherwise(F.xxhash64("text")).cast("long")
+    return named.join(repeated.withColumn("n", F.lit(2)), "doc", "left").select("doc_id", "text", "doc", version.alias("version"))
 
 
-def find(docs: DataFrame) -> DataFrame:
-    """Rows (doc, version, start, end): stretches of bytes to remove, which may overlap.
-
-    ``doc`` is the doc_id, NULL as ``NEVER``; ``version`` tells texts with the same id apart.
-    """
-    texts = _named(docs)
+def find(texts: DataFrame) -> DataFrame:
+    """Rows (doc, version, start, end): stretches of bytes to remove, which may overlap, from documents named by ``_named``."""
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -222,7 +222,8 @@ def find(docs: DataFrame) -> DataFrame:
 
 def remove(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, kept (the remaining bytes), n_bytes, n_removed, n_spans and kept_sha256."""
-    spans = find(docs).groupBy("doc", "version").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    texts = _named(docs)
+    spans = find(texts).groupBy("doc", "version").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -244,6 +245,6 @@ def remove(docs: DataFrame) -> DataFrame:
                 columns = [pa.array([r[k] for r in rows], t) for k, t in enumerate(types)]
                 yield pa.record_batch([part["doc_id"], *columns], ["doc_id", "kept", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    joined = _named(docs).join(spans, ["doc", "version"], "left")
+    joined = texts.join(spans, ["doc", "version"], "left")
     out = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
     return joined.select("doc_id", "text", "spans").mapInArrow(cut, out)
