@@ -6,9 +6,9 @@
 2. Only anchors found in two or more documents matter. A context that an earlier document holds too is
    covered in full. The different contexts of an anchor go to one task, which builds a run-length index
    of them and walks through it to find every 50-byte string that an earlier document holds.
-3. An anchor with more than ``MOST_CONTEXTS`` different contexts would be too much for one task. A window has 26 bytes
-   beside its anchor, so 13 or more stand on one side; windows that agree in these 13 bytes too form a smaller
-   group, and are then treated alike. What is still too large is split again, by 7, 3, 2 and 1 more bytes.
+3. An anchor with more than ``MOST_CONTEXTS`` different contexts would be too much for one task. A window has 30 bytes
+   beside its anchor, so 15 or more stand on one side; windows that agree in these 15 bytes too form a smaller
+   group, and are then treated alike. What is still too large is split again, by 8, 4, 2 and 1 more bytes.
 4. The covered stretches return to their documents, which drop them.
 
 Defined cases: earlier means a smaller ``doc_id``; rows that share an id do not count as earlier than
@@ -32,7 +32,9 @@ from binledger.llm.run_index import RunIndex
 from binledger.llm.textbytes import exact_prefix_hashes, slices, span_hashes, text_bytes
 from binledger.session import materialize
 
-LENGTH, ANCHOR = 50, 24
+LENGTH, ANCHOR = 50, 20
+#: Text bytes that are looked at at a time; each takes some ten times as much memory.
+SLICE_BYTES = 1_000_000
 #: Contexts of more windows (text that repeats itself) are cut into pieces.
 MOST_WINDOWS = 256
 #: Different contexts of one anchor in one run-length index, which then stays in the processor's cache.
@@ -181,24 +183,26 @@ def find(texts: DataFrame) -> DataFrame:
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most_bytes=SLICE_BYTES):
                 data, first = text_bytes(part["text"])
                 start, end, anchor = contexts(data, first)
                 content = span_hashes(exact_prefix_hashes(data), start, end)
                 row = np.searchsorted(first, start, "right") - 1
-                columns = [pa.array(x) for x in (start - first[row], end - first[row], anchor.view(np.int64), content.view(np.int64))]
-                yield pa.record_batch([part["doc"].take(pa.array(row)), part["version"].take(pa.array(row)), *columns], ["doc", "version", "start", "end", "anchor", "content"])
+                span = (start - first[row]) << 16 | (end - start)  # one number: there are very many places
+                columns = [pa.array(x) for x in (span, anchor.view(np.int64), content.view(np.int64))]
+                yield pa.record_batch([part["doc"].take(pa.array(row)), part["version"].take(pa.array(row)), *columns], ["doc", "version", "span", "anchor", "content"])
 
-    places = texts.select("doc", "version", "text").mapInArrow(placed, "doc bigint, version bigint, start bigint, end bigint, anchor bigint, content bigint")
+    places = texts.select("doc", "version", "text").mapInArrow(placed, "doc bigint, version bigint, span bigint, anchor bigint, content bigint")
     same = Window.partitionBy("anchor")
     shared = places.select("*", F.min("doc").over(same).alias("low"), F.max("doc").over(same).alias("high"), (F.min("content").over(same) < F.max("content").over(same)).alias("differ"))
     first = F.min("doc").over(Window.partitionBy("anchor", "content"))
     judged = shared.where("low < high").withColumn("copied", F.col("doc") > first).where("copied or differ")
-    judged = materialize(judged.select("doc", "version", "start", "end", "copied", F.when(~F.col("copied"), F.col("anchor")).alias("anchor")), "contexts")
+    start = F.shiftright("span", 16)
+    judged = materialize(judged.select("doc", "version", start.alias("start"), (start + F.col("span").bitwiseAND(0xFFFF)).alias("end"), "copied", F.when(~F.col("copied"), F.col("anchor")).alias("anchor")), "contexts")
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most_bytes=SLICE_BYTES):
                 data, first = text_bytes(part["text"])
                 raw, lists = data.tobytes(), part["places"]
                 row = np.repeat(np.arange(len(part)), lists.value_lengths().to_numpy(zero_copy_only=False))
@@ -227,7 +231,7 @@ def remove(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most_bytes=SLICE_BYTES):
                 rows = []
                 for text, spans in zip(part["text"].to_pylist(), part["spans"].to_pylist(), strict=True):
                     raw = (text or "").encode()
