@@ -4,11 +4,11 @@
    Neighbouring windows with one anchor form a context. Equal windows have equal anchors, so a window
    need only be looked for among the contexts of its anchor.
 2. Only anchors found in two or more documents matter. A context that an earlier document holds too is
-   covered in full. The different contexts of an anchor go to one task, which builds a run-length index
-   of them and walks through it to find every 50-byte string that an earlier document holds.
-3. An anchor with more than ``MOST_CONTEXTS`` different contexts would be too much for one task. A window has 30 bytes
-   beside its anchor, so 15 or more stand on one side; windows that agree in these 15 bytes too form a smaller
-   group, and are then treated alike. What is still too large is split again, by 8, 4, 2 and 1 more bytes.
+   covered in full.
+3. A window has 30 bytes beside its anchor, so 15 or more stand on one side. The different contexts of an anchor
+   are grouped by these 15 bytes as well. Each group goes to one task, which builds a run-length index of it and
+   walks through it to find every 50-byte string that an earlier document holds. Groups of more than
+   ``MOST_CONTEXTS`` are split again, by 8, 4, 2 and 1 more bytes.
 4. The covered stretches return to their documents, which drop them.
 
 Defined cases: earlier means a smaller ``doc_id``; rows that share an id do not count as earlier than
@@ -37,7 +37,7 @@ LENGTH, ANCHOR = 50, 20
 SLICE_BYTES = 1_000_000
 #: Contexts of more windows (text that repeats itself) are cut into pieces.
 MOST_WINDOWS = 256
-#: Different contexts of one anchor in one run-length index, which then stays in the processor's cache.
+#: Contexts of a group, and of one run-length index, which then stays in the processor's cache.
 MOST_CONTEXTS = 500
 NEVER = 2**63 - 1
 
@@ -148,8 +148,11 @@ def _deepen(more: int):
     return split
 
 
-def _split_large(contexts: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]:
-    """(stretches that an earlier document holds, contexts in groups of up to ``MOST_CONTEXTS``) from large groups."""
+def _grouped(contexts: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]:
+    """(stretches that an earlier document holds, other parts of contexts in groups of up to ``MOST_CONTEXTS``).
+
+    All contexts are split once; only groups that are still too large are split again.
+    """
     found, small = [], []
     large, left = contexts.mapInArrow(_around_anchors, _PARTS), LENGTH - ANCHOR
     while left:
@@ -215,10 +218,8 @@ def find(texts: DataFrame) -> DataFrame:
         return texts.join(places.groupBy("doc", "version").agg(F.collect_set(F.struct("start", "end", "anchor")).alias("places")), ["doc", "version"])
 
     new = judged.where("not copied")
-    large = materialize(new.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > MOST_CONTEXTS).select("anchor"), "large-anchors")
-    columns = "anchor bigint, doc bigint, version bigint, start bigint, context binary"
-    found, small = _split_large(with_text(new.join(large, "anchor", "left_semi")).mapInArrow(cut_out, columns))
-    small.append(with_text(new.join(large, "anchor", "left_anti")).mapInArrow(cut_out, columns))
+    cut = with_text(new).mapInArrow(cut_out, "anchor bigint, doc bigint, version bigint, start bigint, context binary")
+    found, small = _grouped(cut)
     together = reduce(DataFrame.union, small).repartition("anchor").sortWithinPartitions("anchor")
     found.append(together.mapInArrow(_covered, "doc bigint, version bigint, start bigint, end bigint"))
     return reduce(DataFrame.union, [judged.where("copied").select("doc", "version", "start", "end"), *found])
