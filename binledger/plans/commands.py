@@ -147,35 +147,39 @@ def applied_commands(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("outcome") == "applied").drop("outcome", "message")
 
 
-def action_ledger_rows(applied: DataFrame, lots: DataFrame, start: int) -> DataFrame:
-    """One ledger row per applied (request, lot), ids above ``start`` in request then lot order.
-
-    A row's ``from_location_id`` is the destination of the lot's latest
-    earlier move, else its location in ``lots``.
-    """
-    action = F.col("action")
+def with_origins(applied: DataFrame, lots: DataFrame) -> DataFrame:
+    """Applied actions with ``bin_number`` and ``from_location_id``: the destination of the lot's latest
+    earlier move, else its location in ``lots``."""
     start_info = lots.select(
         F.col("inventory_lot_id").alias("_lot"),
         F.col("bin_number"),
         F.col("current_location_id").alias("_start_loc"),
     ).dropDuplicates(["_lot"])
-    rows = applied.withColumn("_dest", F.when(action == "move", F.col("to_location_id")))
+    rows = applied.withColumn("_dest", F.when(F.col("action") == "move", F.col("to_location_id")))
     rows = last_before(rows, ["inventory_lot_id"], ["request_id", "inventory_lot_id"], "_dest", "_prev_dest")
     rows = rows.join(start_info, rows["inventory_lot_id"] == start_info["_lot"])
-    ledger_rows = rows.select(
-        "request_id",
+    return rows.select(*applied.columns, "bin_number", F.coalesce("_prev_dest", "_start_loc").alias("from_location_id"))
+
+
+def as_ledger_rows(actions: DataFrame) -> DataFrame:
+    """Applied actions with their origins and transaction ids, written as ledger rows."""
+    action = F.col("action")
+    return actions.select(
+        "transaction_id",
         "inventory_lot_id",
         action.alias("transaction_type"),
         F.lit(1).cast("int").alias("quantity"),
-        F.coalesce(F.col("_prev_dest"), F.col("_start_loc")).alias("from_location_id"),
-        F.col("_dest").alias("to_location_id"),
+        "from_location_id",
+        F.when(action == "move", F.col("to_location_id")).alias("to_location_id"),
         F.lit(None).cast("long").alias("event_id"),
         action_note(action, F.col("bin_number")).alias("reason_note"),
         F.col("ts").alias("transaction_datetime"),
     )
-    return assign_dense_ids(
-        ledger_rows, ["request_id", "inventory_lot_id"], "transaction_id", start
-    ).select(*LEDGER_COLUMNS)
+
+
+def action_ledger_rows(applied: DataFrame, lots: DataFrame, start: int) -> DataFrame:
+    """One ledger row per applied (request, lot), ids above ``start`` in request then lot order."""
+    return as_ledger_rows(assign_dense_ids(with_origins(applied, lots), ["request_id", "inventory_lot_id"], "transaction_id", start))
 
 
 def lot_effects(applied: DataFrame) -> DataFrame:

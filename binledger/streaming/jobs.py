@@ -12,7 +12,9 @@ grow with the number of batches.
 Layout below ``state``::
 
     batch=<n>/<table>.parquet     tables as left by batch n (rewritten whole)
+    finished/batch=<n>/            written last; only batches that have it are read
     ledger/batch=<n>/              ledger rows appended by batch n
+    actions/batch=<n>/             bulk actions logged by batch n, and earlier ones that it corrects
     seen/batch=<n>/                request keys handled by batch n
     outcomes/batch=<n>/            per-record or per-request outcomes
 """
@@ -21,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,10 +81,15 @@ def _within_batch_range(seen: DataFrame, batch: DataFrame, key: str) -> DataFram
 def _run(
     stream: DataFrame,
     handler: Callable[[DataFrame, int], None],
+    state: str,
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        handler(batch, batch_id)
+        _write(batch.sparkSession.range(1), f"{state}/finished/batch={batch_id}")
+
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -118,10 +126,11 @@ def stream_bin_commands(
     Per lot, the effects of all requests seen so far are kept as
     "last deplete/delete, last move, last request" by request id, so the lot
     table equals applying every request in request id order whatever batches
-    the requests arrive in. Each batch appends ledger rows for its requests
-    (from the lots as left by the previous batch), skips (request, lot) pairs
-    already handled by earlier batches, and rewrites the lots and the
-    active-bin counts per category.
+    the requests arrive in. Each batch logs its requests, skips (request, lot)
+    pairs already handled by earlier batches, and rewrites the lots and the
+    active-bin counts per category. A request that arrives after a later one of
+    the same lot changes where the lot came from in rows that are logged already:
+    these are logged again under their old ids (see :func:`command_ledger`).
     """
     schema = table_schema("bin_commands")
     reader = spark.readStream.schema(schema)
@@ -151,10 +160,24 @@ def stream_bin_commands(
         if effects_prev is not None:
             effects = commands.merge_effects(effects_prev, effects)
         start = _progress(s, state, batch_id, start_max)
-        rows = commands.action_ledger_rows(applied, lots_prev, start)
-        _write(rows, f"{state}/ledger/batch={batch_id}")
-        written = s.read.parquet(f"{state}/ledger/batch={batch_id}")
-        top = written.agg(F.max("transaction_id").alias("m")).first()["m"]
+        new, corrected = applied, None
+        if effects_prev is None:
+            new = commands.with_origins(new, lots_prev)
+        else:
+            # Lots with a request before their last logged one are worked out anew from all their requests.
+            last = effects_prev.select(F.col("_lot").alias("inventory_lot_id"), "last_rid")
+            late = materialize(applied.join(last, "inventory_lot_id").where("request_id < last_rid").select("inventory_lot_id").distinct(), "late-lots")
+            logged = logged_actions(s, state, batch_id).join(late, "inventory_lot_id", "left_semi")
+            logged = logged.withColumnRenamed("from_location_id", "_logged_from")
+            added = applied.join(late, "inventory_lot_id", "left_semi").withColumns({"transaction_id": F.lit(None).cast("long"), "_logged_from": F.lit(None).cast("long")})
+            history = logged.select(*added.columns).unionByName(added)
+            history = materialize(commands.with_origins(history, inv.lots), "late-actions")
+            corrected = history.where(F.col("transaction_id").isNotNull() & ~F.col("_logged_from").eqNullSafe(F.col("from_location_id"))).drop("_logged_from")
+            new = commands.with_origins(applied.join(late, "inventory_lot_id", "left_anti"), lots_prev)
+            new = new.unionByName(history.where("transaction_id IS NULL").drop("_logged_from", "transaction_id"))
+        rows = assign_dense_ids(new, ["request_id", "inventory_lot_id"], "transaction_id", start)
+        _write(rows if corrected is None else rows.unionByName(corrected), f"{state}/actions/batch={batch_id}")
+        top = s.read.parquet(f"{state}/actions/batch={batch_id}").agg(F.max("transaction_id").alias("m")).first()["m"]
         _write(effects, _batch_path(state, batch_id, "effects"))
         effects = _read_batch_table(s, state, batch_id, "effects")
         lots = commands.overlay_effects(inv.lots, effects)
@@ -164,9 +187,23 @@ def stream_bin_commands(
         _write(counts, _batch_path(state, batch_id, "category_counts"))
         _write(classified.select("request_id", "inventory_lot_id", "outcome", "message"), f"{state}/outcomes/batch={batch_id}")
         _write(fresh.select("request_id", "inventory_lot_id"), f"{state}/seen/batch={batch_id}")
-        _write_progress(s, state, batch_id, start if top is None else int(top))
+        _write_progress(s, state, batch_id, max(start, top or 0))
+
+    return _run(stream, handle, state, checkpoint, available_now)
+
+
+def logged_actions(spark: SparkSession, state: str, before: int | None = None) -> DataFrame:
+    """All bulk actions logged by finished batches (those before batch ``before``), each as it was logged last."""
+    rows = spark.read.parquet(f"{state}/actions")
+    last = latest_batch(spark, state) if before is None else before - 1
+    columns = [c for c in rows.columns if c not in ("batch", "transaction_id")]
+    newest = F.max_by(F.struct(*columns), "batch").alias("row")
+    return rows.where(F.col("batch") <= F.lit(last)).groupBy("transaction_id").agg(newest).select("transaction_id", "row.*")
+
 
-    return _run(stream, handle, checkpoint, available_now)
+def command_ledger(spark: SparkSession, state: str) -> DataFrame:
+    """The ledger rows of all bulk actions so far, with the corrections that late requests made."""
+    return commands.as_ledger_rows(logged_actions(spark, state))
 
 
 _SIMPLE_TYPES = {"long": T.LongType(), "string": T.StringType(), "date": T.DateType()}
@@ -181,19 +218,12 @@ def _schema(spark: SparkSession, ddl: str) -> T.StructType:
     return T.StructType(fields)
 
 
-def latest_batch(spark: SparkSession, state: str, sub: str = "") -> int | None:
-    """The highest batch id that wrote below ``state`` (or ``state/sub``)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{state}/{sub}" if sub else state)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
+def latest_batch(spark: SparkSession, state: str) -> int | None:
+    """The highest batch that finished below ``state``."""
+    try:
+        return spark.read.schema("id long, batch long").parquet(f"{state}/finished").agg(F.max("batch")).first()[0]
+    except AnalysisException:  # no batch has started
         return None
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch="):
-            ids.append(int(name.split("=", 1)[1]))
-    return max(ids) if ids else None
 
 
 def current_table(spark: SparkSession, state: str, table: str, initial: DataFrame) -> DataFrame:
@@ -261,7 +291,7 @@ def stream_ledger_activity(
         )
         _write(activity, _batch_path(state, batch_id, "activity"))
 
-    return _run(stream, handle, checkpoint, available_now)
+    return _run(stream, handle, state, checkpoint, available_now)
 
 
 # CSV intake
@@ -296,7 +326,7 @@ def stream_import(
         files = materialize(batch.dropDuplicates(["file_id"]), "stream-files")
         _import_files_batch(files, batch_id, inv, state, start_max)
 
-    return _run(stream, handle, checkpoint, available_now)
+    return _run(stream, handle, state, checkpoint, available_now)
 
 
 def _import_files_batch(files: DataFrame, batch_id: int, inv: Inventory, state: str, start_max: int) -> None:
@@ -370,7 +400,7 @@ def stream_csv_inbox(
             _batch_path(state, batch_id, "file_progress"),
         )
 
-    return _run(stream, handle, checkpoint, available_now)
+    return _run(stream, handle, state, checkpoint, available_now)
 
 
 def current_import_tables(spark: SparkSession, state: str, inv: Inventory, batch_id: int) -> Inventory:

@@ -62,12 +62,11 @@ def test_bin_command_stream_equals_batch_in_any_order(spark, sf001):
     assert as_bag(got.collect()) == as_bag(want.collect())
     counts = streaming.current_table(spark, state, "category_counts", inv.lots)
     assert as_bag(counts.collect()) == as_bag(reports.inventory_by_category(inv.replace(lots=want)).collect())
-    # Every applied request row is logged exactly once.
-    applied = commands.command_outcomes(read_table(spark, sf001, "bin_commands"), inv.lots, inv.locations)
-    n_applied = applied.where("outcome = 'applied'").count()
-    logged = streaming.ledger_increments(spark, state)
-    assert logged.count() == n_applied
-    assert logged.select("transaction_id").distinct().count() == n_applied
+    # The ledger is that of all requests in order; only its ids follow the order of arrival.
+    logged = streaming.command_ledger(spark, state)
+    batch = commands.apply_actions(inv, read_table(spark, sf001, "bin_commands")).new_ledger_rows
+    assert as_bag(logged.drop("transaction_id").collect()) == as_bag(batch.drop("transaction_id").collect())
+    assert {r[0] for r in logged.select("transaction_id").collect()} == {r[0] for r in batch.select("transaction_id").collect()}
 
 
 def test_bin_command_stream_ledger_matches_batch_in_order(spark, sf001):
@@ -77,7 +76,7 @@ def test_bin_command_stream_ledger_matches_batch_in_order(spark, sf001):
     root = tempfile.mkdtemp(prefix="binledger-stream-")
     _write_parts(pdf, f"{root}/inbox", parts, "cmd", table_schema("bin_commands"))
     _run_commands(spark, inv, f"{root}/inbox", f"{root}/state", f"{root}/ck")
-    got = streaming.ledger_increments(spark, f"{root}/state")
+    got = streaming.command_ledger(spark, f"{root}/state")
     want = commands.apply_actions(inv, read_table(spark, sf001, "bin_commands")).new_ledger_rows
     assert as_bag(got.collect()) == as_bag(want.collect())
 
@@ -117,7 +116,7 @@ def test_import_stream_equals_file_import(spark, sf0001):
     files = read_table(spark, sf0001, "upload_files")
     records, _ = csv_files.read_upload_files(files)
     batch = ingest.import_uploads(inv, ingest.file_records(records, files))
-    final = streaming.current_import_tables(spark, f"{root}/state", inv, streaming.latest_batch(spark, f"{root}/state", "outcomes") + 1)
+    final = streaming.current_import_tables(spark, f"{root}/state", inv, streaming.latest_batch(spark, f"{root}/state") + 1)
     for name in ("lots", "categories", "events", "ledger"):
         assert as_bag(getattr(final, name).collect()) == as_bag(getattr(batch.inventory, name).collect()), name
 
