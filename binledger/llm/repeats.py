@@ -158,18 +158,18 @@ def _grouped(contexts: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]:
     while left:
         more = -(-left // 2)
         left -= more
-        parts = large.mapInArrow(_deepen(more), _PARTS)
-        parts = materialize(parts, "context-parts")
-        if parts.isEmpty():
-            break
-        holders = parts.groupBy("anchor", "content").agg(F.min("doc").alias("first"))
-        parts = parts.join(holders, ["anchor", "content"])
-        found.append(parts.where("doc > first").select("doc", "version", "start", (F.col("start") + F.length("context")).alias("end")))
-        parts = parts.where("doc = first").drop("first")
-        sizes = materialize(parts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("content").alias("different")).where("different > 1"), "context-groups")
-        small.append(parts.join(sizes.where(F.col("n") <= MOST_CONTEXTS), "anchor", "left_semi").select("anchor", "doc", "version", "start", "context"))
-        large = parts.join(sizes.where(F.col("n") > MOST_CONTEXTS), "anchor", "left_semi").select(*parts.columns)
-    return found, small
+        parts = materialize(large.mapInArrow(_deepen(more), _PARTS), "context-parts")
+        sizes = parts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > MOST_CONTEXTS).select("anchor")
+        sizes = materialize(sizes, "large-groups")  # few, so the parts stay where they are
+        small.append(parts.join(sizes, "anchor", "left_anti").select("anchor", "doc", "version", "start", "context"))
+        if sizes.isEmpty():
+            return found, small
+        # In large groups, parts that an earlier document holds too are covered in full.
+        large = parts.join(sizes, "anchor", "left_semi")
+        large = large.join(large.groupBy("anchor", "content").agg(F.min("doc").alias("first")), ["anchor", "content"])
+        found.append(large.where("doc > first").select("doc", "version", "start", (F.col("start") + F.length("context")).alias("end")))
+        large = large.where("doc = first").select(*parts.columns)
+    return found, small  # what is left are equal windows, each in the first document that holds it
 
 
 def _named(docs: DataFrame) -> DataFrame:
