@@ -25,7 +25,6 @@ WAREHOUSE = "Warehouse"
 # Status and action values that carry logic; compared exactly.
 ACTIVE = "active"
 ACTIONS = ("move", "deplete", "delete")
-STATUS_FOR_ACTION = {"deplete": "depleted", "delete": "deleted"}
 
 # Purposes counted on the dashboard; compared exactly.
 EVENT_PURPOSE = "Event"
@@ -46,10 +45,6 @@ def clean_text(c: str | Column) -> Column:
     return strip(F.coalesce(col_(c), F.lit("")))
 
 
-def blank_to_null(c: str | Column) -> Column:
-    return F.when(col_(c) != "", col_(c))
-
-
 def pad_bin_number(c: str | Column) -> Column:
     """Zero-pad to six characters after a leading sign; never truncate; '' stays ''."""
     s = col_(c)
@@ -72,22 +67,12 @@ def numeric_bin_value(c: str | Column) -> Column:
     return F.when(is_numeric_bin(s), s.try_cast("long"))
 
 
-def format_bin_number(n: str | Column) -> Column:
-    """An integer written with at least six digits."""
-    return F.format_string("%06d", col_(n))
-
-
 def normalize_zone(location_name: str | Column, zone: str | Column) -> Column:
     """The stripped, upper-cased zone for a Warehouse location when it is A..E, else NULL."""
     z = F.upper(clean_text(zone))
     return F.when((col_(location_name) == WAREHOUSE) & z.isin(*ZONES), z)
 
 
-def zone_required_but_invalid(location_name: str | Column, zone: str | Column) -> Column:
-    """A Warehouse location with a zone that does not normalize to A..E."""
-    return (col_(location_name) == WAREHOUSE) & normalize_zone(location_name, zone).isNull()
-
-
 def fold(c: str | Column) -> Column:
     """Case-folded match key."""
     return F.lower(col_(c))

@@ -129,9 +129,12 @@ def transaction_history(spark: SparkSession, folder: str, limit: int = reports.H
 
 
 def run_report(spark: SparkSession, folder: str, report_type: str = "inventory_by_location") -> DataFrame:
-    """The named report's rows, each tagged with the report title."""
+    """The named report's rows, each with the report's title; a report without rows gives one row with the title alone."""
     title, rows = reports.run_report(_inv(spark, folder), report_type)
-    return rows.select(F.lit(title).alias("title"), "*")
+    titled = rows.select(F.lit(title).alias("title"), "*")
+    if not titled.isEmpty():
+        return titled
+    return spark.range(1).select(F.lit(title).alias("title"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema])
 
 
 # Integrity

@@ -1,19 +1,15 @@
 """Writers: report exports and versioned table writes.
 
-Plain Parquet has no multi-table transaction, so jobs that change several
-tables write a complete new set of tables to a new folder and never
-overwrite their input; a failed job is simply run again.
+Jobs that change stored tables step by step use :mod:`binledger.sources.store`.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from binledger.functions.text import display_values
 from binledger.plans import reports
-from binledger.session import scratch_path
 from binledger.sources.tables import Inventory, table_path
 
 NO_DATA = "No data"
@@ -87,30 +83,3 @@ def write_inventory(inv: Inventory, folder: str, partition_lots_by_status: bool
     if partition_lots_by_status:
         writer = writer.partitionBy("status")
     writer.parquet(table_path(folder, "inventory_lots"))
-
-
-def append_new_rows(table: str, rows: DataFrame, key: str) -> int:
-    """Append to the Parquet table folder ``table`` the rows whose ``key`` it lacks.
-
-    Rows already stored are left alone, so running the same append again
-    (after a failure, or with a redelivered extract) adds nothing. Returns the
-    number of rows appended. One writer at a time.
-    """
-    spark = rows.sparkSession
-    try:
-        stored = spark.read.schema(rows.schema).parquet(table).select(key)
-    except AnalysisException:  # no table yet: everything is new
-        stored = spark.createDataFrame([], rows.select(key).schema)
-    fresh = rows.dropDuplicates([key]).join(stored, key, "left_anti")
-    path = scratch_path(spark, "append")
-    fresh.write.parquet(path)
-    staged = spark.read.schema(rows.schema).parquet(path)
-    n = staged.count()
-    if n:
-        staged.write.mode("append").parquet(table)
-    return n
-
-
-def append_ledger(ledger_table: str, rows: DataFrame) -> int:
-    """Append audit rows to a ledger table folder; transaction ids already stored are skipped."""
-    return append_new_rows(ledger_table, rows, "transaction_id")

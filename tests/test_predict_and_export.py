@@ -70,3 +70,9 @@ def test_large_ids_do_not_lengthen_the_features(spark, sf001):
     far = examples.withColumn("category_id", F.col("category_id") + 3_000_000_000)
     near_size, far_size = (predict.fit(x).stages[-1].numFeatures for x in (examples, far))
     assert near_size == far_size < 1000
+
+
+def test_report_without_rows_keeps_its_title(spark, sf0001):
+    from binledger import jobs
+
+    assert [tuple(r) for r in jobs.run_report(spark, sf0001, "no such report").collect()] == [("Reports", None)]
