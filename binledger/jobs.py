@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from binledger import writes
-from binledger.plans import approx, commands, ingest, insights, integrity, ledger, predict, reports, resends, spelling
+from binledger.plans import approx, commands, corrections, ingest, insights, integrity, ledger, predict, reports, resends, spelling
 from binledger.session import scratch_path
 from binledger.sources import csv_files, sinks
 from binledger.streaming import jobs as streaming
@@ -311,6 +311,27 @@ def update_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return writes.update_inventory(spark, folder, scratch_path(spark, "store")).table("inventory_lots")
 
 
+# Corrections
+
+
+def merge_duplicate_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The lots after categories and events of equal names are merged; all changed tables and the removed ids are stored."""
+    store = _store(spark, folder)
+    writes.merge_duplicate_names(store)
+    return store.table("inventory_lots")
+
+
+def repair_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger rows that were missing; they are stored behind the others."""
+    store = _store(spark, folder)
+    writes.repair_ledger(store)
+    return store.added("repair-ledger", "inventory_transactions").select("inventory_lot_id", "transaction_type", "from_location_id", "to_location_id")
+
+
+def missed_bin_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return corrections.missed_bin_changes(_inv(spark, folder), read_table(spark, folder, "upload_rows"))
+
+
 # Intake
 
 
@@ -515,3 +536,11 @@ def event_readiness(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF
 
 def ledger_location_breaks(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.ledger_location_breaks(read_table(spark, folder, "inventory_transactions"))
+
+
+def monthly_stock_statement(spark: SparkSession, folder: str) -> DataFrame:
+    return ledger.monthly_stock_statement(read_table(spark, folder, "inventory_transactions"))
+
+
+def bin_lifetime_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.bin_lifetime_by_category(_inv(spark, folder))

@@ -3,7 +3,7 @@ data problems that make lookups ambiguous."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from binledger.functions.text import ACTIVE, EVENT_PURPOSE, WAREHOUSE, ZONES, clean_text, numeric_bin_value
@@ -217,3 +217,27 @@ def event_readiness(inv: Inventory, as_of: str) -> DataFrame:
             F.coalesce("bins", none).alias("bins"), F.coalesce("outside_warehouse", none).alias("outside_warehouse"),
         )
     )
+
+
+def bin_lifetime_by_category(inv: Inventory) -> DataFrame:
+    """How long bins of each category last before they are depleted: one row for each age in days at which one was.
+
+    A bin is watched until its first 'deplete' or 'delete' row, else until the ledger's latest transaction. ``at_risk`` counts
+    the category's bins watched to that age or longer; ``share_left`` is the Kaplan-Meier estimate of the share that outlasts it.
+    """
+    kind, time = F.col("transaction_type"), F.col("transaction_datetime")
+    ends = inv.ledger.where(kind.isin("deplete", "delete")).groupBy(F.col("inventory_lot_id").alias("_lot")).agg(
+        F.min(F.struct(time.alias("at"), (kind == "delete").alias("deleted"))).alias("end")
+    )
+    last = inv.ledger.agg(F.max("transaction_datetime")).scalar()
+    lots = inv.lots.join(ends, F.col("inventory_lot_id") == F.col("_lot"), "left").withColumn("_until", F.coalesce("end.at", last))
+    watched = lots.where("_until >= date_added").withColumn("age_days", F.extract(F.lit("DAY"), F.col("_until") - F.col("date_added")).cast("long"))
+    ages = watched.groupBy("category_id", "age_days").agg(F.count_if(~F.col("end.deleted")).alias("depleted"), F.count(F.lit(1)).alias("lots"))
+    older = Window.partitionBy("category_id").orderBy(F.col("age_days").desc())
+    at_risk = ages.withColumn("at_risk", F.sum("lots").over(older)).where("depleted > 0")
+    younger = Window.partitionBy("category_id").orderBy("age_days")
+    shares = at_risk.withColumn("share_left", F.product(1 - F.col("depleted") / F.col("at_risk")).over(younger))
+    names = inv.categories.select(F.col("category_id").alias("_cid"), "category_name")
+    return shares.join(names, F.col("category_id") == F.col("_cid"), "left").select(
+        "category_id", "age_days", "category_name", "depleted", "at_risk", "share_left"
+    )

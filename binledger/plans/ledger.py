@@ -142,9 +142,9 @@ def ledger_lot_reconciliation(lots: DataFrame, ledger: DataFrame) -> DataFrame:
     ).select("inventory_lot_id", "i.issue", "i.stored_value", "i.ledger_value")
 
 
-def bin_location_dwell(ledger: DataFrame) -> DataFrame:
-    """Stays: each 'add' or 'move' starts one at its destination; the lot's next
-    'add', 'move', 'deplete' or 'delete' row ends it, else it is open.
+def stays(ledger: DataFrame) -> DataFrame:
+    """Each 'add' or 'move' starts a stay at its destination; the lot's next 'add', 'move', 'deplete' or 'delete' row
+    ends it, else it is open. ``start_type`` and ``end_type`` are the types of these rows.
 
     The "next row of the same lot" is found with a bucketed carry-forward
     over the reversed order, so a lot with a huge history is spread over
@@ -162,22 +162,52 @@ def bin_location_dwell(ledger: DataFrame) -> DataFrame:
         {
             "_rt": -order_value(rows, "transaction_datetime"),
             "_rid": -F.col("transaction_id"),
-            "_at": F.col("transaction_datetime"),
+            "_this": F.struct("transaction_datetime", "transaction_type"),
         }
     )
-    with_next = last_before(rows, ["inventory_lot_id"], ["_rt", "_rid"], "_at", "end_at")
-    stays = with_next.where(F.col("transaction_type").isin(*_PLACE_TYPES))
-    hours = F.timestamp_diff("MICROSECOND", F.col("transaction_datetime"), F.col("end_at")) / F.lit(
-        3_600_000_000.0
-    )
-    return stays.select(
+    with_next = last_before(rows, ["inventory_lot_id"], ["_rt", "_rid"], "_this", "_next")
+    return with_next.where(F.col("transaction_type").isin(*_PLACE_TYPES)).select(
         F.col("transaction_id").alias("start_transaction_id"),
         "inventory_lot_id",
         F.col("to_location_id").alias("location_id"),
+        F.col("transaction_type").alias("start_type"),
         F.col("transaction_datetime").alias("start_at"),
-        "end_at",
-        hours.cast("double").alias("hours"),
+        F.col("_next.transaction_type").alias("end_type"),
+        F.col("_next.transaction_datetime").alias("end_at"),
+    )
+
+
+def bin_location_dwell(ledger: DataFrame) -> DataFrame:
+    """How long each bin stayed at each location, in hours; NULL while it is still there."""
+    hours = F.timestamp_diff("MICROSECOND", F.col("start_at"), F.col("end_at")) / F.lit(3_600_000_000.0)
+    return stays(ledger).select("start_transaction_id", "inventory_lot_id", "location_id", "start_at", "end_at", hours.cast("double").alias("hours"))
+
+
+def monthly_stock_statement(ledger: DataFrame) -> DataFrame:
+    """Opening stock, arrivals and departures by kind, and closing stock of every location and month.
+
+    A location's months run from its first stay to the ledger's latest transaction, those without changes included. Stays are
+    counted once by month and kind; the running stock is summed over these counts.
+    """
+    placed = stays(ledger).where(F.col("location_id").isNotNull())
+    ended = F.when(F.col("end_type").isin(*_PLACE_TYPES), F.lit("moved_out")).when(F.col("end_type") == "deplete", F.lit("depleted")).when(F.col("end_type") == "delete", F.lit("deleted"))
+    started = F.when(F.col("start_type") == "add", F.lit("added")).otherwise(F.lit("moved_in"))
+    changes = F.array(F.struct(F.col("start_at").alias("at"), started.alias("kind")), F.struct(F.col("end_at").alias("at"), ended.alias("kind")))
+    kinds = {"added": 1, "moved_in": 1, "moved_out": -1, "depleted": -1, "deleted": -1}
+    counts = (
+        placed.select("location_id", F.explode(changes).alias("change"))
+        .where("change.at IS NOT NULL")
+        .groupBy("location_id", F.trunc("change.at", "month").alias("month"))
+        .agg(*[F.count_if(F.col("change.kind") == kind).alias(kind) for kind in kinds])
     )
+    last = ledger.agg(F.trunc(F.max("transaction_datetime"), "month")).scalar()
+    first = counts.groupBy("location_id").agg(F.min("month").alias("first")).withColumn("last", last)
+    months = first.select("location_id", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    filled = months.join(counts, ["location_id", "month"], "left").fillna(0, list(kinds))
+    net = sum(F.col(kind) * sign for kind, sign in kinds.items())
+    until = Window.partitionBy("location_id").orderBy("month")
+    closing = F.sum(net).over(until)
+    return filled.withColumn("closing", closing).select("month", "location_id", (F.col("closing") - net).alias("opening"), *kinds, "closing")
 
 
 def location_occupancy_daily(ledger: DataFrame) -> DataFrame:

@@ -77,6 +77,13 @@ class Store:
         """All stored tables after all logged steps, each read on first use."""
         return inventory_of({name: (lambda name=name: self.table(name)) for name in STORED_TABLES})
 
+    def added(self, step: str, name: str) -> DataFrame:
+        """The rows that a step added to a table."""
+        return self.spark.read.schema(table_schema(name)).parquet(self._path(step, "append", name))
+
     def result(self, step: str, name: str) -> DataFrame:
         """A table of results that a step wrote."""
-        return self.spark.read.parquet(next(r["value"] for r in self.log if (r["step"], r["kind"], r["name"]) == (step, "result", name)))
+        return self.spark.read.parquet(self._path(step, "result", name))
+
+    def _path(self, step: str, kind: str, name: str) -> str:
+        return next(r["value"] for r in self.log if (r["step"], r["kind"], r["name"]) == (step, kind, name))

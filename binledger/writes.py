@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from binledger.plans import commands, ingest, ledger
+from binledger.plans import commands, corrections, ingest, ledger
 from binledger.plans.quarantine import split_rows
 from binledger.session import materialize
 from binledger.sources import csv_files
@@ -99,6 +99,32 @@ def quarantine(store: Store, step: str = "quarantine") -> None:
     store.commit(step, accepted.named(), results={"quarantined": quarantined})
 
 
+def merge_duplicate_names(store: Store, step: str = "merge-names") -> None:
+    """Merge categories and events of equal names, and point lots and ledger to the kept ones.
+
+    Only tables that change are written anew. Every removed row is a result, with the id that replaces it.
+    """
+    changed, reports = {}, []
+    for table, id_col, name_col, users in (
+        ("categories", "category_id", "category_name", ["inventory_lots"]),
+        ("store_events", "event_id", "event_name", ["inventory_lots", "inventory_transactions"]),
+    ):
+        kept, removed = corrections.merge_names(store.table(table), id_col, name_col)
+        removed = materialize(removed, "removed-names")
+        reports.append(removed.select(F.lit(table).alias("table_name"), "removed_id", "kept_id"))
+        if not removed.isEmpty():
+            changed[table] = kept
+            for user in users:
+                changed[user] = corrections.with_kept_ids(changed.get(user, store.table(user)), id_col, removed)
+    store.commit(step, changed, results={"removed": reports[0].unionByName(reports[1])})
+
+
+def repair_ledger(store: Store, as_of: str | None = None, step: str = "repair-ledger") -> None:
+    """Append the ledger rows that are missing where the ledger disagrees with the lots."""
+    rows = corrections.missing_ledger_rows(store.table("inventory_lots"), store.table("inventory_transactions"), as_of)
+    store.commit(step, appended={"inventory_transactions": rows})
+
+
 def update_inventory(spark: SparkSession, received: str, target: str, tables: str | None = None, run_time: str | None = None) -> Store:
     """Apply everything in the folder ``received`` to the stored tables, and keep the result in the store ``target``.
 
