@@ -17,7 +17,7 @@ from binledger.session import scratch_path
 from binledger.sources import csv_files, sinks
 from binledger.streaming import jobs as streaming
 from binledger.sources.store import Store
-from binledger.sources.tables import load_inventory, read_table
+from binledger.sources.tables import STORED_TABLES, check_files, load_inventory, read_table
 
 # Defaults for parameterised jobs.
 DEFAULT_SEARCH_TERM = "ar"
@@ -141,6 +141,9 @@ def run_report(spark: SparkSession, folder: str, report_type: str = "inventory_b
 
 
 def load_inventory_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each stored table, after every file of each table is checked for the declared columns."""
+    for name in STORED_TABLES:
+        check_files(spark, folder, name)
     return integrity.table_row_counts(_inv(spark, folder))
 
 

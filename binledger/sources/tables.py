@@ -10,7 +10,9 @@ the scan).
 from __future__ import annotations
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -160,6 +162,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df
 
 
+def check_files(spark: SparkSession, folder: str, name: str) -> None:
+    """Fail if any file of a table lacks a declared column or stores it with another type.
+
+    Spark takes a table's columns from one file and fills a column that another file lacks with NULL. Here it reads the schemas
+    of all files, which shows differing types, and counts each column's values per file. Only files where a column has
+    no values at all are opened one by one.
+    """
+    path, columns = table_path(folder, name), [f.name for f in table_schema(name).fields]
+    rows = read_table(spark, folder, name)
+    if len(rows.inputFiles()) < 2:
+        return
+    try:
+        check_schema(spark.read.option("mergeSchema", "true").parquet(path), name)
+    except PySparkException as e:
+        raise SchemaMismatch(f"table {name}: its files differ: {e}") from e
+    used = rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(*[F.count(c).alias(c) for c in columns])
+    for row in used.where(F.least(*columns) == 0).select("file").toLocalIterator():
+        check_schema(spark.read.option("basePath", path).parquet(unquote(row["file"])), name)
+
+
 def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict[str, str] | None = None) -> DataFrame:
     """Read one table from a database over JDBC with the same column check as Parquet.
 
