@@ -72,6 +72,28 @@ def test_resent_uploads_equal_a_comparison_of_all_pairs(spark, monkeypatch, chun
     assert {r[0]: tuple(r)[1:] for r in got.collect()} == want
 
 
+def test_copies_of_an_upload_add_no_comparisons(spark, monkeypatch):
+    compared, materialize = [], resends.materialize
+
+    def counted(df, name):
+        out = materialize(df, name)
+        if name == "shared-bins":
+            compared.append(out.count())
+        return out
+
+    monkeypatch.setattr(resends, "materialize", counted)
+    sent = [range(10), range(5, 20), range(5, 15)]  # the third is part of the second
+    for copies in (1, 30):
+        rows = [(c * 3 + i, "f", dt.datetime(2024, 1, 1), k, str(n), "", "", "", "", "") for c in range(copies) for i, bins in enumerate(sent) for k, n in enumerate(bins)]
+        got = {r[0]: tuple(r)[1:] for r in resends.resent_uploads(spark.createDataFrame(rows, table_schema("upload_rows"))).collect()}
+        want = {1: (0, 15, 5), 2: (1, 10, 10)}
+        for c in range(1, copies):
+            want |= {c * 3: (0, 10, 10), c * 3 + 1: (1, 15, 15), c * 3 + 2: (1, 10, 10)}
+        assert got == want
+    # Uploads 0 to 2 share bins 5 to 9 (all three) and 10 to 14 (two of them): two groups of bins, five rows.
+    assert compared == [5, 5]
+
+
 def broken_rule(table, row, accepted):
     for c, v in row.items():
         if v is None and c not in NULLABLE_COLUMNS[table]:
