@@ -362,7 +362,8 @@ def upload_row_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _import_all(spark: SparkSession, folder: str, blank_bins: str = "single") -> ingest.ImportResult:
-    return ingest.import_uploads(_inv(spark, folder), _upload_records(spark, folder), blank_bins=blank_bins)
+    records = ingest.delivered_records(read_table(spark, folder, "upload_rows"))
+    return ingest.import_uploads(_inv(spark, folder), records, blank_bins=blank_bins)
 
 
 def _stored_import(spark: SparkSession, folder: str, records: DataFrame, blank_bins: str = "single") -> Store:

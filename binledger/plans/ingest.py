@@ -76,9 +76,12 @@ def upload_records(upload_rows: DataFrame) -> DataFrame:
 
     Rows repeated exactly (delivered twice) count once.
     """
-    return upload_rows.dropDuplicates(["upload_id", "row_number"]).select(
-        "upload_id", F.col("uploaded_at").alias("upload_time"), "row_number", *FIELDS
-    )
+    return delivered_records(upload_rows.dropDuplicates(["upload_id", "row_number"]))
+
+
+def delivered_records(upload_rows: DataFrame) -> DataFrame:
+    """Records of the ``upload_rows`` table as delivered, repeated rows included."""
+    return upload_rows.select("upload_id", F.col("uploaded_at").alias("upload_time"), "row_number", *FIELDS)
 
 
 def file_records(records: DataFrame, files: DataFrame) -> DataFrame:
@@ -154,11 +157,11 @@ def _message(outcome: F.Column) -> F.Column:
         .when(outcome == "exists", F.concat(F.lit("bin "), F.col("bin_number"), F.lit(" already exists.")))
         .when(
             outcome == "purpose",
-            F.concat(F.lit("purpose '"), F.col("storage_purpose"), F.lit("' was not found.")),
+            F.concat(F.lit("purpose '"), F.col("unknown_name"), F.lit("' was not found.")),
         )
         .when(
             outcome == "location",
-            F.concat(F.lit("location '"), F.col("location"), F.lit("' was not found.")),
+            F.concat(F.lit("location '"), F.col("unknown_name"), F.lit("' was not found.")),
         )
         .when(outcome == "zone", F.lit(MESSAGES["zone"]))
     )
@@ -167,6 +170,39 @@ def _message(outcome: F.Column) -> F.Column:
     )
 
 
+#: Fields that only records creating a bin, category or event need.
+_CREATING = ("upload_time", "category", "event", "storage_purpose_id", "location_id", "warehouse_zone")
+
+
+def _order() -> F.Column:
+    """Place of a record in the import."""
+    return F.struct("upload_seq", "row_number")
+
+
+def _import_fields(validated: DataFrame) -> DataFrame:
+    """What the import needs of checked records: ids instead of found names, and no text that cannot matter any more."""
+    reason = F.col("reason")
+    unknown = F.when(reason == "purpose", F.col("storage_purpose")).when(reason == "location", F.col("location"))
+    return validated.select(
+        "upload_id",
+        "upload_time",
+        "row_number",
+        "bin_number",
+        F.when(reason.isNull() | (reason != "missing"), F.col("category")).alias("category"),
+        F.when(reason.isNull(), F.col("event")).alias("event"),
+        F.when(reason.isNull(), F.col("storage_purpose_id")).alias("storage_purpose_id"),
+        F.when(reason.isNull(), F.col("location_id")).alias("location_id"),
+        F.when(reason.isNull() & (F.col("location_name") == WAREHOUSE), F.col("warehouse_zone")).alias("warehouse_zone"),
+        unknown.alias("unknown_name"),
+        "reason",
+    )
+
+
+def _first_claims(claims: DataFrame) -> DataFrame:
+    """One row per bin number: its first record and whether it is stored."""
+    return claims.groupBy("bin_number").agg(F.min("_first").alias("_first"), F.max("_stored").alias("_stored"))
+
+
 def _checkpoint(df: DataFrame, name: str) -> DataFrame:
     """Materialize once in the cluster's checkpoint folder and cut the lineage."""
     return materialize(df, f"import-{name}")
@@ -182,8 +218,8 @@ def import_uploads(
     """Import every upload of ``records`` in arrival order.
 
     ``records`` has ``upload_id``, ``upload_time``, ``row_number`` and the six
-    raw fields, one row per (upload_id, row_number). New transaction ids
-    continue above ``ledger_start`` (default: the stored maximum).
+    raw fields; rows repeated exactly count once. New transaction ids continue
+    above ``ledger_start`` (default: the stored maximum).
 
     ``blank_bins`` decides the numbers of records with a blank bin number:
     "single" gives every blank record of an upload the same number (the
@@ -199,41 +235,30 @@ def import_uploads(
     # columns of the records are read for it.
     uploads = records.groupBy("upload_id").agg(F.min("upload_time").alias("upload_time"))
     uploads = assign_dense_ids(uploads, ["upload_time", "upload_id"], "upload_seq", 0)
-    stored_bins = inv.lots.select(F.col("bin_number").alias("_stored")).distinct()
-    validated = validate_records(records, inv.purposes, inv.locations).join(
-        uploads.select("upload_id", "upload_seq"), "upload_id"
-    )
-    # Only explicit numbers can be stored. Blank records skip the lookup: as one
-    # shared key they would all meet in a single task of the join.
-    explicit_rows = validated.where(F.col("bin_number") != "").join(
-        stored_bins, F.col("bin_number") == F.col("_stored"), "left"
-    )
-    blank_rows = validated.where(F.col("bin_number") == "").withColumn(
-        "_stored", F.lit(None).cast("string")
-    )
+    # Repeated records are dropped when only what the import needs is left of them.
     r = (
-        explicit_rows.unionByName(blank_rows)
-        .withColumns(
-            {
-                "_valid": F.col("reason").isNull(),
-                "_is_stored": F.col("_stored").isNotNull(),
-                "_order": F.struct("upload_seq", "row_number"),
-            }
-        )
-        .drop("_stored")
+        _import_fields(validate_records(records, inv.purposes, inv.locations))
+        .dropDuplicates(["upload_id", "row_number"])
+        .join(uploads.select("upload_id", "upload_seq"), "upload_id")
     )
-    # The classified records feed several aggregates below: materialize them once.
+    # The checked records feed several aggregates below: materialize them once.
     if materialize_stages:
         r = _checkpoint(r, "records")
+    valid, blank = F.col("reason").isNull(), F.col("bin_number") == ""
+    # One row per number that is stored or that valid records carry, with the first such record unless it is stored.
+    claims = r.where(valid & ~blank).select("bin_number", _order().alias("_first"), F.lit(False).alias("_stored"))
+    stored_bins = inv.lots.select("bin_number", F.lit(None).cast(claims.schema["_first"].dataType).alias("_first"), F.lit(True).alias("_stored"))
+    numbers = _first_claims(claims.unionByName(stored_bins)).withColumn("_first", F.when(~F.col("_stored"), F.col("_first")))
+    if materialize_stages:
+        numbers = _checkpoint(numbers, "numbers")
     # Largest numeric explicit number each upload creates, ignoring blanks.
-    explicit = r.where(F.col("_valid") & (F.col("bin_number") != "") & ~F.col("_is_stored"))
-    explicit_winners = explicit.groupBy("bin_number").agg(F.min("_order").alias("_first"))
-    x_per_upload = explicit_winners.groupBy(F.col("_first.upload_seq").alias("upload_seq")).agg(
+    x_per_upload = numbers.where(F.col("_first").isNotNull()).groupBy(F.col("_first.upload_seq").alias("upload_seq")).agg(
         F.max(numeric_bin_value("bin_number")).alias("_x")
     )
-    valid_blank = F.col("_valid") & (F.col("bin_number") == "")
+    valid_blank = valid & blank
     blanks_per_upload = r.groupBy("upload_seq").agg(
         F.count_if(valid_blank).alias("_nb"),
+        F.min(F.when(valid_blank, F.col("row_number"))).alias("_first_blank"),
         F.max(F.when(F.col("bin_number") != "", numeric_bin_value("bin_number"))).alias("_f"),
     )
     stored_max = maxima["bin"]
@@ -271,12 +296,12 @@ def import_uploads(
         F.lit(stored_max).cast(dec),
         F.coalesce(F.col("_y_before").cast(dec), F.lit(stored_max).cast(dec)),
     )
+    # Only blank records get another number, so only they are joined with their upload.
+    blank_rows = r.where(blank)
     if blank_bins == "single":
-        blank_numbers = per_upload.select("upload_seq", next_bin_text(max_before).alias("_blank_bin"))
-        r = r.join(blank_numbers, "upload_seq").withColumn(
-            "bin_number",
-            F.when(F.col("bin_number") == "", F.col("_blank_bin")).otherwise(F.col("bin_number")),
-        ).drop("_blank_bin")
+        blank_numbers = per_upload.select("upload_seq", "_first_blank", next_bin_text(max_before).alias("_blank_bin"))
+        blank_claims = blank_numbers.where(F.col("_first_blank").isNotNull()).withColumnRenamed("_first_blank", "row_number")
+        blank_rows = blank_rows.join(blank_numbers.drop("_first_blank"), "upload_seq")
     else:
         base = F.greatest(max_before, F.coalesce(F.col("_f").cast(dec), max_before))
         bases = per_upload.select("upload_seq", base.alias("_base"), F.col("_c_before").alias("_skip"))
@@ -285,30 +310,32 @@ def import_uploads(
         ranked = assign_dense_ids(
             r.where(valid_blank).select("upload_seq", "row_number"), ["upload_seq", "row_number"], "_g", 0
         )
-        numbered = ranked.join(bases, "upload_seq").select(
+        blank_claims = ranked.join(bases, "upload_seq").select(
             "upload_seq",
             "row_number",
             next_bin_text(F.col("_base") + (F.col("_g") - F.col("_skip") - 1).cast(dec)).alias("_blank_bin"),
         )
-        r = r.join(numbered, ["upload_seq", "row_number"], "left").withColumn(
-            "bin_number", F.coalesce(F.col("_blank_bin"), F.col("bin_number"))
-        ).drop("_blank_bin")
-
-    # First valid record per final number creates it.
-    winners = (
-        r.where(F.col("_valid") & ~F.col("_is_stored"))
-        .groupBy(F.col("bin_number").alias("_wbin"))
-        .agg(F.min("_order").alias("_winner"))
-    )
-    r = r.join(winners, F.col("bin_number") == F.col("_wbin"), "left").drop("_wbin")
-    exists = F.col("_is_stored") | (F.col("_winner") < F.col("_order"))
+        blank_rows = blank_rows.join(blank_claims, ["upload_seq", "row_number"], "left")
+    blank_rows = blank_rows.withColumns(
+        {"bin_number": F.coalesce(F.col("_blank_bin"), F.col("bin_number")), "_blank": F.lit(True)}
+    ).drop("_blank_bin")
+
+    # First valid record per final number creates it. A blank record's number is new, so it is not looked up among stored ones.
+    blank_claims = blank_claims.select(F.col("_blank_bin").alias("bin_number"), _order().alias("_first"), F.lit(False).alias("_stored"))
+    winners = _first_claims(numbers.unionByName(blank_claims)).withColumnRenamed("bin_number", "_wbin")
+    r = r.where(~blank).withColumn("_blank", F.lit(False)).unionByName(blank_rows)
+    r = r.join(winners, F.col("bin_number") == F.col("_wbin"), "left")
+    exists = F.coalesce(F.col("_stored") & ~F.col("_blank"), F.lit(False)) | (F.col("_first") < _order())
     outcome = (
         F.when(F.col("reason") == "missing", F.lit("missing"))
         .when(exists, F.lit("exists"))
         .when(F.col("reason").isNotNull(), F.col("reason"))
         .otherwise(F.lit("created"))
     )
-    decided = r.withColumn("outcome", outcome).withColumn("message", _message(F.col("outcome")))
+    decided = r.withColumn("outcome", outcome).drop("_wbin", "_first", "_stored", "_blank", "reason")
+    # Records that create nothing keep only what their outcome shows.
+    used = {c: F.when(~F.col("outcome").isin("missing", "exists"), F.col(c)) for c in _CREATING}
+    decided = decided.withColumns(used)
     if materialize_stages:
         decided = _checkpoint(decided, "decided")
 
@@ -319,6 +346,9 @@ def import_uploads(
         decided.where(F.col("outcome") == "created")
         .join(category_ids, fold("category") == F.col("_ckey"), "left")
         .join(event_ids, F.col("event") == F.col("_ename"), "left")
+        .select(
+            "upload_seq", "row_number", "upload_time", "bin_number", "_cid", "storage_purpose_id", "location_id", "warehouse_zone", "_eid"
+        )
     )
     if ledger_start is None:
         ledger_start = maxima["transaction"]
@@ -329,14 +359,13 @@ def import_uploads(
             "transaction_id": F.lit(ledger_start).cast("long") + F.col("_rank"),
         }
     )
-    zone = F.when(F.col("location_name") == WAREHOUSE, F.col("warehouse_zone"))
     new_lots = created.select(
         "inventory_lot_id",
         "bin_number",
         F.col("_cid").alias("category_id"),
         "storage_purpose_id",
         F.col("location_id").alias("current_location_id"),
-        zone.alias("warehouse_zone"),
+        "warehouse_zone",
         F.col("_eid").alias("event_id"),
         F.lit(1).cast("int").alias("quantity_on_hand"),
         F.lit(ACTIVE).alias("status"),
@@ -354,7 +383,7 @@ def import_uploads(
         ledger_note("csv", F.col("bin_number")).alias("reason_note"),
         F.col("upload_time").alias("transaction_datetime"),
     )
-    outcomes = decided.select("upload_id", "row_number", "bin_number", "outcome", "message")
+    outcomes = decided.select("upload_id", "row_number", "bin_number", "outcome", _message(F.col("outcome")).alias("message"))
     added_categories = new_categories.select(
         "category_id",
         "category_name",
@@ -408,9 +437,9 @@ def _new_categories(inv: Inventory, decided: DataFrame, start: int) -> tuple[Dat
     named = decided.where(~F.col("outcome").isin("missing", "exists")).withColumn("_key", fold("category"))
     first = named.groupBy("_key").agg(
         F.min_by(
-            F.struct("category", "upload_id", "row_number", "upload_time"), F.col("_order")
+            F.struct("category", "upload_id", "row_number", "upload_time"), _order()
         ).alias("_f"),
-        F.min("_order").alias("_first_order"),
+        F.min(_order()).alias("_first_order"),
     )
     fresh = first.join(stored, first["_key"] == stored["_s_key"], "left_anti").select(
         "_key",
@@ -434,8 +463,8 @@ def _new_events(inv: Inventory, decided: DataFrame, start: int) -> tuple[DataFra
     stored = inv.events.groupBy(F.col("event_name").alias("_sname")).agg(F.min("event_id").alias("_sid"))
     named = decided.where((F.col("outcome") == "created") & (F.col("event") != ""))
     first = named.groupBy("event").agg(
-        F.min_by(F.struct("upload_id", "row_number", "upload_time"), F.col("_order")).alias("_f"),
-        F.min("_order").alias("_first_order"),
+        F.min_by(F.struct("upload_id", "row_number", "upload_time"), _order()).alias("_f"),
+        F.min(_order()).alias("_first_order"),
     )
     fresh = first.join(stored, first["event"] == stored["_sname"], "left_anti").select(
         F.col("event").alias("event_name"),

@@ -57,7 +57,7 @@ def import_records(
 
 def import_uploads(store: Store, upload_rows: DataFrame, as_of: str | None = None, blank_bins: str = "single", step: str = "import-uploads") -> None:
     """Import spreadsheet uploads. Uploads that an earlier step of the store imported are left out."""
-    records = ingest.upload_records(upload_rows)
+    records = ingest.delivered_records(upload_rows)
     for earlier in {r["step"] for r in store.log if r["name"] == "uploads"}:
         records = records.join(store.result(earlier, "uploads"), "upload_id", "left_anti")
     import_records(store, records, step, as_of, blank_bins, {"uploads": records.select("upload_id").distinct()})

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from binledger.plans import ingest
-from binledger.sources.tables import Inventory, table_schema
+from binledger.sources.tables import Inventory, inventory_of, table_schema
 from tests.sequential import import_sequential
 
 T0 = dt.datetime(2024, 1, 1)
@@ -107,3 +107,37 @@ def test_random_uploads_match_sequential_model(spark, seed, blank_bins):
         ).collect()
     )
     assert got_lots == sorted(new_lots)
+
+
+def test_import_moves_only_what_it_needs(spark, monkeypatch):
+    stages, materialize = {}, ingest.materialize
+
+    def seen(df, name):
+        stages[name] = materialize(df, name)
+        return stages[name]
+
+    monkeypatch.setattr(ingest, "materialize", seen)
+    t = dt.datetime(2024, 1, 1)
+    tables = {
+        "categories": [(1, "Denim", None, True, t)],
+        "storage_purposes": [(1, "Event", True)],
+        "locations": [(1, "Warehouse", None, None, True, t)],
+        "store_events": [],
+        "inventory_lots": [(1, "000001", 1, 1, 1, "A", None, 1, "active", t, t)],
+        "inventory_transactions": [],
+    }
+    frames = {name: spark.createDataFrame(rows, table_schema(name)) for name, rows in tables.items()}
+    inv = inventory_of({name: (lambda df=df: df) for name, df in frames.items()})
+    rows = [(1, "f", t, k, b, "Denim", p, "warehouse", "a", "Fair") for k, b, p in [(2, "1", "event"), (3, "2", "event"), (4, "3", "none"), (5, "2", "event"), (5, "2", "event")]]
+    rows = ingest.delivered_records(spark.createDataFrame(rows, table_schema("upload_rows")))
+    result = ingest.import_uploads(inv, rows)
+    assert sorted((r.row_number, r.outcome, r.message) for r in result.outcomes.collect()) == [
+        (2, "exists", "Row 2: bin 000001 already exists."),
+        (3, "created", None),
+        (4, "purpose", "Row 4: purpose 'none' was not found."),
+        (5, "exists", "Row 5: bin 000002 already exists."),
+    ]
+    assert not {"storage_purpose", "location", "purpose_name", "location_name"} & set(stages["import-records"].columns)
+    decided = {r.row_number: r for r in stages["import-decided"].collect()}
+    assert decided[3].event == "Fair" and decided[2].event is None and decided[5].category is None
+    assert "message" not in stages["import-decided"].columns
