@@ -81,9 +81,12 @@ def assign_dense_ids(
     ``order_cols`` must order rows totally so that ids are reproducible when
     a lost task is recomputed.
     """
-    placed = in_order(df, order_cols, partitions)
+    return _numbered(in_order(df, order_cols, partitions), id_col, start).drop("_order_part", "_order_row")
+
+
+def _numbered(placed: DataFrame, id_col: str, start: int) -> DataFrame:
     before = _carried(placed, F.count(F.lit(1)), int.__add__, start)
-    return placed.withColumn(id_col, before + F.col("_order_row") + 1).drop("_order_part", "_order_row")
+    return placed.withColumn(id_col, before + F.col("_order_row") + 1)
 
 
 def exclusive_prefix(
@@ -118,14 +121,19 @@ def last_before(
     value_col: str,
     out_col: str,
     partitions: int | None = None,
+    id_col: str | None = None,
+    start: int = 0,
 ) -> DataFrame:
     """Add ``out_col``: the non-null ``value_col`` of the latest earlier row of the same key.
 
     Rows of one key are split over ordering partitions, so a hot key is spread
     over many tasks; only one summary row per key and partition crosses them.
-    ``order_cols`` must order the rows of a key totally.
+    ``order_cols`` must order the rows of a key totally. With ``id_col``, the same pass numbers
+    the rows as :func:`assign_dense_ids` does.
     """
     placed = in_order(df, order_cols, partitions)
+    if id_col:
+        placed = _numbered(placed, id_col, start)
     earlier = Window.partitionBy(*key_cols, "_order_part").orderBy("_order_row").rowsBetween(Window.unboundedPreceding, -1)
     with_local = placed.withColumn("_local", F.last(value_col, ignorenulls=True).over(earlier))
     summary = placed.groupBy(*key_cols, "_order_part").agg(

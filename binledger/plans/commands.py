@@ -29,6 +29,7 @@ from binledger.functions.text import (
     normalize_zone,
 )
 from binledger.operators.ordered import assign_dense_ids, last_before
+from binledger.session import materialize
 from binledger.sources.tables import Inventory, table_schema
 
 ZONE_REQUIRED_ON_MOVE = "Warehouse zone is required when moving into Warehouse."
@@ -130,7 +131,8 @@ def apply_actions(inv: Inventory, commands: DataFrame, ledger_start: int | None
     ``updated_at`` becomes the ``ts`` of the lot's last applied request.
     Every applied (request, lot) appends one ledger row.
     """
-    classified = classify_commands(commands, inv.lots, inv.locations)
+    # Lots, ledger rows and outcomes all need the checked requests.
+    classified = materialize(classify_commands(commands, inv.lots, inv.locations), "checked-commands")
     applied = applied_commands(classified)
     new_lots = overlay_effects(inv.lots, lot_effects(applied))
     start = max_id(inv.ledger, "transaction_id") if ledger_start is None else ledger_start
@@ -147,18 +149,19 @@ def applied_commands(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("outcome") == "applied").drop("outcome", "message")
 
 
-def with_origins(applied: DataFrame, lots: DataFrame) -> DataFrame:
+def with_origins(applied: DataFrame, lots: DataFrame, start: int | None = None) -> DataFrame:
     """Applied actions with ``bin_number`` and ``from_location_id``: the destination of the lot's latest
-    earlier move, else its location in ``lots``."""
+    earlier move, else its location in ``lots``. With ``start``, they also get a ``transaction_id`` above it."""
+    ids = [] if start is None else ["transaction_id"]
     start_info = lots.select(
         F.col("inventory_lot_id").alias("_lot"),
         F.col("bin_number"),
         F.col("current_location_id").alias("_start_loc"),
     ).dropDuplicates(["_lot"])
     rows = applied.withColumn("_dest", F.when(F.col("action") == "move", F.col("to_location_id")))
-    rows = last_before(rows, ["inventory_lot_id"], ["request_id", "inventory_lot_id"], "_dest", "_prev_dest")
+    rows = last_before(rows, ["inventory_lot_id"], ["request_id", "inventory_lot_id"], "_dest", "_prev_dest", id_col=ids[0] if ids else None, start=start or 0)
     rows = rows.join(start_info, rows["inventory_lot_id"] == start_info["_lot"])
-    return rows.select(*applied.columns, "bin_number", F.coalesce("_prev_dest", "_start_loc").alias("from_location_id"))
+    return rows.select(*applied.columns, *ids, "bin_number", F.coalesce("_prev_dest", "_start_loc").alias("from_location_id"))
 
 
 def as_ledger_rows(actions: DataFrame) -> DataFrame:
@@ -179,7 +182,7 @@ def as_ledger_rows(actions: DataFrame) -> DataFrame:
 
 def action_ledger_rows(applied: DataFrame, lots: DataFrame, start: int) -> DataFrame:
     """One ledger row per applied (request, lot), ids above ``start`` in request then lot order."""
-    return as_ledger_rows(assign_dense_ids(with_origins(applied, lots), ["request_id", "inventory_lot_id"], "transaction_id", start))
+    return as_ledger_rows(with_origins(applied, lots, start))
 
 
 def lot_effects(applied: DataFrame) -> DataFrame:

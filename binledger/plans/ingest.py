@@ -203,6 +203,19 @@ def _first_claims(claims: DataFrame) -> DataFrame:
     return claims.groupBy("bin_number").agg(F.min("_first").alias("_first"), F.max("_stored").alias("_stored"))
 
 
+def _repeated(records: DataFrame) -> DataFrame:
+    """Place of every record that came more than once."""
+    places = records.groupBy("upload_seq", "row_number").agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
+    return places.select(F.col("upload_seq").alias("_seq"), F.col("row_number").alias("_row"))
+
+
+def _once(records: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``records`` with one row for each place. Only those in ``repeated`` are compared with each other."""
+    same = (F.col("upload_seq") == F.col("_seq")) & F.col("row_number").eqNullSafe(F.col("_row"))
+    copies = records.join(repeated, same, "left_semi").dropDuplicates(["upload_seq", "row_number"])
+    return records.join(repeated, same, "left_anti").unionByName(copies)
+
+
 def _checkpoint(df: DataFrame, name: str) -> DataFrame:
     """Materialize once in the cluster's checkpoint folder and cut the lineage."""
     return materialize(df, f"import-{name}")
@@ -235,15 +248,14 @@ def import_uploads(
     # columns of the records are read for it.
     uploads = records.groupBy("upload_id").agg(F.min("upload_time").alias("upload_time"))
     uploads = assign_dense_ids(uploads, ["upload_time", "upload_id"], "upload_seq", 0)
-    # Repeated records are dropped when only what the import needs is left of them.
-    r = (
-        _import_fields(validate_records(records, inv.purposes, inv.locations))
-        .dropDuplicates(["upload_id", "row_number"])
-        .join(uploads.select("upload_id", "upload_seq"), "upload_id")
-    )
+    r = _import_fields(validate_records(records, inv.purposes, inv.locations)).join(uploads.select("upload_id", "upload_seq"), "upload_id")
     # The checked records feed several aggregates below: materialize them once.
     if materialize_stages:
         r = _checkpoint(r, "records")
+    # Repeated records are found by their places, so that the others need not move through the cluster for it.
+    repeated = _repeated(r)
+    if materialize_stages:
+        repeated = _checkpoint(repeated, "repeated")
     valid, blank = F.col("reason").isNull(), F.col("bin_number") == ""
     # One row per number that is stored or that valid records carry, with the first such record unless it is stored.
     claims = r.where(valid & ~blank).select("bin_number", _order().alias("_first"), F.lit(False).alias("_stored"))
@@ -251,6 +263,7 @@ def import_uploads(
     numbers = _first_claims(claims.unionByName(stored_bins)).withColumn("_first", F.when(~F.col("_stored"), F.col("_first")))
     if materialize_stages:
         numbers = _checkpoint(numbers, "numbers")
+    r = _once(r, repeated)
     # Largest numeric explicit number each upload creates, ignoring blanks.
     x_per_upload = numbers.where(F.col("_first").isNotNull()).groupBy(F.col("_first.upload_seq").alias("upload_seq")).agg(
         F.max(numeric_bin_value("bin_number")).alias("_x")

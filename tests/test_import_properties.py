@@ -10,6 +10,7 @@ import pytest
 
 from binledger.plans import ingest
 from binledger.sources.tables import Inventory, inventory_of, table_schema
+from tests.conftest import as_bag
 from tests.sequential import import_sequential
 
 T0 = dt.datetime(2024, 1, 1)
@@ -110,9 +111,10 @@ def test_random_uploads_match_sequential_model(spark, seed, blank_bins):
 
 
 def test_import_moves_only_what_it_needs(spark, monkeypatch):
-    stages, materialize = {}, ingest.materialize
+    stages, plans, materialize = {}, {}, ingest.materialize
 
     def seen(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
         stages[name] = materialize(df, name)
         return stages[name]
 
@@ -141,3 +143,24 @@ def test_import_moves_only_what_it_needs(spark, monkeypatch):
     decided = {r.row_number: r for r in stages["import-decided"].collect()}
     assert decided[3].event == "Fair" and decided[2].event is None and decided[5].category is None
     assert "message" not in stages["import-decided"].columns
+    # Repeated records are found by their places; the records themselves are not sorted or dealt out for it.
+    assert "hashpartitioning(upload_id" not in plans["import-records"] and "first(category" not in plans["import-records"]
+    assert [r._row for r in stages["import-repeated"].collect()] == [5]
+
+
+def test_records_delivered_twice_are_imported_once(spark):
+    t = dt.datetime(2024, 1, 1)
+    rows = [(u, "f", t, k, b, "Toys", "Event", "Backroom", "", "Fair") for u in (1, 2) for k, b in ((2, ""), (3, "7"), (4, ""), (None, "8"))]
+    frames = {
+        "categories": CATEGORIES, "storage_purposes": PURPOSES, "locations": LOCATIONS, "store_events": EVENTS,
+        "inventory_lots": [], "inventory_transactions": [],
+    }
+    inv = inventory_of({name: (lambda name=name, r=r: spark.createDataFrame(r, table_schema(name))) for name, r in frames.items()})
+    for blank_bins in ("single", "sequence"):
+        found = []
+        for delivered in (rows, rows * 3):
+            records = ingest.delivered_records(spark.createDataFrame(delivered, table_schema("upload_rows")))
+            result = ingest.import_uploads(inv, records, blank_bins=blank_bins)
+            found.append([as_bag(df.collect()) for df in (result.outcomes, result.new_lots, result.new_ledger_rows, result.new_events)])
+        assert found[0] == found[1]
+        assert sum(found[0][0].values()) == len(rows)

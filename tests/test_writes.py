@@ -135,6 +135,19 @@ def test_one_request_over_all_lots_is_spread_over_tasks(spark, sf001):
     assert len(sizes) >= 4 and max(sizes) < 0.5 * sum(sizes)
 
 
+def test_bulk_actions_are_checked_and_ordered_once(spark, sf0001, monkeypatch):
+    from binledger.operators import ordered
+
+    stages = []
+    for module in (commands, ordered):
+        monkeypatch.setattr(module, "materialize", lambda df, name, keep=ordered.materialize: stages.append(name) or keep(df, name))
+    inv = load_inventory(spark, sf0001)
+    change = commands.apply_actions(inv, read_table(spark, sf0001, "bin_commands"), 1000)
+    ids = [r[0] for r in change.new_ledger_rows.orderBy("transaction_datetime", "transaction_id").select("transaction_id").collect()]
+    assert sorted(ids) == list(range(1001, 1001 + change.outcomes.where("outcome = 'applied'").count()))
+    assert stages == ["checked-commands", "ordered"]
+
+
 def test_lots_partitioned_by_status_read_back_and_prune(spark, sf0001):
     from binledger.plans import reports
 
