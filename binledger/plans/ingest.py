@@ -173,6 +173,9 @@ def _message(outcome: F.Column) -> F.Column:
 #: Fields that only records creating a bin, category or event need.
 _CREATING = ("upload_time", "category", "event", "storage_purpose_id", "location_id", "warehouse_zone")
 
+#: Size of the bitmap of repeated records: 4 MB.
+_PLACE_BITS = 2**25
+
 
 def _order() -> F.Column:
     """Place of a record in the import."""
@@ -209,11 +212,25 @@ def _repeated(records: DataFrame) -> DataFrame:
     return places.select(F.col("upload_seq").alias("_seq"), F.col("row_number").alias("_row"))
 
 
+def _place_bit() -> F.Column:
+    """Bit that stands for a record's place in a bitmap of :data:`_PLACE_BITS` bits."""
+    return F.pmod(F.xxhash64("upload_seq", "row_number"), F.lit(_PLACE_BITS))
+
+
 def _once(records: DataFrame, repeated: DataFrame) -> DataFrame:
-    """``records`` with one row for each place. Only those in ``repeated`` are compared with each other."""
-    same = (F.col("upload_seq") == F.col("_seq")) & F.col("row_number").eqNullSafe(F.col("_row"))
-    copies = records.join(repeated, same, "left_semi").dropDuplicates(["upload_seq", "row_number"])
-    return records.join(repeated, same, "left_anti").unionByName(copies)
+    """``records`` with one row for each place. Only those that may be in ``repeated`` are compared with each other.
+
+    A bitmap of the repeated places, a few MB however many there are, goes to all records. A join with the places themselves would
+    deal out every record again once there are too many places to broadcast.
+    """
+    bit = F.bitmap_bit_position(_place_bit())
+    places = repeated.select(F.col("_seq").alias("upload_seq"), F.col("_row").alias("row_number"))
+    bitmap = places.groupBy(F.bitmap_bucket_number(_place_bit()).alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    marked = records.join(F.broadcast(bitmap), F.bitmap_bucket_number(_place_bit()) == F.col("_bucket"), "left")
+    copies = marked.where(found).select(records.columns).dropDuplicates(["upload_seq", "row_number"])
+    return marked.where(~found).select(records.columns).unionByName(copies)
 
 
 def _checkpoint(df: DataFrame, name: str) -> DataFrame:
@@ -263,13 +280,14 @@ def import_uploads(
     numbers = _first_claims(claims.unionByName(stored_bins)).withColumn("_first", F.when(~F.col("_stored"), F.col("_first")))
     if materialize_stages:
         numbers = _checkpoint(numbers, "numbers")
-    r = _once(r, repeated)
+    delivered, r = r, _once(r, repeated)
     # Largest numeric explicit number each upload creates, ignoring blanks.
     x_per_upload = numbers.where(F.col("_first").isNotNull()).groupBy(F.col("_first.upload_seq").alias("upload_seq")).agg(
         F.max(numeric_bin_value("bin_number")).alias("_x")
     )
     valid_blank = valid & blank
-    blanks_per_upload = r.groupBy("upload_seq").agg(
+    # Repeated records change only how many blank ones there are, which "single" mode does not use.
+    blanks_per_upload = (delivered if blank_bins == "single" else r).groupBy("upload_seq").agg(
         F.count_if(valid_blank).alias("_nb"),
         F.min(F.when(valid_blank, F.col("row_number"))).alias("_first_blank"),
         F.max(F.when(F.col("bin_number") != "", numeric_bin_value("bin_number"))).alias("_f"),

@@ -164,3 +164,19 @@ def test_records_delivered_twice_are_imported_once(spark):
             found.append([as_bag(df.collect()) for df in (result.outcomes, result.new_lots, result.new_ledger_rows, result.new_events)])
         assert found[0] == found[1]
         assert sum(found[0][0].values()) == len(rows)
+
+
+def test_many_repeated_records_do_not_move_the_others(spark, monkeypatch):
+    places = [(u, r) for u in range(3) for r in (None, *range(2000))]
+    copied = [p for k, p in enumerate(places) if k % 5 == 0]
+    records = spark.createDataFrame([(*p, "Denim") for p in places + copied * 2], "upload_seq long, row_number long, category string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the repeated places were too many to broadcast
+    try:
+        for bits in (ingest._PLACE_BITS, 64):  # with 64 bits, most other records share a bit with a repeated one
+            monkeypatch.setattr(ingest, "_PLACE_BITS", bits)
+            once = ingest._once(records, ingest._repeated(records))
+            assert as_bag(once.collect()) == as_bag((*p, "Denim") for p in places)
+            assert "SortMergeJoin" not in once._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
