@@ -178,7 +178,7 @@ _PLACE_BITS = 2**25
 
 
 def _order() -> F.Column:
-    """Place of a record in the import."""
+    """Place of a record in the import. ``upload_seq`` orders uploads: it holds their arrival time and id."""
     return F.struct("upload_seq", "row_number")
 
 
@@ -187,7 +187,8 @@ def _import_fields(validated: DataFrame) -> DataFrame:
     reason = F.col("reason")
     unknown = F.when(reason == "purpose", F.col("storage_purpose")).when(reason == "location", F.col("location"))
     return validated.select(
-        "upload_id",
+        F.monotonically_increasing_id().alias("_id"),
+        "upload_seq",
         "upload_time",
         "row_number",
         "bin_number",
@@ -201,6 +202,19 @@ def _import_fields(validated: DataFrame) -> DataFrame:
     )
 
 
+def _claim() -> F.Column:
+    """Place of a record that claims a number, with the record's id."""
+    return F.struct("upload_seq", "row_number", "_id")
+
+
+def _with_upload_order(records: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Add ``upload_seq``. ``uploads`` has the first time of those uploads whose records show different times."""
+    times = uploads.select(F.col("upload_id").alias("_uid"), F.col("upload_time").alias("_time"))
+    time = F.when(F.col("_uid").isNull(), F.col("upload_time")).otherwise(F.col("_time"))
+    seq = F.struct(time.alias("upload_time"), "upload_id")
+    return records.join(times, F.col("upload_id") == F.col("_uid"), "left").withColumn("upload_seq", seq).drop("_uid", "_time")
+
+
 def _first_claims(claims: DataFrame) -> DataFrame:
     """One row per bin number: its first record and whether it is stored."""
     return claims.groupBy("bin_number").agg(F.min("_first").alias("_first"), F.max("_stored").alias("_stored"))
@@ -223,14 +237,25 @@ def _once(records: DataFrame, repeated: DataFrame) -> DataFrame:
     A bitmap of the repeated places, a few MB however many there are, goes to all records. A join with the places themselves would
     deal out every record again once there are too many places to broadcast.
     """
-    bit = F.bitmap_bit_position(_place_bit())
     places = repeated.select(F.col("_seq").alias("upload_seq"), F.col("_row").alias("row_number"))
-    bitmap = places.groupBy(F.bitmap_bucket_number(_place_bit()).alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    marked = _marked(records, places, _place_bit(), "_found")
+    # Of equal places the least row stays, so that every use of the result has the same one.
+    copies = marked.where("_found").groupBy("upload_seq", "row_number").agg(F.min(F.struct(*records.columns)).alias("_copy"))
+    return marked.where(~F.col("_found")).select(records.columns).unionByName(copies.select("_copy.*"))
+
+
+def _marked(records: DataFrame, chosen: DataFrame, number: F.Column, flag: str) -> DataFrame:
+    """Add ``flag``: whether ``chosen`` has a row with the same ``number``.
+
+    The chosen numbers go to all records as bitmaps, one bit for each number in their range, so no record moves.
+    """
+    bucket, bit = F.bitmap_bucket_number(number), F.bitmap_bit_position(number)
+    # Dealt out before bitmaps are made: else every task would make a bitmap of each bucket.
+    dealt = chosen.select(bucket.alias("_bucket"), bit.alias("_bit")).repartition("_bucket")
+    bitmaps = dealt.groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
     byte = F.conv(F.hex(F.substring("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     found = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
-    marked = records.join(F.broadcast(bitmap), F.bitmap_bucket_number(_place_bit()) == F.col("_bucket"), "left")
-    copies = marked.where(found).select(records.columns).dropDuplicates(["upload_seq", "row_number"])
-    return marked.where(~found).select(records.columns).unionByName(copies)
+    return records.join(F.broadcast(bitmaps), bucket == F.col("_bucket"), "left").withColumn(flag, found).drop("_bucket", "_bits")
 
 
 def _checkpoint(df: DataFrame, name: str) -> DataFrame:
@@ -261,11 +286,19 @@ def import_uploads(
     """
     maxima = stored_maxima(inv)
 
-    # Upload order: (arrival time, upload id) -> dense sequence number. Only two
-    # columns of the records are read for it.
-    uploads = records.groupBy("upload_id").agg(F.min("upload_time").alias("upload_time"))
-    uploads = assign_dense_ids(uploads, ["upload_time", "upload_id"], "upload_seq", 0)
-    r = _import_fields(validate_records(records, inv.purposes, inv.locations)).join(uploads.select("upload_id", "upload_seq"), "upload_id")
+    # Uploads apply in order of arrival time and id. Records carry both, so they need not meet their upload for it.
+    time = F.col("upload_time")
+    records = records.where(F.col("upload_id").isNotNull())
+    uploads = records.groupBy("upload_id").agg(
+        F.min(time).alias("upload_time"), ((F.min(time) != F.max(time)) | (F.count(time) != F.count(F.lit(1)))).alias("_differ")
+    )
+    if materialize_stages:
+        uploads = _checkpoint(uploads, "arrivals")
+    differing = uploads.where("_differ")
+    if materialize_stages:
+        differing = _checkpoint(differing, "differing-times")
+    uploads = uploads.select(F.struct("upload_time", "upload_id").alias("upload_seq"))
+    r = _import_fields(validate_records(_with_upload_order(records, differing), inv.purposes, inv.locations))
     # The checked records feed several aggregates below: materialize them once.
     if materialize_stages:
         r = _checkpoint(r, "records")
@@ -275,7 +308,7 @@ def import_uploads(
         repeated = _checkpoint(repeated, "repeated")
     valid, blank = F.col("reason").isNull(), F.col("bin_number") == ""
     # One row per number that is stored or that valid records carry, with the first such record unless it is stored.
-    claims = r.where(valid & ~blank).select("bin_number", _order().alias("_first"), F.lit(False).alias("_stored"))
+    claims = r.where(valid & ~blank).select("bin_number", _claim().alias("_first"), F.lit(False).alias("_stored"))
     stored_bins = inv.lots.select("bin_number", F.lit(None).cast(claims.schema["_first"].dataType).alias("_first"), F.lit(True).alias("_stored"))
     numbers = _first_claims(claims.unionByName(stored_bins)).withColumn("_first", F.when(~F.col("_stored"), F.col("_first")))
     if materialize_stages:
@@ -289,13 +322,12 @@ def import_uploads(
     # Repeated records change only how many blank ones there are, which "single" mode does not use.
     blanks_per_upload = (delivered if blank_bins == "single" else r).groupBy("upload_seq").agg(
         F.count_if(valid_blank).alias("_nb"),
-        F.min(F.when(valid_blank, F.col("row_number"))).alias("_first_blank"),
+        F.min(F.when(valid_blank, F.struct("row_number", "_id"))).alias("_first_blank"),
         F.max(F.when(F.col("bin_number") != "", numeric_bin_value("bin_number"))).alias("_f"),
     )
     stored_max = maxima["bin"]
     per_upload = (
-        uploads.select("upload_id", "upload_seq")
-        .join(x_per_upload, "upload_seq", "left")
+        uploads.join(x_per_upload, "upload_seq", "left")
         .join(blanks_per_upload, "upload_seq", "left")
         .withColumn("_nb", F.coalesce(F.col("_nb"), F.lit(0)).cast("long"))
     )
@@ -331,7 +363,7 @@ def import_uploads(
     blank_rows = r.where(blank)
     if blank_bins == "single":
         blank_numbers = per_upload.select("upload_seq", "_first_blank", next_bin_text(max_before).alias("_blank_bin"))
-        blank_claims = blank_numbers.where(F.col("_first_blank").isNotNull()).withColumnRenamed("_first_blank", "row_number")
+        blank_claims = blank_numbers.where(F.col("_first_blank").isNotNull()).select("upload_seq", "_first_blank.*", "_blank_bin")
         blank_rows = blank_rows.join(blank_numbers.drop("_first_blank"), "upload_seq")
     else:
         base = F.greatest(max_before, F.coalesce(F.col("_f").cast(dec), max_before))
@@ -339,31 +371,38 @@ def import_uploads(
         # The k-th valid blank of an upload (k = global rank among valid blanks
         # minus those of earlier uploads) gets base + k; next_bin_text adds the 1.
         ranked = assign_dense_ids(
-            r.where(valid_blank).select("upload_seq", "row_number"), ["upload_seq", "row_number"], "_g", 0
+            r.where(valid_blank).select("upload_seq", "row_number", "_id"), ["upload_seq", "row_number"], "_g", 0
         )
         blank_claims = ranked.join(bases, "upload_seq").select(
             "upload_seq",
             "row_number",
+            "_id",
             next_bin_text(F.col("_base") + (F.col("_g") - F.col("_skip") - 1).cast(dec)).alias("_blank_bin"),
         )
-        blank_rows = blank_rows.join(blank_claims, ["upload_seq", "row_number"], "left")
+        blank_rows = blank_rows.join(blank_claims.select("_id", "_blank_bin"), "_id", "left")
     blank_rows = blank_rows.withColumns(
         {"bin_number": F.coalesce(F.col("_blank_bin"), F.col("bin_number")), "_blank": F.lit(True)}
     ).drop("_blank_bin")
 
     # First valid record per final number creates it. A blank record's number is new, so it is not looked up among stored ones.
-    blank_claims = blank_claims.select(F.col("_blank_bin").alias("bin_number"), _order().alias("_first"), F.lit(False).alias("_stored"))
+    blank_claims = blank_claims.select(F.col("_blank_bin").alias("bin_number"), _claim().alias("_first"), F.lit(False).alias("_stored"))
     winners = _first_claims(numbers.unionByName(blank_claims)).withColumnRenamed("bin_number", "_wbin")
+    if materialize_stages:
+        winners = _checkpoint(winners, "winners")
     r = r.where(~blank).withColumn("_blank", F.lit(False)).unionByName(blank_rows)
-    r = r.join(winners, F.col("bin_number") == F.col("_wbin"), "left")
-    exists = F.coalesce(F.col("_stored") & ~F.col("_blank"), F.lit(False)) | (F.col("_first") < _order())
+    # A valid record creates its number or finds it taken, which the winners tell. Only records that break another rule look
+    # their number up. Both results go back to the records as one bit each, so that records do not move with all their fields.
+    broken = r.where(~valid & (F.col("reason") != "missing")).select("_id", "upload_seq", "row_number", "bin_number", "_blank")
+    taken = (F.col("_stored") & ~F.col("_blank")) | (F.col("_first") < _claim())
+    late = broken.join(winners, F.col("bin_number") == F.col("_wbin")).where(taken).select("_id")
+    first = winners.where(F.col("_first").isNotNull()).select("_first._id")
+    r = _marked(r, first.unionByName(late), F.col("_id"), "_told")
     outcome = (
         F.when(F.col("reason") == "missing", F.lit("missing"))
-        .when(exists, F.lit("exists"))
-        .when(F.col("reason").isNotNull(), F.col("reason"))
-        .otherwise(F.lit("created"))
+        .when(valid, F.when(F.col("_told"), F.lit("created")).otherwise(F.lit("exists")))
+        .otherwise(F.when(F.col("_told"), F.lit("exists")).otherwise(F.col("reason")))
     )
-    decided = r.withColumn("outcome", outcome).drop("_wbin", "_first", "_stored", "_blank", "reason")
+    decided = r.withColumn("outcome", outcome).drop("_id", "_told", "_blank", "reason")
     # Records that create nothing keep only what their outcome shows.
     used = {c: F.when(~F.col("outcome").isin("missing", "exists"), F.col(c)) for c in _CREATING}
     decided = decided.withColumns(used)
@@ -414,7 +453,7 @@ def import_uploads(
         ledger_note("csv", F.col("bin_number")).alias("reason_note"),
         F.col("upload_time").alias("transaction_datetime"),
     )
-    outcomes = decided.select("upload_id", "row_number", "bin_number", "outcome", _message(F.col("outcome")).alias("message"))
+    outcomes = decided.select("upload_seq.upload_id", "row_number", "bin_number", "outcome", _message(F.col("outcome")).alias("message"))
     added_categories = new_categories.select(
         "category_id",
         "category_name",
@@ -467,21 +506,17 @@ def _new_categories(inv: Inventory, decided: DataFrame, start: int) -> tuple[Dat
     stored = folded_lookup(inv.categories, "category_id", "category_name", "_s")
     named = decided.where(~F.col("outcome").isin("missing", "exists")).withColumn("_key", fold("category"))
     first = named.groupBy("_key").agg(
-        F.min_by(
-            F.struct("category", "upload_id", "row_number", "upload_time"), _order()
-        ).alias("_f"),
-        F.min(_order()).alias("_first_order"),
+        F.min_by(F.struct("category", "upload_time"), _order()).alias("_f"), F.min(_order()).alias("_first")
     )
     fresh = first.join(stored, first["_key"] == stored["_s_key"], "left_anti").select(
         "_key",
-        F.col("_first_order.upload_seq").alias("_seq"),
-        F.col("_first_order.row_number").alias("_row"),
+        "_first",
         F.col("_f.category").alias("category_name"),
-        F.col("_f.upload_id").alias("first_upload_id"),
-        F.col("_f.row_number").alias("first_row_number"),
+        F.col("_first.upload_seq.upload_id").alias("first_upload_id"),
+        F.col("_first.row_number").alias("first_row_number"),
         F.col("_f.upload_time").alias("created_at"),
     )
-    fresh = assign_dense_ids(fresh, ["_seq", "_row"], "category_id", start)
+    fresh = assign_dense_ids(fresh, ["_first"], "category_id", start)
     new_rows = fresh.select("category_id", "category_name", "first_upload_id", "first_row_number", "created_at")
     ids = stored.select(F.col("_s_key").alias("_ckey"), F.col("_s_hit.id").alias("_cid")).unionByName(
         fresh.select(F.col("_key").alias("_ckey"), F.col("category_id").alias("_cid"))
@@ -493,19 +528,15 @@ def _new_events(inv: Inventory, decided: DataFrame, start: int) -> tuple[DataFra
     """Events created by created records naming an unknown event (case-sensitive)."""
     stored = inv.events.groupBy(F.col("event_name").alias("_sname")).agg(F.min("event_id").alias("_sid"))
     named = decided.where((F.col("outcome") == "created") & (F.col("event") != ""))
-    first = named.groupBy("event").agg(
-        F.min_by(F.struct("upload_id", "row_number", "upload_time"), _order()).alias("_f"),
-        F.min(_order()).alias("_first_order"),
-    )
+    first = named.groupBy("event").agg(F.min_by("upload_time", _order()).alias("created_at"), F.min(_order()).alias("_first"))
     fresh = first.join(stored, first["event"] == stored["_sname"], "left_anti").select(
         F.col("event").alias("event_name"),
-        F.col("_first_order.upload_seq").alias("_seq"),
-        F.col("_first_order.row_number").alias("_row"),
-        F.col("_f.upload_id").alias("first_upload_id"),
-        F.col("_f.row_number").alias("first_row_number"),
-        F.col("_f.upload_time").alias("created_at"),
+        "_first",
+        F.col("_first.upload_seq.upload_id").alias("first_upload_id"),
+        F.col("_first.row_number").alias("first_row_number"),
+        "created_at",
     )
-    fresh = assign_dense_ids(fresh, ["_seq", "_row"], "event_id", start)
+    fresh = assign_dense_ids(fresh, ["_first"], "event_id", start)
     new_rows = fresh.select("event_id", "event_name", "first_upload_id", "first_row_number", "created_at")
     ids = stored.select(F.col("_sname").alias("_ename"), F.col("_sid").alias("_eid")).unionByName(
         fresh.select(F.col("event_name").alias("_ename"), F.col("event_id").alias("_eid"))

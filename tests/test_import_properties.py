@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import pandas as pd
 import pytest
@@ -180,3 +181,34 @@ def test_many_repeated_records_do_not_move_the_others(spark, monkeypatch):
             assert "SortMergeJoin" not in once._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_records_stay_where_they_are_however_many_uploads_there_are(spark, monkeypatch):
+    plans, materialize = {}, ingest.materialize
+
+    def seen(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return materialize(df, name)
+
+    monkeypatch.setattr(ingest, "materialize", seen)
+    frames = {
+        "categories": CATEGORIES, "storage_purposes": PURPOSES, "locations": LOCATIONS, "store_events": EVENTS,
+        "inventory_lots": [], "inventory_transactions": [],
+    }
+    inv = inventory_of({name: (lambda name=name, r=r: spark.createDataFrame(r, table_schema(name))) for name, r in frames.items()})
+    # The later an upload's id, the earlier it came. The rows of upload 0 show two times, of which the first decides.
+    times = [T0 + dt.timedelta(minutes=5000 - u) for u in range(3000)]
+    rows = [(u, "f", times[u], 2, str(1 + u % 1500), "Toys", "Event", "Backroom", "", "") for u in range(3000)]
+    rows += [(0, "f", T0, 3, "9999", "Toys", "Event", "Backroom", "", "")]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")  # as if the uploads were too many to broadcast
+    try:
+        result = ingest.import_uploads(inv, ingest.delivered_records(spark.createDataFrame(rows, table_schema("upload_rows"))))
+        created = {(r.upload_id, r.row_number) for r in result.outcomes.where("outcome = 'created'").collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert created == {(0, 2), (0, 3)} | {(u, 2) for u in range(1501, 3000)}
+    added = result.new_lots.where("bin_number in ('000001', '009999')").collect()
+    assert {r.bin_number: r.date_added for r in added} == {"000001": times[0], "009999": T0}
+    assert "hashpartitioning(upload_id" not in plans["import-records"]
+    assert not re.search(r"_wbin#\d+\], LeftOuter", plans["import-decided"])  # nor do they move to meet their number
